@@ -8,7 +8,7 @@ Everything stays a built-in expression, so it runs inside whole-stage code gener
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -96,3 +96,28 @@ def elements(v: Column, key: str = "data") -> Column:
     """The array under ``key`` as ``array<variant>``; NULL when missing, null or not an array."""
     raw = field(v, key)
     return F.when(json_kind(raw) == "ARRAY", F.try_variant_get(raw, "$", "array<variant>"))
+
+
+def with_extracted_keys(df: DataFrame, message: str, keys: list[str], outs: list[str],
+                        ok_out: str | None = None) -> DataFrame:
+    """DataFrame form of :func:`extract_keys` that adds one text column per key.
+
+    ``ok_out`` names an optional boolean column telling whether extraction succeeded.
+    The work is staged over several projections (parse, fetch, unwrap, check) so that
+    each VARIANT sub-expression is evaluated once and the generated code stays small.
+    """
+    tmp = [f"_xk{i}" for i in range(len(keys))]
+    staged = df.withColumn("_xm", parse_object(F.col(message)))
+    staged = staged.withColumns({t: field(F.col("_xm"), k) for t, k in zip(tmp, keys)})
+    staged = staged.withColumns({f"{t}u": _unwrap_single(F.col(t)) for t in tmp})
+    staged = staged.withColumns({f"{t}k": json_kind(F.col(f"{t}u")) for t in tmp})
+    ok = F.col("_xm").isNotNull()
+    for t in tmp:
+        ok = ok & (F.col(t).isNull() | ~F.col(f"{t}k").isin("OBJECT", "ARRAY", "VOID"))
+    staged = staged.withColumn("_xok", ok)
+    staged = staged.withColumns({
+        o: F.when(F.col("_xok") & F.col(t).isNotNull(), F.try_variant_get(F.col(f"{t}u"), "$", "string"))
+        for o, t in zip(outs, tmp)})
+    if ok_out:
+        staged = staged.withColumn(ok_out, F.col("_xok"))
+    return staged.drop("_xm", "_xok", *tmp, *[f"{t}u" for t in tmp], *[f"{t}k" for t in tmp])

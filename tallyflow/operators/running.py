@@ -92,3 +92,23 @@ def global_row_number(df: DataFrame, order: list, out: str = "rk",
     return (bucketed.join(offsets, on="_bucket", how="left")
             .withColumn(out, (F.col("_off") + F.row_number().over(inner)).cast(dtype))
             .drop("_bucket", "_off"))
+
+
+def group_key(keys: list[str]) -> Column:
+    """One non-NULL join key for possibly-NULL grouping columns (NULLs form their own group)."""
+    return F.struct(*[F.struct(F.col(k).isNull().alias("n"), F.col(k).alias("v")).alias(k) for k in keys])
+
+
+def keyed_running_sum(df: DataFrame, keys: list[str], seq: str, value: str, out: str,
+                      span: int = 1 << 20) -> DataFrame:
+    """Running sum of ``value`` per ``keys`` in ``seq`` order, skew-safe, one row per ``seq``.
+
+    Rows are hash-partitioned once on ``(keys, seq div span)``; repeated rows of one
+    ``seq`` (redelivered copies) are dropped there. NULL keys group together.
+    """
+    gk = "_gk"
+    blk = F.expr(f"{seq} div {int(span)}")
+    part = (df.withColumn(gk, group_key(keys)).withColumn("_sb", blk)
+            .repartition(gk, "_sb").dropDuplicates([gk, "_sb", seq]))
+    summed = running_sum(part, [gk], [seq], value, out, block=F.col("_sb"))
+    return summed.drop(gk, "_sb")
