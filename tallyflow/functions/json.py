@@ -121,3 +121,20 @@ def with_extracted_keys(df: DataFrame, message: str, keys: list[str], outs: list
     if ok_out:
         staged = staged.withColumn(ok_out, F.col("_xok"))
     return staged.drop("_xm", "_xok", *tmp, *[f"{t}u" for t in tmp], *[f"{t}k" for t in tmp])
+
+
+NUMERIC_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE", "DECIMAL")
+
+
+def field_text_as_written(v: Column, key: str, raw: Column, prefix: Column) -> Column:
+    """Like :func:`field_text`, but a number keeps its JSON number text (``237.0`` stays ``237.0``).
+
+    VARIANT stores numbers by value, so for numeric fields the text is read from the raw
+    document with ``get_json_object`` at ``prefix + '.' + key``; only rows whose field is a
+    number pay for that second look.
+    """
+    val = field(v, key)
+    kind = json_kind(val)
+    return (F.when(kind.isin("OBJECT", "ARRAY", "VOID"), F.lit(None).cast("string"))
+            .when(kind.isin(*NUMERIC_KINDS), F.call_function("get_json_object", raw, F.concat(prefix, F.lit(f".{key}"))))
+            .otherwise(F.try_variant_get(val, "$", "string")))

@@ -148,27 +148,36 @@ def json_ingest(df: DataFrame, value: str = "value", doc: str = "doc") -> DataFr
     return df.withColumn(doc, J.parse_object(F.col(value)))
 
 
-def element_struct(e: Column, names: list[str]) -> Column:
-    """An array element as a struct of text fields, or NULL when it is not an object."""
+def element_struct(e: Column, names: list[str], raw: Column, prefix: Column) -> Column:
+    """An array element as a struct of text fields, or NULL when it is not an object.
+
+    ``raw``/``prefix`` locate the element in the source text so numbers keep their text.
+    """
     return F.when(J.json_kind(e) == "OBJECT",
-                  F.struct(*[J.field_text(e, n).alias(n) for n in names]))
+                  F.struct(*[J.field_text_as_written(e, n, raw, prefix).alias(n) for n in names]))
+
+
+def _element_prefix(key: str, index: Column) -> Column:
+    return F.concat(F.lit(f"$.{key}["), index.cast("string"), F.lit("]"))
 
 
-def typed_elements(doc: Column, names: list[str], key: str = "data") -> Column:
+def typed_elements(doc: Column, names: list[str], raw: Column, key: str = "data") -> Column:
     """The ``key`` array as structs of text fields; non-object elements are dropped."""
     arr = J.elements(doc, key)
-    structs = F.transform(arr, lambda e: element_struct(e, names))
+    structs = F.transform(arr, lambda e, i: element_struct(e, names, raw, _element_prefix(key, i)))
     return F.filter(structs, lambda s: s.isNotNull())
 
 
-def explode_elements(df: DataFrame, doc: str, names: list[str], key: str = "data",
+def explode_elements(df: DataFrame, doc: str, names: list[str], raw: str = "value", key: str = "data",
                      pos: str = "pos") -> DataFrame:
     """One row per object element of the ``key`` array with its 1-based position among all elements.
 
     A missing, null, empty or non-array ``key`` gives no rows (an inner ``LATERAL`` unnest).
+    ``raw`` is the message text the document was parsed from.
     """
     exploded = df.select("*", F.posexplode(J.elements(F.col(doc), key)).alias("_pos0", "_elem"))
     kept = exploded.where(J.json_kind(F.col("_elem")) == "OBJECT")
+    prefix = _element_prefix(key, F.col("_pos0"))
     return kept.select(
         *[c for c in df.columns], (F.col("_pos0") + 1).cast("int").alias(pos),
-        *[J.field_text(F.col("_elem"), n).alias(n) for n in names])
+        *[J.field_text_as_written(F.col("_elem"), n, F.col(raw), prefix).alias(n) for n in names])
