@@ -176,3 +176,58 @@ SELECT msg_offset, company_id, end_amt,
   CAST(sum(end_amt) OVER (PARTITION BY company_id ORDER BY msg_offset ROWS UNBOUNDED PRECEDING) AS BIGINT) AS running_total
 FROM t WHERE ok
 """
+
+
+# ---------------------------------------------------------------------------------------
+# Continuous top 99 earliest bills.
+
+TOP_BILLS = 99
+TOP_COLUMNS = ["company_id", "create_at", "bill_date", "end_amt"]
+
+
+def _prepare_bills(batch: DataFrame, batch_id: int, target: str) -> DataFrame:
+    """Parse one micro-batch strictly; rejected lines go to the batch's quarantine folder."""
+    parsed = csv_ingest(batch, "value", BILL_FIELDS, strict=True)
+    (parsed.where(F.col(REASON).isNotNull()).select("msg_offset", "value")
+     .write.mode("overwrite").parquet(f"{target}/rejects/batch={batch_id}"))
+    return parsed.where(F.col(REASON).isNull()).select("msg_offset", *BILL_FIELDS)
+
+
+def top99_upsert_job(spark: SparkSession, root: str, target: str | None = None,
+                     checkpoint: str | None = None, n: int = TOP_BILLS) -> DataFrame:
+    """Streaming: rank the earliest ``n`` bills continuously and publish changed ranks.
+
+    Returns the keyed table left after the stream (one row per rank).
+    """
+    from ..session import fresh_dir
+    from ..sources.tables import table_path, table_stream_path
+    from ..streaming.runner import file_topic, run
+    from ..streaming.top_n import TopNBatchWriter
+
+    target = target or fresh_dir(spark, "bill_top")
+    checkpoint = checkpoint or f"{target}/_checkpoint"
+    schema = spark.read.parquet(table_path(root, TABLE)).schema
+    stream = file_topic(spark, table_stream_path(root, TABLE), schema).select("msg_offset", "value")
+    writer = stream.writeStream.foreachBatch(
+        TopNBatchWriter(target, bill_order, n, "msg_offset", TOP_COLUMNS, prepare=_prepare_bills))
+    run(writer, checkpoint)
+    from ..sinks.keyed import read_current
+    return read_current(spark, f"{target}/top").select("rk", *TOP_COLUMNS)
+
+
+def top99_change_log(spark: SparkSession, root: str, n: int = TOP_BILLS) -> DataFrame:
+    """The upsert messages of the continuous top ``n`` with one micro-batch per arrival day.
+
+    Columns: batch_day, rk, key and value (CSV texts as published), the offset and fields.
+    """
+    from ..streaming.top_n import top_n_change_log
+
+    bills = accepted_bills(spark, root, "msg_ts").withColumn("batch_day", F.to_date("msg_ts")).drop("msg_ts")
+    return top_n_change_log(bills, "batch_day", bill_order, n, "msg_offset", TOP_COLUMNS)
+
+
+TOP99_UPSERT_SQL = PARSED_BILLS_SQL + """
+, r AS (SELECT row_number() OVER (ORDER BY bill_date ASC NULLS FIRST, create_at ASC NULLS FIRST, msg_offset) AS rk,
+          company_id, create_at, bill_date, end_amt FROM t WHERE ok)
+SELECT * FROM r WHERE rk < 100
+"""

@@ -346,3 +346,30 @@ SELECT bill_date, count(*) AS entries, count(DISTINCT account) AS accounts,
   CAST(coalesce(sum(amount), 0) AS BIGINT) AS net
 FROM v GROUP BY bill_date
 """
+
+
+def balance_job(spark: SparkSession, root: str, target: str | None = None,
+                checkpoint: str | None = None) -> DataFrame:
+    """End-to-end streaming ledger over the landed topic; returns the stored ledger.
+
+    Reads ``fund_entries`` as a stream, quarantines malformed lines, writes back-dated
+    entries to a side table and upserts the restated ledger on (account, seq).
+    """
+    from ..session import fresh_dir
+    from ..sources.tables import table_path, table_stream_path
+    from ..streaming.ledger_job import run_ledger_job, stored_ledger
+
+    target = target or fresh_dir(spark, "ledger_job")
+    checkpoint = checkpoint or f"{target}/_checkpoint"
+    schema = spark.read.parquet(table_path(root, TABLE)).schema
+    run_ledger_job(spark, table_stream_path(root, TABLE), target, checkpoint, schema=schema)
+    return stored_ledger(spark, target)
+
+
+BALANCE_JOB_SQL = VALID_ENTRIES_SQL + """
+SELECT account, seq, created_on, bill_date, amount,
+  CAST(sum(amount) OVER (PARTITION BY account ORDER BY bill_date, seq
+       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS balance,
+  created_on <> bill_date AS backdated
+FROM v
+"""

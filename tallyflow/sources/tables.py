@@ -22,3 +22,12 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
 def table_schema(spark: SparkSession, root: str, name: str):
     """Schema of a landed table, used to declare the matching file stream."""
     return spark.read.parquet(table_path(root, name)).schema
+
+
+def table_stream_path(root: str, name: str) -> str:
+    """Path for a file stream over one landed table file.
+
+    A file stream wants a folder or a glob; the one-character class ``[t]`` makes the
+    path a glob that matches exactly the table file.
+    """
+    return f"{root.rstrip('/')}/{name}.parque[t]"
