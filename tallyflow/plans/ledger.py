@@ -373,3 +373,27 @@ SELECT account, seq, created_on, bill_date, amount,
   created_on <> bill_date AS backdated
 FROM v
 """
+
+
+def topic_replay(spark: SparkSession, root: str, start_offsets: dict[int, int] | None = None,
+                 target: str | None = None) -> DataFrame:
+    """Consume the ledger topic as raw text records from chosen start positions.
+
+    ``start_offsets`` maps a topic partition to the first offset to read; partitions not
+    listed start from the earliest record. Records come as ``(msg_partition, msg_offset,
+    msg_ts, value)``, redeliveries included, exactly as a consumer sees them.
+    """
+    from ..session import fresh_dir
+    from ..sources.tables import table_path, table_stream_path
+    from ..sources.topic import replay_from
+    from ..streaming.jobs import read_batches, run_batches
+    from ..streaming.runner import file_topic
+
+    target = target or fresh_dir(spark, "topic_replay")
+    schema = spark.read.parquet(table_path(root, TABLE)).schema
+    stream = replay_from(file_topic(spark, table_stream_path(root, TABLE), schema), start_offsets)
+    run_batches(stream.select("msg_partition", "msg_offset", "msg_ts", "value"), target,
+                f"{target}/_checkpoint", lambda b: {"records": b})
+    return read_batches(spark, target, "records")
+
+TOPIC_REPLAY_SQL = "SELECT msg_partition, msg_offset, msg_ts, value FROM fund_entries"

@@ -94,3 +94,26 @@ TOP_PLAYERS_SQL = SNAPSHOT_BY_NAME_SQL.replace(
     ", c AS (SELECT name, score FROM r WHERE k = 1 AND sign > 0)\n"
     "SELECT CAST(row_number() OVER (ORDER BY score DESC, name) AS INTEGER) AS rk, name, score FROM c "
     "ORDER BY score DESC, name LIMIT 10")
+
+
+def changelog_job(spark: SparkSession, root: str, target: str | None = None,
+                  checkpoint: str | None = None) -> DataFrame:
+    """Streaming: decode the change records; undecodable lines go to a rejects output.
+
+    Returns the typed change rows, one per source offset.
+    """
+    from ..session import fresh_dir
+    from ..sources.tables import table_path, table_stream_path
+    from ..streaming.jobs import read_batches, reject_split, run_batches
+    from ..streaming.runner import file_topic
+
+    target = target or fresh_dir(spark, "score_changes")
+    checkpoint = checkpoint or f"{target}/_checkpoint"
+    schema = spark.read.parquet(table_path(root, TABLE)).schema
+    stream = file_topic(spark, table_stream_path(root, TABLE), schema).select("msg_offset", "value")
+
+    def outputs(batch: DataFrame) -> dict[str, DataFrame]:
+        return reject_split(decoded(batch), "msg_offset", ["msg_offset", "op", "name", "score"])
+
+    run_batches(stream, target, checkpoint, outputs)
+    return read_batches(spark, target, "accepted", ["msg_offset"])
