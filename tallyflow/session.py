@@ -67,3 +67,4 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the shared folder for one run of a job."""
     return shared_dir(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+

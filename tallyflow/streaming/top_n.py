@@ -52,7 +52,9 @@ class TopNBatchWriter:
         if latest_version(spark, table) >= batch_id + 1:
             return
         previous = read_current(spark, table)
-        candidates = rows.select(self.id_col, *self.columns).orderBy(*self.order_fn()).limit(self.n)
+        # Redelivered copies share the id; drop them before ranking so a copy never takes two ranks.
+        candidates = (rows.select(self.id_col, *self.columns).dropDuplicates([self.id_col])
+                      .orderBy(*self.order_fn()).limit(self.n))
         if previous is not None:
             candidates = candidates.unionByName(previous.select(self.id_col, *self.columns)) \
                 .dropDuplicates([self.id_col])
