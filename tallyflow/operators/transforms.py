@@ -46,3 +46,8 @@ def keyed_reduce(df: DataFrame, keys: list[str], value: str, out: str = "total",
         return df.groupBy(*keys).agg(F.sum(value).alias(out))
     w = Window.partitionBy(*keys).orderBy(seq).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return df.withColumn(out, F.sum(value).over(w))
+
+
+def word_count(df: DataFrame, col: str, key: str) -> DataFrame:
+    """Count per token of ``col`` (partial aggregation before the shuffle)."""
+    return tokenize(df, col, key).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
