@@ -113,7 +113,7 @@ def company_running_total(spark: SparkSession, root: str, span: int = 1 << 20) -
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# The same results as SQL (DuckDB dialect) over the landed tables; the tests compare them.
 
 _FIELD = "CASE WHEN f[{i}] = '' THEN NULL WHEN regexp_full_match(f[{i}], '\"(.*)\"') THEN f[{i}][2:-2] ELSE f[{i}] END"
 

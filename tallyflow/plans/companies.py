@@ -132,7 +132,7 @@ def date_spine_job(spark: SparkSession, root: str, target: str | None = None,
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# The same results as SQL (DuckDB dialect) over the landed tables; the tests compare them.
 
 _AMOUNT = ("CASE WHEN regexp_full_match(trim({c}), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN "
            "TRY_CAST((CASE WHEN starts_with(trim({c}), '-') THEN '-' ELSE '' END) || "

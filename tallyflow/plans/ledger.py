@@ -196,7 +196,7 @@ def daily_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the landed table, used by the tests.
+# The same results as SQL (DuckDB dialect) over the landed tables; the tests compare them.
 
 VALID_ENTRIES_SQL = """
 WITH d AS (SELECT DISTINCT msg_offset, msg_partition, msg_ts, value FROM fund_entries),

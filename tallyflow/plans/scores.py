@@ -63,7 +63,7 @@ def top_players(spark: SparkSession, root: str, n: int = TOP_PLAYERS) -> DataFra
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# The same results as SQL (DuckDB dialect) over the landed tables; the tests compare them.
 
 DECODED_SQL = """
 WITH d AS (SELECT DISTINCT msg_offset, value FROM score_changes),
