@@ -25,6 +25,18 @@ def _literal_split(col: Column, sep: str) -> Column:
     return F.split(col, re.escape(sep), -1)
 
 
+_FIELD_PATTERNS = {"text": None, "int32": "-?[0-9]+", "int64": "-?[0-9]+"}
+_CAST = {"int32": "int", "int64": "bigint"}
+
+
+def _line_pattern(sep: str, fields: list[tuple[str, str]]) -> str:
+    """Anchored pattern of a well-formed line: the declared fields, then anything after a separator."""
+    s = re.escape(sep)
+    text = f"[^{s}]*" if len(sep) == 1 else "(?:(?!" + s + ").)*"
+    parts = [_FIELD_PATTERNS[kind] or text for _, kind in fields]
+    return "(?s)^" + s.join(parts) + f"(?:{s}.*)?\\z"
+
+
 def split_records(df: DataFrame, value: str, sep: str, fields: list[tuple[str, str]]) -> DataFrame:
     """Positional typing of delimited lines without CSV quoting.
 
@@ -32,21 +44,22 @@ def split_records(df: DataFrame, value: str, sep: str, fields: list[tuple[str, s
     Fields past the declared ones are ignored. Adds the typed columns and ``reason``:
     ``empty`` for a NULL or empty line, ``too_few_fields``, ``bad_number`` for a numeric
     field that is not exactly ``-?[0-9]+`` within range, or NULL for a good line.
+
+    One anchored regular expression checks the shape of the whole line and one split
+    yields the fields; only the range check needs a cast per numeric field.
     """
     raw = F.col(value)
     parts = _literal_split(raw, sep)
-    typed, numeric_ok = {}, F.lit(True)
+    typed, in_range = {}, F.lit(True)
     for i, (name, kind) in enumerate(fields):
         item = F.try_element_at(parts, F.lit(i + 1))
-        if kind == "text":
-            typed[name] = item
-        else:
-            bits = 32 if kind == "int32" else 64
-            typed[name] = strict_int(item, bits)
-            numeric_ok = numeric_ok & is_strict_int(item, bits)
+        typed[name] = item if kind == "text" else item.try_cast(_CAST[kind])
+        if kind != "text":
+            in_range = in_range & typed[name].isNotNull()
+    well_formed = raw.rlike(_line_pattern(sep, fields)) & in_range
     reason = (F.when(raw.isNull() | (raw == ""), F.lit("empty"))
               .when(F.size(parts) < len(fields), F.lit("too_few_fields"))
-              .when(~numeric_ok, F.lit("bad_number")))
+              .when(~well_formed, F.lit("bad_number")))
     return df.withColumns({**typed, REASON: reason})
 
 
