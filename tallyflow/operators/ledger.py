@@ -66,59 +66,69 @@ def backdated_flag(entries: DataFrame, out: str = "backdated") -> DataFrame:
 
 def blocked_entries(entries: DataFrame, span: int = DEFAULT_SPAN,
                     keys: tuple[str, ...] = ("account",)) -> DataFrame:
-    """Entries hash-partitioned on ``keys + (seq div span)`` with copies removed."""
-    with_blk = entries.withColumn("_sblk", F.expr(f"seq div {int(span)}"))
-    return with_blk.repartition(*keys, "_sblk").dropDuplicates([*keys, "_sblk", "seq"])
+    """Entries hash-partitioned on ``(keys, seq div span)`` with copies removed.
+
+    Adds ``_gk`` (the keys as one struct) and ``_sblk`` (the block). Both are non-nullable
+    and every other column travels inside one struct through the exchange, so the
+    branches that read this table (block totals and row-level windows) need exactly the
+    same shuffle and Spark reuses it instead of scanning and shuffling twice.
+    """
+    others = [c for c in entries.columns if c != "seq"]
+    packed = entries.select(
+        F.struct(*keys).alias("_gk"), "seq",
+        F.coalesce(F.expr(f"seq div {int(span)}"), F.lit(0).cast("bigint")).alias("_sblk"),
+        F.struct(*others).alias("_row"))
+    part = packed.repartition("_gk", "_sblk").dropDuplicates(["_gk", "_sblk", "seq"])
+    return part.select("_gk", "_sblk", "seq", "_row.*")
 
 
 def balances(entries: DataFrame, span: int = DEFAULT_SPAN, keys: tuple[str, ...] = ("account",),
              arrival: str | None = "arrival_balance", restated: str | None = "balance",
-             day_close: str | None = "day_close_balance") -> DataFrame:
+             day_close: str | None = "day_close_balance", number: str | None = None) -> DataFrame:
     """Arrival balance, restated balance and day-close balance of every entry.
 
     ``keys`` is the account key (extra leading keys, such as a batch id, are allowed).
-    Pass ``None`` for an output that is not needed. Copies of one ``seq`` are removed.
+    ``number`` optionally names the entry's 1-based position in its account's arrival
+    order. Pass ``None`` for an output that is not needed. Copies of one ``seq`` are removed.
 
     The offsets of one block travel as a map keyed by bill date, so the join back to the
     entries is on exactly the partitioning keys and the large side is not shuffled again.
     """
-    keys = list(keys)
     part = blocked_entries(entries, span, tuple(keys))
-    pair = part.groupBy(*keys, "_sblk", "bill_date").agg(F.sum("amount").alias("_pair_sum"))
-    by_key = Window.partitionBy(*keys)
+    pair = part.groupBy("_gk", "_sblk", "bill_date").agg(F.sum("amount").alias("_pair_sum"),
+                                                         F.count(F.lit(1)).alias("_pair_n"))
+    by_key = Window.partitionBy("_gk")
     restated_off = F.sum("_pair_sum").over(by_key.orderBy("bill_date", "_sblk").rowsBetween(UNBOUNDED, -1))
     close = F.sum("_pair_sum").over(by_key.orderBy("bill_date").rangeBetween(UNBOUNDED, CURRENT))
-    arrival_off = F.sum("_pair_sum").over(by_key.orderBy("_sblk").rangeBetween(UNBOUNDED, -1))
-    pair_offsets = pair.select(*keys, "_sblk", "bill_date", restated_off.alias("r"), close.alias("c"),
-                               arrival_off.alias("a"))
-    block_offsets = (pair_offsets.groupBy(*keys, "_sblk")
-                     .agg(F.first("a").alias("_off_arrival"),
+    earlier_blocks = by_key.orderBy("_sblk").rangeBetween(UNBOUNDED, -1)
+    arrival_off = F.sum("_pair_sum").over(earlier_blocks)
+    number_off = F.sum("_pair_n").over(earlier_blocks)
+    pair_offsets = pair.select("_gk", "_sblk", "bill_date", restated_off.alias("r"), close.alias("c"),
+                               arrival_off.alias("a"), number_off.alias("n"))
+    block_offsets = (pair_offsets.groupBy("_gk", "_sblk")
+                     .agg(F.first("a").alias("_off_arrival"), F.first("n").alias("_off_number"),
                           F.map_from_entries(F.collect_list(F.struct("bill_date", F.struct("r", "c"))))
                           .alias("_by_day")))
-    rows = part.join(block_offsets, on=[*keys, "_sblk"], how="left")
+    rows = part.join(block_offsets, on=["_gk", "_sblk"], how="left")
     at_day = F.element_at(F.col("_by_day"), F.col("bill_date"))
     outs = {}
     if restated:
-        w = Window.partitionBy(*keys, "_sblk", "bill_date").orderBy("seq").rowsBetween(UNBOUNDED, CURRENT)
+        w = Window.partitionBy("_gk", "_sblk", "bill_date").orderBy("seq").rowsBetween(UNBOUNDED, CURRENT)
         outs[restated] = F.coalesce(at_day["r"], F.lit(0)) + F.sum("amount").over(w)
     if day_close:
         outs[day_close] = at_day["c"]
     if arrival:
-        w = Window.partitionBy(*keys, "_sblk").orderBy("seq").rowsBetween(UNBOUNDED, CURRENT)
+        w = Window.partitionBy("_gk", "_sblk").orderBy("seq").rowsBetween(UNBOUNDED, CURRENT)
         outs[arrival] = F.coalesce(F.col("_off_arrival"), F.lit(0)) + F.sum("amount").over(w)
-    return rows.withColumns(outs).drop("_sblk", "_off_arrival", "_by_day")
+    if number:
+        w = Window.partitionBy("_gk", "_sblk").orderBy("seq")
+        outs[number] = F.coalesce(F.col("_off_number"), F.lit(0)) + F.row_number().over(w)
+    return rows.withColumns(outs).drop("_gk", "_sblk", "_off_arrival", "_off_number", "_by_day")
 
 
 def entry_numbers(entries: DataFrame, span: int = DEFAULT_SPAN, out: str = "n") -> DataFrame:
     """Number each account's distinct entries 1, 2, ... in ``seq`` order, skew-safely."""
-    part = blocked_entries(entries, span)
-    counts = part.groupBy("account", "_sblk").agg(F.count(F.lit(1)).alias("_cnt"))
-    before = Window.partitionBy("account").orderBy("_sblk").rowsBetween(UNBOUNDED, -1)
-    offsets = counts.select("account", "_sblk", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_coff"))
-    w = Window.partitionBy("account", "_sblk").orderBy("seq")
-    return (part.join(offsets, on=["account", "_sblk"], how="left")
-            .withColumn(out, F.col("_coff") + F.row_number().over(w))
-            .drop("_sblk", "_coff"))
+    return balances(entries, span, arrival=None, restated=None, day_close=None, number=out)
 
 
 def expiring_balance(entries: DataFrame, max_events: int, span: int = DEFAULT_SPAN,

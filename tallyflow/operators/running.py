@@ -104,11 +104,15 @@ def keyed_running_sum(df: DataFrame, keys: list[str], seq: str, value: str, out:
     """Running sum of ``value`` per ``keys`` in ``seq`` order, skew-safe, one row per ``seq``.
 
     Rows are hash-partitioned once on ``(keys, seq div span)``; repeated rows of one
-    ``seq`` (redelivered copies) are dropped there. NULL keys group together.
+    ``seq`` (redelivered copies) are dropped there. NULL keys group together. The keys and
+    block are non-nullable and the payload travels as one struct, so the block totals and
+    the row-level window share one exchange.
     """
-    gk = "_gk"
-    blk = F.expr(f"{seq} div {int(span)}")
-    part = (df.withColumn(gk, group_key(keys)).withColumn("_sb", blk)
-            .repartition(gk, "_sb").dropDuplicates([gk, "_sb", seq]))
-    summed = running_sum(part, [gk], [seq], value, out, block=F.col("_sb"))
-    return summed.drop(gk, "_sb")
+    others = [c for c in df.columns if c != seq]
+    packed = df.select(group_key(keys).alias("_gk"), seq,
+                       F.coalesce(F.expr(f"{seq} div {int(span)}"), F.lit(0).cast("bigint")).alias("_sb"),
+                       F.struct(*others).alias("_row"))
+    part = (packed.repartition("_gk", "_sb").dropDuplicates(["_gk", "_sb", seq])
+            .select("_gk", "_sb", seq, "_row.*"))
+    summed = running_sum(part, ["_gk"], [seq], value, out, block=F.col("_sb"))
+    return summed.drop("_gk", "_sb")
