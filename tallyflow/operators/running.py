@@ -116,3 +116,15 @@ def keyed_running_sum(df: DataFrame, keys: list[str], seq: str, value: str, out:
             .select("_gk", "_sb", seq, "_row.*"))
     summed = running_sum(part, ["_gk"], [seq], value, out, block=F.col("_sb"))
     return summed.drop("_gk", "_sb")
+
+
+def distinct_rows(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per ``keys`` where rows with equal keys are copies (any copy is kept).
+
+    The non-key columns travel through the shuffle as one struct, so every later branch
+    that reads the result needs the same exchange and Spark reuses it instead of
+    re-reading and re-shuffling the input per branch.
+    """
+    others = [c for c in df.columns if c not in keys]
+    packed = df.select(*keys, F.struct(*others).alias("_row"))
+    return packed.dropDuplicates(keys).select(*keys, "_row.*")

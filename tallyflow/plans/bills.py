@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import parse_day
 from ..operators.ingest import BILL_FIELDS, REASON, csv_ingest
-from ..operators.running import global_row_number, keyed_running_sum
+from ..operators.running import distinct_rows, global_row_number, keyed_running_sum
 from ..sources.tables import read_table
 
 TABLE = "bill_msgs"
@@ -34,8 +34,8 @@ def parsed_bills(spark: SparkSession, root: str, strict: bool = True, *keep: str
 def accepted_bills(spark: SparkSession, root: str, *keep: str) -> DataFrame:
     """Strictly accepted bills, one per offset: ``msg_offset`` plus the four typed fields."""
     bills = parsed_bills(spark, root, True, *keep)
-    return (bills.where(F.col(REASON).isNull()).select("msg_offset", *keep, *BILL_FIELDS)
-            .dropDuplicates(["msg_offset"]))
+    return distinct_rows(bills.where(F.col(REASON).isNull()).select("msg_offset", *keep, *BILL_FIELDS),
+                         ["msg_offset"])
 
 
 def csv_strict(spark: SparkSession, root: str) -> DataFrame:

@@ -87,19 +87,22 @@ def daily_balance_spine(spark: SparkSession, root: str, end_date: str = SPINE_EN
     """Statement: one row per account and calendar day with movement and closing balance.
 
     Days run from the account's first bill date through the later of ``end_date`` and its
-    last bill date. Entries are first reduced to one row per account and day; the spine is
-    generated per account from its bounds, so its size is accounts x days whatever the skew.
+    last bill date. Entries are first reduced to one row per account and day (a hot
+    account's window then holds one row per day); each such row carries its closing
+    balance forward over the quiet days up to the account's next active day.
     """
     totals = (L.day_totals(_entries(spark, root))
               .select("account", compact_day(F.col("bill_date")).alias("day"), "day_amount"))
-    bounds = totals.groupBy("account").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    w = Window.partitionBy("account").orderBy("day")
     end = F.to_date(F.lit(end_date))
-    spine = bounds.select("account", F.explode(F.sequence("first", F.greatest("last", end))).alias("day"))
-    w = Window.partitionBy("account").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    joined = spine.join(totals, on=["account", "day"], how="left")
-    amount = F.coalesce(F.col("day_amount"), F.lit(0).cast("bigint"))
-    return joined.select("account", F.col("day").alias("bill_date"), amount.alias("day_amount"),
-                         F.sum(amount).over(w).alias("close_balance"))
+    stretch_to = F.coalesce(F.date_sub(F.lead("day").over(w), 1), F.greatest(F.col("day"), end))
+    active = totals.select("account", "day", "day_amount",
+                           F.sum("day_amount").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+                           .alias("close_balance"), stretch_to.alias("_to"))
+    days = active.select("account", "day", "day_amount", "close_balance",
+                         F.explode(F.sequence("day", "_to")).alias("bill_date"))
+    movement = F.when(F.col("bill_date") == F.col("day"), F.col("day_amount")).otherwise(F.lit(0).cast("bigint"))
+    return days.select("account", "bill_date", movement.alias("day_amount"), "close_balance")
 
 
 def account_totals(spark: SparkSession, root: str) -> DataFrame:

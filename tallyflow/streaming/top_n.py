@@ -85,8 +85,10 @@ def top_n_change_log(rows: DataFrame, batch: str, order_fn, n: int, id_col: str,
     w_b = Window.partitionBy("_b").orderBy(*order_fn())
     ranked = (fanned.withColumn("rk", F.row_number().over(w_b).cast("bigint")).where(F.col("rk") <= n)
               .select(F.col("_b").alias(batch), "rk", id_col, *columns))
-    prev = ranked.select((F.date_add(F.col(batch), 1)).alias(batch), "rk", F.col(id_col).alias("_prev_id"))
-    changed = (ranked.join(prev, on=[batch, "rk"], how="left")
+    # A rank, once filled, stays filled on every later day, so the previous row of the
+    # same rank is the previous day's occupant (NULL on the day the rank first fills).
+    prev_id = F.lag(id_col).over(Window.partitionBy("rk").orderBy(batch))
+    changed = (ranked.withColumn("_prev_id", prev_id)
                .where(~F.col(id_col).eqNullSafe(F.col("_prev_id"))).drop("_prev_id"))
     return changed.select(batch, "rk", F.col("rk").cast("string").alias("key"),
                           F.to_csv(F.struct(*columns)).alias("value"), id_col, *columns)

@@ -142,3 +142,16 @@ def test_changelog_snapshots_stream_equals_batch(spark):
     run_keyed_snapshot(stream, ["name"], "msg_offset", ["score"], f"{target}/k", f"{target}/k_cp")
     got = sorted(map(tuple, read_keyed_snapshot(spark, f"{target}/k", ["name"], ["score"]).collect()))
     assert got == sorted(map(tuple, snapshot_by_key(ok, ["name"], "msg_offset", ["score"]).collect()))
+
+
+def test_change_log_replays_to_final_ranking(spark):
+    root = data_root("sf0.01")
+    changes = bills.top99_change_log(spark, root)
+    w_last = changes.groupBy("rk").agg(F.max_by("msg_offset", "batch_day").alias("msg_offset"))
+    final = bills.row_number(spark, root).where("rk < 100").select("rk", "msg_offset")
+    assert sorted(map(tuple, w_last.collect())) == sorted(map(tuple, final.collect()))
+    # Each message changes its rank's occupant: no two consecutive messages of one rank agree.
+    per_rank = {}
+    for r in changes.orderBy("rk", "batch_day").collect():
+        assert per_rank.get(r.rk) != r.msg_offset
+        per_rank[r.rk] = r.msg_offset
