@@ -13,8 +13,7 @@ def filter_rows(df: DataFrame, predicate: Column) -> DataFrame:
 
 def project(df: DataFrame, *exprs) -> DataFrame:
     """Column lists, aliases and SQL expressions (strings are parsed as SQL)."""
-    return df.select(*[F.expr(e) if isinstance(e, str) and not e.isidentifier() and e != "*" else e
-                       for e in exprs])
+    return df.select(*[F.expr(e) if isinstance(e, str) else e for e in exprs])
 
 
 def tokenize(df: DataFrame, col: str, key: str, word: str = "word", pos: str = "pos") -> DataFrame:
@@ -26,7 +25,7 @@ def tokenize(df: DataFrame, col: str, key: str, word: str = "word", pos: str = "
     as a space; tabs are ordinary characters.
     """
     line = F.col(col)
-    trimmed = F.regexp_replace(line, " +$", "")
+    trimmed = F.regexp_replace(line, " +\\z", "")
     keep = line.isNotNull() & ((line == "") | (trimmed != ""))
     return (df.where(keep)
             .select(key, F.posexplode(F.split(trimmed, " ", -1)).alias("_p", word))

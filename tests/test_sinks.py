@@ -27,3 +27,28 @@ def test_documents_keep_nulls_and_append(spark):
     docs = [json.loads(r.doc) for r in read_documents(spark, target).collect()]
     assert len(docs) == 4
     assert {"id": 2, "name": None} in docs
+
+
+def test_member_documents_parse_back_to_rows(spark):
+    import datetime as dt
+
+    from tallyflow.plans import members
+
+    from .oracle import data_root
+
+    root = data_root("odd")
+    docs = members.document_export(spark, root).collect()
+    rows = spark.read.parquet(f"{root}/members.parquet").collect()
+    assert len(docs) == len(rows)
+
+    def as_tuple(d):
+        ts = d["updated_at"]
+        instant = dt.datetime.fromisoformat(ts.replace("Z", "+00:00")).astimezone(dt.timezone.utc) if ts else None
+        return (d["member_id"], d["name"], d["age"], d["city"], instant)
+
+    got = sorted((as_tuple(json.loads(r.doc)) for r in docs), key=str)
+    want = sorted(((r.member_id, r.name, r.age, r.city,
+                    r.updated_at.replace(tzinfo=dt.timezone.utc) if r.updated_at else None) for r in rows), key=str)
+    assert got == want
+    assert all(set(json.loads(r.doc)) == {"member_id", "name", "age", "city", "updated_at"} for r in docs)
+    assert all(json.loads(r.doc)["member_id"] == r.member_id for r in docs)
