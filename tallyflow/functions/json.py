@@ -27,9 +27,12 @@ def json_kind(v: Column) -> Column:
 
 
 def parse_object(text: Column) -> Column:
-    """The parsed JSON document when ``text`` is a JSON object, else NULL."""
-    v = F.try_parse_json(text)
-    return F.when(json_kind(v) == "OBJECT", v)
+    """The parsed JSON document when ``text`` is a JSON object, else NULL.
+
+    Valid JSON whose first non-blank character is ``{`` is an object, so the text is
+    tested before parsing and nothing else is parsed (no walk over the whole document).
+    """
+    return F.when(text.rlike(r"^\s*\{"), F.try_parse_json(text))
 
 
 def field(v: Column, key: str) -> Column:
@@ -94,8 +97,7 @@ def extract_keys(message: Column, keys: list[str]) -> Column:
 
 def elements(v: Column, key: str = "data") -> Column:
     """The array under ``key`` as ``array<variant>``; NULL when missing, null or not an array."""
-    raw = field(v, key)
-    return F.when(json_kind(raw) == "ARRAY", F.try_variant_get(raw, "$", "array<variant>"))
+    return F.try_variant_get(v, key_path(key), "array<variant>")
 
 
 def with_extracted_keys(df: DataFrame, message: str, keys: list[str], outs: list[str],
