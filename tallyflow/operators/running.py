@@ -128,3 +128,29 @@ def distinct_rows(df: DataFrame, keys: list[str]) -> DataFrame:
     others = [c for c in df.columns if c not in keys]
     packed = df.select(*keys, F.struct(*others).alias("_row"))
     return packed.dropDuplicates(keys).select(*keys, "_row.*")
+
+
+def running_sum_and_previous(df: DataFrame, keys: list[str], order: str, value: str, out: str,
+                             prev_out: str, prefix_len: int = 16) -> DataFrame:
+    """Running sum of ``value`` per ``keys`` in the binary order of the text ``order``, and
+    the previous row's running sum (NULL on a group's first row).
+
+    Rows are split into blocks by the first ``prefix_len`` characters of ``order``: a
+    prefix keeps the order, so blocks are consecutive ranges of a group. Block totals give
+    each block its offset; the first row of a block takes that offset as its previous
+    value. NULL values are skipped and a sum is NULL while no value has been seen. NULL
+    keys group together. A hot group is spread over as many tasks as it has prefixes.
+    """
+    others = [c for c in df.columns if c != order]
+    blk = F.coalesce(F.substring(order, 1, prefix_len), F.lit(""))
+    packed = df.select(group_key(keys).alias("_gk"), blk.alias("_blk"), order, F.struct(*others).alias("_row"))
+    part = packed.repartition("_gk", "_blk").select("_gk", "_blk", order, "_row.*")
+    totals = part.groupBy("_gk", "_blk").agg(F.sum(value).alias("_blk_sum"))
+    before = Window.partitionBy("_gk").orderBy("_blk").rowsBetween(UNBOUNDED, -1)
+    offsets = totals.select("_gk", "_blk", F.sum("_blk_sum").over(before).alias("_off"))
+    w = Window.partitionBy("_gk", "_blk").orderBy(order)
+    inner = F.sum(value).over(w.rowsBetween(UNBOUNDED, CURRENT))
+    summed = part.join(offsets, on=["_gk", "_blk"], how="left").withColumn(out, null_add(F.col("_off"), inner))
+    first_in_block = F.row_number().over(w) == 1
+    previous = F.when(first_in_block, F.col("_off")).otherwise(F.lag(out).over(w))
+    return summed.withColumn(prev_out, previous).drop("_gk", "_blk", "_off")

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numbers import truncated_int
 from ..functions.text import row_key
+from ..operators.running import running_sum_and_previous
 from ..session import fresh_dir
 from ..sinks.keyed import keyed_upsert, read_current
 from ..sources.calendar import entity_date_spine, register_date_range
@@ -49,12 +50,10 @@ def daily_totals(spark: SparkSession, root: str) -> DataFrame:
 def _running(adj: DataFrame) -> DataFrame:
     """Running amount per (company, bill date) in row-key order, and the previous one.
 
-    Groups are bounded by one company-day, so a plain window is evenly spread.
+    A hot company-day is split into row-key prefix blocks, so no task holds a whole group.
     """
-    w = Window.partitionBy("company_id", "bill_date").orderBy("row_key")
-    return (adj.withColumn("end_amt_computed",
-                           F.sum("amount").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-            .withColumn("last_end_amt", F.lag("end_amt_computed").over(w)))
+    return running_sum_and_previous(adj, ["company_id", "bill_date"], "row_key", "amount",
+                                    "end_amt_computed", "last_end_amt")
 
 
 def running_sum_lag(spark: SparkSession, root: str) -> DataFrame:

@@ -242,3 +242,23 @@ def test_upsert_messages(spark):
     df = spark.createDataFrame([(1, "a", False), (2, "b", True)], "rk long, v string, gone boolean")
     got = sorted(map(tuple, upsert_messages(df, ["rk"], ["rk", "v"], deleted="gone").collect()))
     assert got == [("1", "1,a"), ("2", None)]
+
+
+def test_running_sum_and_previous_across_prefix_blocks(spark):
+    import random
+
+    from tallyflow.operators.running import running_sum_and_previous
+    rnd = random.Random(5)
+    rows = [(f"{rnd.randint(0, 99):02d}{i:04d}", rnd.choice(["c1", "c2", None]), rnd.choice([None, 1, -2, 7]))
+            for i in range(200)]
+    df = spark.createDataFrame(rows, "rk string, g string, v long")
+    out = running_sum_and_previous(df, ["g"], "rk", "v", "run", "prev", prefix_len=2)
+    got = {r.rk: (r.run, r.prev) for r in out.collect()}
+    want, state = {}, {}
+    for rk, g, v in sorted(rows):
+        run, seen = state.get(g, (None, False))
+        prev = run if seen else None
+        run = v if run is None else (run if v is None else run + v)
+        state[g] = (run, True)
+        want[rk] = (run, prev)
+    assert got == want
