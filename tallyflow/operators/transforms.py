@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .running import keyed_running_sum
+
 
 def filter_rows(df: DataFrame, predicate: Column) -> DataFrame:
     """Rows where ``predicate`` is true (NULL counts as false); pushed down to the scan."""
@@ -40,11 +42,11 @@ def unnest_rows(df: DataFrame, array_col: str, *keep: str) -> DataFrame:
 def keyed_reduce(df: DataFrame, keys: list[str], value: str, out: str = "total",
                  seq: str | None = None, emit: str = "final") -> DataFrame:
     """Rolling sum per key: ``emit='final'`` gives one total per key (partial aggregation),
-    ``emit='each'`` gives the running total after every record in ``seq`` order."""
+    ``emit='each'`` gives the running total after every record in ``seq`` order (``seq``
+    numeric and unique; hot keys are split into blocks of ``seq``)."""
     if emit == "final":
         return df.groupBy(*keys).agg(F.sum(value).alias(out))
-    w = Window.partitionBy(*keys).orderBy(seq).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumn(out, F.sum(value).over(w))
+    return keyed_running_sum(df, keys, seq, value, out)
 
 
 def word_count(df: DataFrame, col: str, key: str) -> DataFrame:

@@ -60,11 +60,11 @@ def row_number(spark: SparkSession, root: str) -> DataFrame:
     """Number every accepted bill by (bill_date, create_at, msg_offset), NULLs first.
 
     The numbering is global, so it is built from per-bucket counts (bucket = bill date
-    and the hour of creation) rather than a single-partition window.
+    and the minute of creation) rather than a single-partition window.
     """
     bills = accepted_bills(spark, root)
     numbered = global_row_number(bills, bill_order(), "rk",
-                                 bucket=[F.col("bill_date"), F.substring("create_at", 1, 13)])
+                                 bucket=[F.col("bill_date"), F.substring("create_at", 1, 16)])
     return numbered.select("msg_offset", *BILL_FIELDS, "rk")
 
 
