@@ -101,10 +101,12 @@ def elements(v: Column, key: str = "data") -> Column:
 
 
 def with_extracted_keys(df: DataFrame, message: str, keys: list[str], outs: list[str],
-                        ok_out: str | None = None) -> DataFrame:
+                        ok_out: str | None = None, per_key: bool = False) -> DataFrame:
     """DataFrame form of :func:`extract_keys` that adds one text column per key.
 
     ``ok_out`` names an optional boolean column telling whether extraction succeeded.
+    With ``per_key`` each key stands alone (like ``json_tuple``): a bad value blanks only
+    its own column instead of the whole extraction.
     The work is staged over several projections (parse, fetch, unwrap, check) so that
     each VARIANT sub-expression is evaluated once and the generated code stays small.
     """
@@ -117,8 +119,14 @@ def with_extracted_keys(df: DataFrame, message: str, keys: list[str], outs: list
     for t in tmp:
         ok = ok & (F.col(t).isNull() | ~F.col(f"{t}k").isin("OBJECT", "ARRAY", "VOID"))
     staged = staged.withColumn("_xok", ok)
+
+    def usable(t: str):
+        if per_key:
+            return F.col("_xm").isNotNull() & ~F.col(f"{t}k").isin("OBJECT", "ARRAY", "VOID")
+        return F.col("_xok")
+
     staged = staged.withColumns({
-        o: F.when(F.col("_xok") & F.col(t).isNotNull(), F.try_variant_get(F.col(f"{t}u"), "$", "string"))
+        o: F.when(usable(t) & F.col(t).isNotNull(), F.try_variant_get(F.col(f"{t}u"), "$", "string"))
         for o, t in zip(outs, tmp)})
     if ok_out:
         staged = staged.withColumn(ok_out, F.col("_xok"))

@@ -26,8 +26,21 @@ def to_document(df: DataFrame, timestamp_format: str = ISO_INSTANT) -> Column:
     return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
 
 
-def document_sink(df: DataFrame, target: str, batch_size: int = 1024) -> None:
-    """Append one document per row to ``target`` in files of at most ``batch_size`` documents."""
+def document_sink(df: DataFrame, target: str, batch_size: int = 1024, fmt: str = "files",
+                  options: dict | None = None) -> None:
+    """Append one document per row, at most ``batch_size`` documents per flush.
+
+    ``fmt='files'`` writes JSON-lines files below ``target``. ``fmt='mongodb'`` hands the
+    rows to the MongoDB Spark connector (``connection.uri``, ``database`` and
+    ``collection`` in ``options``; ``target`` is then unused), which inserts them in
+    batches per task; the connector must be on the classpath.
+    """
+    if fmt == "mongodb":
+        writer = df.write.format("mongodb").mode("append").option("maxBatchSize", str(batch_size))
+        for key, value in (options or {}).items():
+            writer = writer.option(key, value)
+        writer.save()
+        return
     (df.select(to_document(df).alias("value")).write.mode("append")
      .option("maxRecordsPerFile", str(batch_size)).text(target))
 

@@ -262,3 +262,13 @@ def test_running_sum_and_previous_across_prefix_blocks(spark):
         state[g] = (run, True)
         want[rk] = (run, prev)
     assert got == want
+
+
+def test_per_key_extraction(spark):
+    # Made-up messages: per-key mode keeps the good key when the other one is bad.
+    df = spark.createDataFrame([(1, '{"uid":1,"corp-id":{"a":2}}'), (2, '{"uid":[3],"corp-id":"c"}')],
+                               "i int, m string")
+    rows = J.with_extracted_keys(df, "m", ["uid", "corp-id"], ["u", "c"], per_key=True).orderBy("i").collect()
+    assert [(r.u, r.c) for r in rows] == [("1", None), ("3", "c")]
+    strict = J.with_extracted_keys(df, "m", ["uid", "corp-id"], ["u", "c"]).orderBy("i").collect()
+    assert [(r.u, r.c) for r in strict] == [(None, None), ("3", "c")]
