@@ -272,3 +272,20 @@ def test_per_key_extraction(spark):
     assert [(r.u, r.c) for r in rows] == [("1", None), ("3", "c")]
     strict = J.with_extracted_keys(df, "m", ["uid", "corp-id"], ["u", "c"]).orderBy("i").collect()
     assert [(r.u, r.c) for r in strict] == [(None, None), ("3", "c")]
+
+
+def test_registered_sql_extractors(spark):
+    from tallyflow.functions.sql import register_json_functions, register_key_extractor
+    register_json_functions(spark)
+    register_key_extractor(spark, "caller_keys_test", ["uid", "corp-id"])
+    # Made-up messages covering the extraction rules.
+    msgs = ['{"uid":1,"corp-id":[7]}', '{"uid":1,"corp-id":null}', "oops", '{"uid":2}', "[1]", None]
+    spark.createDataFrame([(i, m) for i, m in enumerate(msgs)], "i int, m string").createOrReplaceTempView("msgs_test")
+    want = [["1", "7"], None, None, ["2", None], None, None]
+    fixed = spark.sql("SELECT caller_keys_test(m) AS k FROM msgs_test ORDER BY i").collect()
+    dynamic = spark.sql("SELECT json_keys(m, array('uid', 'corp-id')) AS k FROM msgs_test ORDER BY i").collect()
+    assert [r.k for r in fixed] == want and [r.k for r in dynamic] == want
+    rows = spark.sql("SELECT t.i, v.arr FROM msgs_test t, LATERAL json_values(t.m, array('uid', 'corp-id')) v").collect()
+    assert sorted(r.i for r in rows) == [0, 3]
+    rows = spark.sql("SELECT t.i FROM msgs_test t, LATERAL caller_keys_test_rows(t.m) v").collect()
+    assert sorted(r.i for r in rows) == [0, 3]
