@@ -66,17 +66,21 @@ class LedgerBatchWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        lines = L.ledger_lines(batch, keep=("msg_partition",))
-        (lines.where(F.col(REASON).isNotNull())
-         .select(F.col("seq").alias("msg_offset"), "msg_partition", "value", REASON)
-         .write.mode("overwrite").parquet(f"{self.target}/rejects/batch={batch_id}"))
-        entries = lines.where(F.col(REASON).isNull()).select(*L.ENTRY_COLUMNS)
-        (entries.where(F.col("created_on") != F.col("bill_date")).dropDuplicates(["seq"])
-         .write.mode("overwrite").parquet(f"{self.target}/backdated/batch={batch_id}"))
-        if latest_version(spark, self.ledger) >= batch_id + 1:
-            return
-        current = read_current(spark, self.ledger)
-        commit_snapshot(spark, restate(current, entries, self.span), self.ledger, batch_id + 1)
+        # Parsed once and kept while the three outputs are written.
+        lines = L.ledger_lines(batch, keep=("msg_partition",)).persist()
+        try:
+            (lines.where(F.col(REASON).isNotNull())
+             .select(F.col("seq").alias("msg_offset"), "msg_partition", "value", REASON)
+             .write.mode("overwrite").parquet(f"{self.target}/rejects/batch={batch_id}"))
+            entries = lines.where(F.col(REASON).isNull()).select(*L.ENTRY_COLUMNS)
+            (entries.where(F.col("created_on") != F.col("bill_date")).dropDuplicates(["seq"])
+             .write.mode("overwrite").parquet(f"{self.target}/backdated/batch={batch_id}"))
+            if latest_version(spark, self.ledger) >= batch_id + 1:
+                return
+            current = read_current(spark, self.ledger)
+            commit_snapshot(spark, restate(current, entries, self.span), self.ledger, batch_id + 1)
+        finally:
+            lines.unpersist()
 
 
 def run_ledger_job(spark: SparkSession, source: str, target: str, checkpoint: str, schema=None,

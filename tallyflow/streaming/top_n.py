@@ -47,6 +47,13 @@ class TopNBatchWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            self._fold(spark, batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _fold(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
         rows = self.prepare(batch, batch_id, self.target) if self.prepare else batch
         table = f"{self.target}/top"
         if latest_version(spark, table) >= batch_id + 1:
