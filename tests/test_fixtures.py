@@ -289,3 +289,9 @@ def test_registered_sql_extractors(spark):
     assert sorted(r.i for r in rows) == [0, 3]
     rows = spark.sql("SELECT t.i FROM msgs_test t, LATERAL caller_keys_test_rows(t.m) v").collect()
     assert sorted(r.i for r in rows) == [0, 3]
+
+
+def test_catalog_lists_documented_jobs():
+    from tallyflow.plans.catalog import JOBS
+    assert len(JOBS) >= 60
+    assert all(callable(fn) and (fn.__doc__ or "").strip() for fn in JOBS.values())
