@@ -3,7 +3,8 @@
     python -m tallyflow list
     python -m tallyflow run <job> <tables_folder> [--out <folder>] [--show N] [--master local[8]]
 
-With ``--out`` the result is written as Parquet; otherwise the first rows are shown.
+With ``--out`` the result is written as Parquet to a folder that must not exist yet;
+otherwise the first rows are shown.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master) if args.master else build_session()
     result = JOBS[args.job](spark, args.tables)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 
