@@ -51,16 +51,21 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     The folder comes from ``spark.checkpoint.dir``. Only a local-mode session without that
     setting gets a private temporary folder, since there is no cluster to share with.
     """
-    base = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    base = spark.conf.get(CHECKPOINT_CONF, None)
     if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running this job")
-        key = spark.sparkContext.applicationId
-        if key not in _local_dirs:
-            _local_dirs[key] = tempfile.mkdtemp(prefix="tallyflow-")
-            spark.sparkContext.setCheckpointDir(os.path.join(_local_dirs[key], "rdd"))
-        base = _local_dirs[key]
+        try:
+            sc = spark.sparkContext
+        except Exception:  # a remote session exposes no SparkContext: the setting is required
+            sc = None
+        base = sc.getConf().get(CHECKPOINT_CONF, None) if sc is not None else None
+        if not base:
+            if sc is None or not sc.master.startswith("local"):
+                raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running this job")
+            key = sc.applicationId
+            if key not in _local_dirs:
+                _local_dirs[key] = tempfile.mkdtemp(prefix="tallyflow-")
+                sc.setCheckpointDir(os.path.join(_local_dirs[key], "rdd"))
+            base = _local_dirs[key]
     return "/".join([base.rstrip("/"), *parts])
 
 
