@@ -1,0 +1 @@
+"""The named jobs. Each takes a session and the folder of landed tables and returns a DataFrame."""

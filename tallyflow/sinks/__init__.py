@@ -1,0 +1 @@
+"""Writers: versioned keyed upserts, JDBC, JSON documents and key/value upsert logs."""
