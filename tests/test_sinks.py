@@ -52,3 +52,9 @@ def test_member_documents_parse_back_to_rows(spark):
     assert got == want
     assert all(set(json.loads(r.doc)) == {"member_id", "name", "age", "city", "updated_at"} for r in docs)
     assert all(json.loads(r.doc)["member_id"] == r.member_id for r in docs)
+
+
+def test_jdbc_scan_of_empty_table(spark):
+    url = derby_url(os.path.join(tempfile.mkdtemp(prefix="derby-"), "db"))
+    jdbc_append(spark.createDataFrame([], "id long, name string"), url, "EMPTY_USERS")
+    assert jdbc_scan(spark, url, "EMPTY_USERS", "id", 2).count() == 0
