@@ -27,7 +27,7 @@ def delimited_lines(spark: SparkSession, path: str, sep: str = "\n") -> DataFram
 
 def delimited_records(spark: SparkSession, path: str, sep: str = "\n") -> DataFrame:
     """Records as ``(seq, file, pos, value)`` with ``seq`` the 1-based position in the stream."""
-    files = spark.read.option("wholetext", "true").text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file"), F.col("value").alias("_text"))
     parts = files.select("file", F.size(F.split("_text", re.escape(sep), -1)).alias("_n"),
                          F.posexplode(F.split("_text", re.escape(sep), -1)).alias("_p", "value"))

@@ -295,3 +295,17 @@ def test_catalog_lists_documented_jobs():
     from tallyflow.plans.catalog import JOBS
     assert len(JOBS) >= 60
     assert all(callable(fn) and (fn.__doc__ or "").strip() for fn in JOBS.values())
+
+
+def test_delimited_records_keep_order_empties_and_tail(spark, tmp_path):
+    from tallyflow.sources.delimited import delimited_records
+    # Made-up landed byte streams: two files, an empty record, an unterminated tail.
+    (tmp_path / "part-0.txt").write_text("a#b##c#", encoding="utf-8")
+    (tmp_path / "part-1.txt").write_text("é#\n#tail", encoding="utf-8")
+    rows = delimited_records(spark, str(tmp_path), "#").orderBy("seq").collect()
+    assert [(r.seq, r.value) for r in rows] == [(1, "a"), (2, "b"), (3, ""), (4, "c"), (5, "é"), (6, "\n"),
+                                                 (7, "tail")]
+    (tmp_path / "multi").mkdir()
+    (tmp_path / "multi" / "p.txt").write_text("x<>y<><>z", encoding="utf-8")
+    got = [r.value for r in delimited_records(spark, str(tmp_path / "multi"), "<>").orderBy("seq").collect()]
+    assert got == ["x", "y", "", "z"]
