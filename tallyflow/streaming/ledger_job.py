@@ -83,12 +83,21 @@ class LedgerBatchWriter:
             lines.unpersist()
 
 
-def run_ledger_job(spark: SparkSession, source: str, target: str, checkpoint: str, schema=None,
+def run_ledger_job(spark: SparkSession, source, target: str, checkpoint: str, schema=None,
                    max_files_per_trigger: int | None = None, available_now: bool = True,
                    span: int = L.DEFAULT_SPAN, base_path: str | None = None):
-    """Run the ledger job over landed ``fund_entries`` files at ``source``."""
-    schema = schema or spark.read.parquet(source).schema
-    stream = file_topic(spark, source, schema, max_files_per_trigger, base_path)
+    """Run the ledger job.
+
+    ``source`` is either a path of landed ``fund_entries`` files or a streaming DataFrame
+    with ``msg_offset``, ``msg_partition`` and ``value`` (for example
+    :func:`tallyflow.streaming.runner.kafka_topic`). With ``available_now=False`` the job
+    keeps running on the default trigger.
+    """
+    if isinstance(source, DataFrame):
+        stream = source
+    else:
+        schema = schema or spark.read.parquet(source).schema
+        stream = file_topic(spark, source, schema, max_files_per_trigger, base_path)
     writer = stream.select("msg_offset", "msg_partition", "value").writeStream \
         .foreachBatch(LedgerBatchWriter(target, span))
     return run(writer, checkpoint, available_now)
