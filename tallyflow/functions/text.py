@@ -55,3 +55,8 @@ def strip_quotes(col: Column) -> Column:
     """Remove one pair of surrounding double quotes from a CSV field."""
     return F.when(col.rlike(r'(?s)^".*"\z') & (F.length(col) >= 2),
                   col.substr(F.lit(2), F.length(col) - 2)).otherwise(col)
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import parse_day
+from ..functions.text import parse_day, utc_day
 from ..operators.ingest import BILL_FIELDS, REASON, csv_ingest
 from ..operators.running import distinct_rows, global_row_number, keyed_running_sum
 from ..sources.tables import read_table
@@ -222,7 +222,7 @@ def top99_change_log(spark: SparkSession, root: str, n: int = TOP_BILLS) -> Data
     """
     from ..streaming.top_n import top_n_change_log
 
-    bills = accepted_bills(spark, root, "msg_ts").withColumn("batch_day", F.to_date("msg_ts")).drop("msg_ts")
+    bills = accepted_bills(spark, root, "msg_ts").withColumn("batch_day", utc_day(F.col("msg_ts"))).drop("msg_ts")
     return top_n_change_log(bills, "batch_day", bill_order, n, "msg_offset", TOP_COLUMNS)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import compact_day
+from ..functions.text import compact_day, utc_day
 from ..operators import ledger as L
 from ..operators.ingest import REASON
 from ..sources.tables import read_table
@@ -169,7 +169,7 @@ def restate_by_batch(spark: SparkSession, root: str, first_month: str = BATCH_FI
     out to their batches and the skew-safe balance runs keyed by (batch_month, account).
     """
     entries = _entries(spark, root, "msg_ts")
-    delivered = F.trunc(F.to_date("msg_ts"), "month")
+    delivered = F.trunc(utc_day(F.col("msg_ts")), "month")
     first, last = F.to_date(F.lit(first_month)), F.to_date(F.lit(last_month))
     fanned = (entries.where(delivered <= last)
               .withColumn("batch_month", F.explode(F.sequence(F.greatest(delivered, first), last,
