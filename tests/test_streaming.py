@@ -155,3 +155,21 @@ def test_change_log_replays_to_final_ranking(spark):
     for r in changes.orderBy("rk", "batch_day").collect():
         assert per_rank.get(r.rk) != r.msg_offset
         per_rank[r.rk] = r.msg_offset
+
+
+def test_record_table_applies_later_deletes_and_ignores_replays(spark):
+    import datetime as dt
+
+    from tallyflow.plans.shop_accounts import live_records, upsert_versions
+
+    # Made-up change messages in two batches.
+    schema = "msg_offset long, msg_ts timestamp, value string"
+    t1, t2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    first = spark.createDataFrame([(1, t1, '{"data":[{"id":"x","cur_amt":"1"},{"id":"y"}],"type":"INSERT"}')], schema)
+    second = spark.createDataFrame([(2, t2, '{"data":[{"id":"x"}],"type":"DELETE"}')], schema)
+    target = tempfile.mkdtemp(prefix="records-")
+    upsert_versions(first, target)
+    assert sorted(r.id for r in live_records(spark, target).collect()) == ["x", "y"]
+    upsert_versions(second, target)
+    upsert_versions(first, target)
+    assert sorted(r.id for r in live_records(spark, target).collect()) == ["y"]
