@@ -91,8 +91,11 @@ def daily_balance_spine(spark: SparkSession, root: str, end_date: str = SPINE_EN
     account's window then holds one row per day); each such row carries its closing
     balance forward over the quiet days up to the account's next active day.
     """
+    # A bill date that is not a calendar day (such as 20240231) has no place in a daily
+    # statement and is left out.
     totals = (L.day_totals(_entries(spark, root))
-              .select("account", compact_day(F.col("bill_date")).alias("day"), "day_amount"))
+              .select("account", compact_day(F.col("bill_date")).alias("day"), "day_amount")
+              .where(F.col("day").isNotNull()))
     w = Window.partitionBy("account").orderBy("day")
     end = F.to_date(F.lit(end_date))
     stretch_to = F.coalesce(F.date_sub(F.lead("day").over(w), 1), F.greatest(F.col("day"), end))
