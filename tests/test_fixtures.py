@@ -309,3 +309,24 @@ def test_delimited_records_keep_order_empties_and_tail(spark, tmp_path):
     (tmp_path / "multi" / "p.txt").write_text("x<>y<><>z", encoding="utf-8")
     got = [r.value for r in delimited_records(spark, str(tmp_path / "multi"), "<>").orderBy("seq").collect()]
     assert got == ["x", "y", "", "z"]
+
+
+def test_replay_from_positions(spark):
+    from tallyflow.sources.topic import kafka_starting_offsets, replay_from
+    # Made-up topic records in two partitions.
+    rows = [(p, o, f"v{p}-{o}") for p in (0, 1) for o in range(5)]
+    df = spark.createDataFrame(rows, "msg_partition int, msg_offset long, value string")
+    got = sorted((r.msg_partition, r.msg_offset) for r in replay_from(df, {0: 3}).collect())
+    assert got == [(0, 3), (0, 4)] + [(1, o) for o in range(5)]
+    assert replay_from(df, None).count() == 10
+    assert kafka_starting_offsets("t", {1: 7, 0: -2}) == '{"t": {"0": -2, "1": 7}}'
+
+
+def test_arrival_and_event_time(spark):
+    from tallyflow.streaming.time import with_arrival, with_event_time
+    df = spark.createDataFrame([(5, "2024-01-01 00:00:00")], "off long, ts string")
+    row = with_arrival(df, "off").first()
+    assert row.seq == 5 and row.pt is not None
+    stream = spark.readStream.format("rate").option("rowsPerSecond", "1").load()
+    timed = with_event_time(stream, "timestamp", "10 seconds", out="event_time")
+    assert timed.isStreaming and dict(timed.dtypes)["event_time"] == "timestamp"
