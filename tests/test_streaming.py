@@ -173,3 +173,18 @@ def test_record_table_applies_later_deletes_and_ignores_replays(spark):
     upsert_versions(second, target)
     upsert_versions(first, target)
     assert sorted(r.id for r in live_records(spark, target).collect()) == ["y"]
+
+
+def test_ledger_job_accepts_a_stream_dataframe(spark):
+    from tallyflow.sources.tables import table_stream_path
+
+    root = data_root("odd")
+    raw = spark.read.parquet(f"{root}/fund_entries.parquet")
+    stream = file_topic(spark, table_stream_path(root, "fund_entries"), raw.schema)
+    target = tempfile.mkdtemp(prefix="ledger-df-")
+    run_ledger_job(spark, stream.select("msg_offset", "msg_partition", "value"), target, f"{target}/_cp")
+    got = stored_ledger(spark, target).select("seq", "balance")
+    want = L.balances(L.valid_entries(raw), arrival=None, day_close=None).select("seq", "balance")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    rejects = side_table(spark, target, "rejects")
+    assert rejects.count() == L.ledger_lines(raw).where("reason IS NOT NULL").dropDuplicates(["seq"]).count()
