@@ -30,27 +30,35 @@ from .runner import file_topic, run
 LEDGER_COLUMNS = [*L.ENTRY_COLUMNS, "balance", "backdated"]
 
 
-def restate(current: DataFrame | None, new: DataFrame, span: int = L.DEFAULT_SPAN) -> DataFrame:
+def restate(current: DataFrame | None, new: DataFrame, span: int = L.DEFAULT_SPAN,
+            cached: list | None = None) -> DataFrame:
     """The ledger after adding ``new`` entries to the stored ``current`` ledger.
 
     ``current`` holds ``LEDGER_COLUMNS``; ``new`` holds ``ENTRY_COLUMNS`` (copies allowed).
-    Accounts the batch does not touch keep their rows as they are.
+    Accounts the batch does not touch keep their rows as they are and are read once. The
+    stored rows of touched accounts are read once and persisted for their two uses (the
+    opening balance and the suffix to recompute); when ``cached`` is given the persisted
+    frame is appended to it so the caller can release it after writing the result.
     """
     if current is None:
         fresh = L.balances(new, span, arrival=None, day_close=None)
         return L.backdated_flag(fresh).select(*LEDGER_COLUMNS)
     new = new.join(current.select("account", "seq"), on=["account", "seq"], how="left_anti")
     start = new.groupBy("account").agg(F.min(F.struct("bill_date", "seq")).alias("_from"))
-    marked = current.join(start, on="account", how="left").withColumn(
-        "_suffix", F.coalesce(F.struct("bill_date", "seq") >= F.col("_from"), F.lit(False)))
-    untouched = marked.where(~F.col("_suffix")).select(*LEDGER_COLUMNS)
-    opening = (marked.where(F.col("_from").isNotNull() & ~F.col("_suffix"))
+    untouched = current.join(start.select("account"), on="account", how="left_anti").select(*LEDGER_COLUMNS)
+    touched = (current.join(start, on="account", how="inner")
+               .withColumn("_suffix", F.struct("bill_date", "seq") >= F.col("_from")))
+    if cached is not None:
+        touched = touched.persist()
+        cached.append(touched)
+    kept = touched.where(~F.col("_suffix")).select(*LEDGER_COLUMNS)
+    opening = (touched.where(~F.col("_suffix"))
                .groupBy("account").agg(F.max_by("balance", F.struct("bill_date", "seq")).alias("_open")))
-    suffix = marked.where(F.col("_suffix")).select(*L.ENTRY_COLUMNS).unionByName(new.select(*L.ENTRY_COLUMNS))
+    suffix = touched.where(F.col("_suffix")).select(*L.ENTRY_COLUMNS).unionByName(new.select(*L.ENTRY_COLUMNS))
     redone = (L.balances(suffix, span, arrival=None, day_close=None)
               .join(opening, on="account", how="left")
               .withColumn("balance", F.col("balance") + F.coalesce(F.col("_open"), F.lit(0))))
-    return untouched.unionByName(L.backdated_flag(redone).select(*LEDGER_COLUMNS))
+    return untouched.unionByName(kept).unionByName(L.backdated_flag(redone).select(*LEDGER_COLUMNS))
 
 
 class LedgerBatchWriter:
@@ -78,7 +86,12 @@ class LedgerBatchWriter:
             if latest_version(spark, self.ledger) >= batch_id + 1:
                 return
             current = read_current(spark, self.ledger)
-            commit_snapshot(spark, restate(current, entries, self.span), self.ledger, batch_id + 1)
+            cached: list = []
+            try:
+                commit_snapshot(spark, restate(current, entries, self.span, cached), self.ledger, batch_id + 1)
+            finally:
+                for df in cached:
+                    df.unpersist()
         finally:
             lines.unpersist()
 
