@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from llm import bpe, decontamination, sharding, unigram, urls
+from llm import bpe, decontamination, lines, neardup, quality, sharding, unigram, urls
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,6 +50,25 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def lines_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the lines whose template recurs in other documents."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return lines.drop_recurring_lines(documents)
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates of every document and its size."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return neardup.near_duplicate_groups(documents).select("doc_id", "group_id", "group_size")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that each document is unfit for training, and whether it is rejected."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    labels = _table(spark, folder, "labels").select("doc_id", quality.is_unfit().alias("unfit"))
+    return quality.score_documents(documents, labels).select("doc_id", "p_unfit", "rejected")
+
+
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document lies inside passages of the benchmark, and of which items."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")

@@ -66,15 +66,16 @@ def even_sizes(total: int, parts: int) -> list[int]:
     return [total // parts + (part < total % parts) for part in range(parts)]
 
 
-def shuffle_into_shards(rows: DataFrame, shards: int = 16, seed: int = 0, chunks: int = 64) -> DataFrame:
+def shuffle_into_shards(rows: DataFrame, shards: int = 16, seed: int = 0, chunks: int | None = None) -> DataFrame:
     """Add `shard` and `slot` to all rows: shard sizes differ by one at most, slots run from 0.
 
     The result depends on the rows' values and the seed alone, so a task that runs again gives the
     same. Rows with NULLs and repeated rows are dealt like any others (equal rows may swap places);
     an empty table stays empty. Columns named shard or slot are replaced; maps can't be columns.
-    A task permutes about 1/chunks of the rows: raise `chunks` with the table. The matrix has about
-    chunks x chunks entries.
+    A task permutes about 1/chunks of the rows. By default there are as many chunks as shuffle
+    partitions, within 64 to 2,048, as the matrix has about chunks x chunks entries.
     """
+    chunks = chunks or min(2048, max(64, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
     rows = rows.drop("shard", "slot")
     columns = [F.col(f"`{name}`") for name in rows.columns]
     draw = lambda use: F.xxhash64(F.lit(seed), F.lit(use), *columns)
