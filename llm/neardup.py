@@ -3,8 +3,10 @@
 Texts are sets of five-word shingles weighted by term frequency times a damped inverse document
 frequency. Improved consistent weighted sampling draws signature values that two texts share with a
 probability equal to their weighted Jaccard similarity. Texts that agree in all values of a band are
-candidates, and a pair is linked if its weighted Jaccard similarity, computed in full, is at least
-0.8. The groups are the connected components of the links; equal texts always belong together.
+candidates. In rounds, the most central member of each bucket is compared with those that aren't in
+its group yet; a pair is linked if its weighted Jaccard similarity, computed in full, is at least 0.8.
+The rounds end when one finds no further link, so a group of n copies costs about n comparisons and
+not n². The groups are the connected components of the links; equal texts always belong together.
 """
 
 from __future__ import annotations
@@ -25,8 +27,6 @@ BANDS, ROWS = 12, 3
 #: Document frequencies are counted in this many hashed slots. Rare shingles that share one make it
 #: look as if each were in a few texts of a thousand, at any size of the corpus.
 SLOTS = 1 << 18
-#: After the first round, each one compares the members of a bucket with this many times more of them.
-LEADER_GROWTH = 4
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -147,33 +147,20 @@ def _text_key(text: str, key: str) -> Column:
     return F.when(F.col(text).isNull(), F.xxhash64(F.lit("no text"), key)).otherwise(F.xxhash64(text))
 
 
-def _candidates(buckets: DataFrame, roots: DataFrame | None, leaders: tuple[int, int] | None) -> DataFrame:
-    """Pairs of a leader and a member of its bucket that are not known to be in one group yet.
+def _rooted(rows: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """Add the root of the group that each key belongs to so far."""
+    if roots is None:
+        return rows.withColumn("root", F.col("key"))
+    return rows.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
 
-    The first leader is the least member; later ones are those whose hashed place among the
-    members lies in the range `leaders`.
-    """
-    if roots is not None:
-        buckets = buckets.join(roots.withColumnRenamed("node", "key"), "key", "left")
-        buckets = buckets.withColumn("root", F.coalesce("root", "key"))
-    else:
-        buckets = buckets.withColumn("root", F.col("key"))
-    open_ones = (
-        buckets.groupBy("bucket")
-        .agg(F.min("key").alias("least"), F.count("*").alias("n"), F.min("root").alias("a"), F.max("root").alias("b"))
-        .where("a <> b")
-    )
-    if leaders is None:
-        chosen = open_ones.select("bucket", F.col("least").alias("leader"), F.col("least").alias("leader_root"))
-    else:
-        place = F.pmod(F.xxhash64("key", "bucket"), F.col("n"))
-        chosen = buckets.join(open_ones.select("bucket", "n"), "bucket").where(place.between(*leaders)).select(
-            "bucket", F.col("key").alias("leader"), F.col("root").alias("leader_root")
-        )
-    return (
-        buckets.join(chosen, "bucket").where("root <> leader_root")
-        .select(F.least("leader", "key").alias("leader"), F.greatest("leader", "key").alias("member")).distinct()
-    )
+
+def _next_leaders(members: DataFrame, led: DataFrame | None) -> DataFrame:
+    """The most central member of each bucket of several groups that hasn't led it yet."""
+    several = members.groupBy("bucket").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a <> b")
+    waiting = members.join(several.select("bucket"), "bucket")
+    if led is not None:
+        waiting = waiting.join(led.groupBy("bucket").agg(F.min("place").alias("last")), "bucket").where("place < last")
+    return waiting.groupBy("bucket").agg(F.max("place").alias("place"), F.max_by("root", "place").alias("leader_root"))
 
 
 def near_duplicate_groups(documents: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -195,27 +182,34 @@ def near_duplicate_groups(documents: DataFrame, text: str = "text", key: str = "
 
     banded = texts.mapInArrow(_bands(lambda: idf.value), "bucket bigint, key bigint").distinct()
     banded = stored(banded, "bands")
-    shared = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    buckets = stored(banded.join(shared, "bucket"), "buckets")
+    shared = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = banded.join(shared, "bucket")
+    # The text that others were copied from shares more bands with more texts than its copies do.
+    central = shared.groupBy("key").agg(F.sum("n").alias("met"))
+    buckets = shared.join(central, "key").select("bucket", "key", F.struct("met", "key").alias("place"))
+    buckets = stored(buckets, "buckets")
 
     # One copy of each text; copies are left out before the shuffle.
     wording = texts.groupBy("text_key").agg(F.first("text").alias("text"))
-    links, roots, leaders = None, None, None
+    links, roots, led = None, None, None
     while True:
-        pairs = stored(_candidates(buckets, roots, leaders), "pairs")
-        if pairs.isEmpty():
-            if leaders is None or not _unfinished(buckets, roots, leaders[1]):
-                break
-        else:
-            members = pairs.join(wording.toDF("member", "member_text"), "member")
-            both = members.join(wording.toDF("leader", "leader_text"), "leader")
-            checked = both.select("leader", "leader_text", "member", "member_text").mapInArrow(
-                _verifier(lambda: idf.value), "one bigint, two bigint"
-            )
-            found = stored(checked, "links")
-            links = found if links is None else links.union(found)
-            roots = connected_components(links)
-        leaders = (0, LEADER_GROWTH - 1) if leaders is None else (leaders[1] + 1, (leaders[1] + 1) * LEADER_GROWTH - 1)
+        members = _rooted(buckets, roots)
+        leaders = stored(_next_leaders(members, led), "leaders")
+        led = leaders if led is None else led.union(leaders)
+        pairs = (
+            members.join(leaders.withColumnRenamed("place", "leader"), "bucket").where("root <> leader_root")
+            .select(F.col("leader.key").alias("leader"), F.col("key").alias("member")).distinct()
+        )
+        both = (
+            pairs.join(wording.toDF("member", "member_text"), "member")
+            .join(wording.toDF("leader", "leader_text"), "leader")
+            .select("leader", "leader_text", "member", "member_text")
+        )
+        found = stored(both.mapInArrow(_verifier(lambda: idf.value), "one bigint, two bigint"), "links")
+        if found.isEmpty():
+            break
+        links = found if links is None else links.union(found)
+        roots = connected_components(links)
 
     grouped = keyed.select("id", "text_key")
     if roots is None:
@@ -227,17 +221,6 @@ def near_duplicate_groups(documents: DataFrame, text: str = "text", key: str = "
     return grouped.join(groups, "root").select(F.col("id").alias(key), "text_key", "group_id", "group_size")
 
 
-def _unfinished(buckets: DataFrame, roots: DataFrame | None, last: int) -> bool:
-    """Whether a bucket of several groups has members that have not been leaders."""
-    if roots is None:
-        return False
-    members = buckets.join(roots.withColumnRenamed("node", "key"), "key", "left")
-    sizes = members.groupBy("bucket").agg(
-        F.count("*").alias("n"), F.min(F.coalesce("root", "key")).alias("a"), F.max(F.coalesce("root", "key")).alias("b")
-    )
-    return not sizes.where((F.col("a") != F.col("b")) & (F.col("n") > last + 1)).isEmpty()
-
-
 def drop_near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Keep one document of each group, the one with the least key; repeated rows of it count once."""
     groups = near_duplicate_groups(documents, text, key)

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from llm import bpe, decontamination, lines, neardup, quality, sharding, unigram, urls
+from llm import bpe, decontamination, hamming, licenses, lines, neardup, quality, sharding, unigram, urls
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,6 +56,18 @@ def lines_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     return lines.drop_recurring_lines(documents)
 
 
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The known licence that each document is, and the licence notices among its lines."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return licenses.find_licenses(documents).select("doc_id", "digest", "license", "notices")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten embeddings with the nearest sign codes for every embedding whose id is divisible by 20."""
+    codes = _table(spark, folder, "embeddings").select("vec_id", hamming.sign_code(F.col("embedding")).alias("code"))
+    return hamming.nearest_codes(codes.where("vec_id % 20 = 0"), codes)
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates of every document and its size."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
