@@ -24,7 +24,7 @@ SPELLINGS = {
     "judgement": "judgment", "labelling": "labeling", "labour": "labor", "licence": "license", "licenced": "licensed",
     "maximise": "maximize", "modelled": "modeled", "non commercial": "noncommercial", "organisation": "organization",
     "organise": "organize", "practise": "practice", "programme": "program", "realise": "realize",
-    "recognise": "recognize", "sub license": "sublicense", "utilisation": "utilization", "whilst": "while",
+    "recognise": "recognize", "sub license": "sublicense", "sublicence": "sublicense", "utilisation": "utilization", "whilst": "while",
     "wilful": "willful",
 }
 

@@ -47,11 +47,16 @@ def line_templates(data: np.ndarray, rows: np.ndarray) -> dict[str, np.ndarray]:
     tokens = last - first
 
     digits = np.concatenate([[0], np.cumsum(_DIGIT[data])])
-    words = np.where(digits[ends] > digits[starts], _FIELD, span_hashes(data, starts, ends, _TOKENS))
+    field = digits[ends] > digits[starts]
+    words = span_hashes(data, starts, ends, _TOKENS)
+    constants = np.concatenate([[0], np.cumsum(~field)])
+    # Where all leading tokens are fields, nothing tells templates apart: such lines stand for themselves.
+    general = constants[np.minimum(first + DEPTH, last)] > constants[first]
     template = tokens.astype(np.uint64)
     for level in range(DEPTH):
-        inside = tokens > level
-        template = template * _STEP + np.where(inside, words[np.minimum(first + level, len(words) - 1)], np.uint64(0))
+        at = np.minimum(first + level, len(words) - 1)
+        word = np.where(general & field[at], _FIELD, words[at])
+        template = template * _STEP + np.where(tokens > level, word, np.uint64(0))
     # A line between two breaks counts at any length, a sentence within a line from a few tokens on.
     ends_line = np.concatenate([new_line[first[1:]], [True]])
     return {

@@ -3,8 +3,8 @@
 Texts are sets of five-word shingles weighted by term frequency times a damped inverse document
 frequency. Improved consistent weighted sampling draws signature values that two texts share with a
 probability equal to their weighted Jaccard similarity. Texts that agree in all values of a band are
-candidates. In rounds, the most central member of each bucket is compared with those that aren't in
-its group yet; a pair is linked if its weighted Jaccard similarity, computed in full, is at least 0.8.
+candidates. In rounds, the most central members of each bucket are compared with those that aren't in
+their group yet; a pair is linked if its weighted Jaccard similarity, computed in full, is at least 0.8.
 The rounds end when one finds no further link, so a group of n copies costs about n comparisons and
 not n². The groups are the connected components of the links; equal texts always belong together.
 """
@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from llm.components import connected_components, stored
 from llm.words import ALPHANUMERIC, mix, shingle_hashes, span_hashes, text_slices, word_spans
@@ -27,6 +27,11 @@ BANDS, ROWS = 12, 3
 #: Document frequencies are counted in this many hashed slots. Rare shingles that share one make it
 #: look as if each were in a few texts of a thousand, at any size of the corpus.
 SLOTS = 1 << 18
+#: Members that each bucket's others are compared with in a round.
+LEADERS = 2
+#: Pairs that share fewer of all samples are not compared in full: a pair at the least similarity
+#: shares 29 on average and fewer than this once in 10,000 times.
+SHARED_SAMPLES = 18
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -72,7 +77,7 @@ class WeightedSampler:
         self.log_c = np.log(rng.gamma(2, 1, size))
         self.seeds = mix(np.arange(1, samples + 1, dtype=np.uint64) * _STEP)
 
-    def signatures(self, rows: np.ndarray, shingles: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
+    def signatures(self, rows: np.ndarray, shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """One line for each row with shingles: the least value of each sample, which names its shingle and level."""
         firsts = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
         logs = np.log(weights)
@@ -89,24 +94,42 @@ class WeightedSampler:
         return result
 
 
+def _signed(texts: pa.Array, sampler: WeightedSampler, idf: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(row numbers, signatures) of the texts that have words."""
+    for row, data, rows in text_slices(texts):
+        owner, shingles, times = _shingles(data, rows)
+        if len(owner):
+            weights = times * idf[(shingles % np.uint64(SLOTS)).astype(np.int64)]
+            yield np.unique(owner) + row, sampler.signatures(owner, shingles, weights).view(np.uint64)
+
+
 def _bands(idf: Callable[[], np.ndarray]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """From (key, text) to (band, bucket, key) for each band."""
-        sampler, slots = WeightedSampler(), idf()
+        """From (key, text) to (bucket, key) for each band."""
+        sampler = WeightedSampler()
         for batch in batches:
             keys = batch.column(0).to_numpy()
-            for row, data, rows in text_slices(batch.column(1)):
-                owner, shingles, times = _shingles(data, rows)
-                if not len(owner):
-                    continue
-                weights = times * slots[(shingles % np.uint64(SLOTS)).astype(np.int64)]
-                signature = sampler.signatures(owner, shingles, weights, len(rows) - 1).view(np.uint64)
-                key = keys[np.unique(owner) + row]
+            for rows, signature in _signed(batch.column(1), sampler, idf()):
                 for band in range(BANDS):
-                    bucket = np.full(len(key), band + 1, np.uint64)
+                    bucket = np.full(len(rows), band + 1, np.uint64)
                     for value in signature[:, band * ROWS : (band + 1) * ROWS].T:
                         bucket = mix(bucket * _STEP + value)
-                    yield pa.RecordBatch.from_arrays([pa.array(bucket.view(np.int64)), pa.array(key)], names=["bucket", "key"])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(bucket.view(np.int64)), pa.array(keys[rows])], names=["bucket", "key"]
+                    )
+
+    return run
+
+
+def _sketches(idf: Callable[[], np.ndarray]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """From (key, text) to (key, text, shortened signature); all texts have words."""
+        sampler = WeightedSampler()
+        for batch in batches:
+            for rows, signature in _signed(batch.column(1), sampler, idf()):
+                short = (mix(signature) >> np.uint64(33)).astype(np.int32)
+                sketch = pa.ListArray.from_arrays(np.arange(0, short.size + 1, short.shape[1], dtype=np.int32), short.ravel())
+                yield pa.RecordBatch.from_arrays([*batch.take(pa.array(rows)).columns, sketch], names=["key", "text", "sketch"])
 
     return run
 
@@ -128,13 +151,15 @@ def _verifier(idf: Callable[[], np.ndarray]):
             _, shingles, times = _shingles(data, rows)
             return shingles, times * slots[(shingles % np.uint64(SLOTS)).astype(np.int64)]
 
-        leader, known = None, None
+        known: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
             leaders, members, linked = batch.column(0).to_pylist(), batch.column(2).to_pylist(), []
             for i in range(batch.num_rows):
-                if leaders[i] != leader:
-                    leader, known = leaders[i], weighted(batch.column(1).slice(i, 1))
-                if weighted_jaccard(known, weighted(batch.column(3).slice(i, 1))) >= SIMILARITY:
+                if (leader := leaders[i]) not in known:
+                    if len(known) == 100:
+                        known.clear()
+                    known[leader] = weighted(batch.column(1).slice(i, 1))
+                if weighted_jaccard(known[leader], weighted(batch.column(3).slice(i, 1))) >= SIMILARITY:
                     linked.append((leader, members[i]))
             one, two = zip(*linked, strict=True) if linked else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(one, pa.int64()), pa.array(two, pa.int64())], names=["one", "two"])
@@ -155,12 +180,14 @@ def _rooted(rows: DataFrame, roots: DataFrame | None) -> DataFrame:
 
 
 def _next_leaders(members: DataFrame, led: DataFrame | None) -> DataFrame:
-    """The most central member of each bucket of several groups that hasn't led it yet."""
+    """The most central members of each bucket of several groups that haven't led it yet."""
     several = members.groupBy("bucket").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a <> b")
     waiting = members.join(several.select("bucket"), "bucket")
     if led is not None:
         waiting = waiting.join(led.groupBy("bucket").agg(F.min("place").alias("last")), "bucket").where("place < last")
-    return waiting.groupBy("bucket").agg(F.max("place").alias("place"), F.max_by("root", "place").alias("leader_root"))
+    order = Window.partitionBy("bucket").orderBy(F.desc("place"))  # Spark cuts each task's rows before it shuffles them
+    first = waiting.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= LEADERS)
+    return first.select("bucket", "place", F.col("root").alias("leader_root"))
 
 
 def near_duplicate_groups(documents: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -189,8 +216,13 @@ def near_duplicate_groups(documents: DataFrame, text: str = "text", key: str = "
     buckets = shared.join(central, "key").select("bucket", "key", F.struct("met", "key").alias("place"))
     buckets = stored(buckets, "buckets")
 
-    # One copy of each text; copies are left out before the shuffle.
+    # One copy of each candidate; other copies are left out before the shuffle.
     wording = texts.groupBy("text_key").agg(F.first("text").alias("text"))
+    wording = wording.join(central.withColumnRenamed("key", "text_key"), "text_key", "left_semi")
+    sketched = wording.mapInArrow(_sketches(lambda: idf.value), "key bigint, text string, sketch array<int>")
+    wording = stored(sketched, "candidates")
+    leading, following = (wording.toDF(one, f"{one}_text", f"{one}_sketch") for one in ("leader", "member"))
+    same = F.filter(F.zip_with("leader_sketch", "member_sketch", lambda a, b: a == b), lambda equal: equal)
     links, roots, led = None, None, None
     while True:
         members = _rooted(buckets, roots)
@@ -200,9 +232,13 @@ def near_duplicate_groups(documents: DataFrame, text: str = "text", key: str = "
             members.join(leaders.withColumnRenamed("place", "leader"), "bucket").where("root <> leader_root")
             .select(F.col("leader.key").alias("leader"), F.col("key").alias("member")).distinct()
         )
+        alike = (
+            pairs.join(following.drop("member_text"), "member").join(leading.drop("leader_text"), "leader")
+            .where(F.size(same) >= SHARED_SAMPLES).select("leader", "member")
+        )
         both = (
-            pairs.join(wording.toDF("member", "member_text"), "member")
-            .join(wording.toDF("leader", "leader_text"), "leader")
+            alike.join(leading.drop("leader_sketch"), "leader")
+            .join(following.drop("member_sketch"), "member")  # last, as members spread over the tasks
             .select("leader", "leader_text", "member", "member_text")
         )
         found = stored(both.mapInArrow(_verifier(lambda: idf.value), "one bigint, two bigint"), "links")

@@ -15,6 +15,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from llm.components import stored
+
 #: The wrongly accepted share of every filter but the first.
 LATER_RATE = 0.5
 
@@ -118,14 +120,13 @@ def build_cascade(listed: DataFrame, urls: DataFrame, keys: str = "keys", max_by
     universe = urls.select(F.explode(keys).alias(name))
     size = universe.agg(F.approx_count_distinct(name)).first()[0]
     levels = [build_filter(listed, count, min(LATER_RATE, count / max(1, size)), max_bytes)]
-    inside = listed
+    inside = stored(listed, "listed")
     # The keys are tested within their arrays, so only wrongly accepted ones become rows.
-    outside = (
-        urls.select(F.explode(F.filter(keys, levels[0].accepts)).alias(name)).distinct().join(listed, name, "left_anti")
-    )
-    while count := (wrong := outside.persist()).count():
+    accepted = urls.select(F.explode(F.filter(keys, levels[0].accepts)).alias(name)).distinct()
+    wrong = stored(accepted.join(inside, name, "left_anti"), "wrong")
+    while count := wrong.count():
         levels.append(build_filter(wrong, count, LATER_RATE, max_bytes))
-        inside, outside = wrong, inside.where(levels[-1].accepts(F.col(name)))
+        inside, wrong = wrong, stored(inside.where(levels[-1].accepts(F.col(name))), "wrong")
     return FilterCascade(levels)
 
 
