@@ -49,16 +49,17 @@ def url_keys(host: Column, path: Column) -> Column:
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """Bits packed into 64-bit words; a key sets `hashes` of them."""
+    """Bits packed into 64-bit words; a key sets `hashes` of them. Each depth hashes in its own way."""
 
     words: list[int]
     hashes: int
+    depth: int
 
     def accepts(self, key: Column) -> Column:
         words = F.lit(self.words)
         tests = [
             F.getbit(F.element_at(words, (place / 64).cast("int") + 1), F.pmod(place, F.lit(64)).cast("int")) == 1
-            for place in _places(key, len(self.words) * 64, self.hashes)
+            for place in _places(key, len(self.words) * 64, self.hashes, self.depth)
         ]
         return all_hold(tests)
 
@@ -70,17 +71,17 @@ def all_hold(tests: list[Column]) -> Column:
     return result
 
 
-def _places(key: Column, bits: int, hashes: int) -> list[Column]:
-    return [F.pmod(F.xxhash64(key, F.lit(i)), F.lit(bits)) for i in range(hashes)]
+def _places(key: Column, bits: int, hashes: int, depth: int) -> list[Column]:
+    return [F.pmod(F.xxhash64(key, F.lit(depth), F.lit(i)), F.lit(bits)) for i in range(hashes)]
 
 
-def build_filter(keys: DataFrame, count: int, rate: float, max_bytes: int) -> BloomFilter:
+def build_filter(keys: DataFrame, count: int, rate: float, max_bytes: int, depth: int = 0) -> BloomFilter:
     """A filter of the one column of `keys` that wrongly accepts about `rate` of other keys."""
     bits = 64 * math.ceil(max(1, count) * math.log(1 / rate) / math.log(2) ** 2 / 64)
     if bits / 8 > max_bytes:
         raise ValueError(f"a filter of {count} keys takes {bits // 8} bytes, more than {max_bytes}")
     hashes = max(1, round(math.log2(1 / rate)))
-    place = F.explode(F.array(*_places(F.col(keys.columns[0]), bits, hashes)))
+    place = F.explode(F.array(*_places(F.col(keys.columns[0]), bits, hashes, depth)))
     words = (
         keys.select(place.alias("place"))
         .groupBy((F.col("place") / 64).cast("int").alias("word"))
@@ -89,7 +90,7 @@ def build_filter(keys: DataFrame, count: int, rate: float, max_bytes: int) -> Bl
     packed = [0] * (bits // 64)
     for row in words.collect():  # at most max_bytes
         packed[row.word] = row.bits
-    return BloomFilter(packed, hashes)
+    return BloomFilter(packed, hashes, depth)
 
 
 @dataclass(frozen=True)
@@ -125,7 +126,7 @@ def build_cascade(listed: DataFrame, urls: DataFrame, keys: str = "keys", max_by
     accepted = urls.select(F.explode(F.filter(keys, levels[0].accepts)).alias(name)).distinct()
     wrong = stored(accepted.join(inside, name, "left_anti"), "wrong")
     while count := wrong.count():
-        levels.append(build_filter(wrong, count, LATER_RATE, max_bytes))
+        levels.append(build_filter(wrong, count, LATER_RATE, max_bytes, len(levels)))
         inside, wrong = wrong, stored(inside.where(levels[-1].accepts(F.col(name))), "wrong")
     return FilterCascade(levels)
 
