@@ -78,7 +78,8 @@ def global_row_number(df: DataFrame, order: list, out: str = "rk",
     Rows are cut into ordered buckets by ``bucket`` (expressions non-decreasing in the
     order, such as the leading order column or a prefix of it). Each row gets the count of
     all earlier buckets, from a small aggregated table, plus its row number inside its own
-    bucket. Only the bucket counts pass through a single partition.
+    bucket. Only one count per value of the first bucket expression passes through a single
+    partition; finer buckets are numbered within it.
     """
     bucket = bucket or [F.col(order[0]) if isinstance(order[0], str) else order[0]]
     # Non-NULL, NULLs-first encoding of the bucket so that it can serve as a join key.
@@ -86,8 +87,13 @@ def global_row_number(df: DataFrame, order: list, out: str = "rk",
                      for i, b in enumerate(bucket)])
     bucketed = df.withColumn("_bucket", key)
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_bucket").rowsBetween(UNBOUNDED, -1)
-    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    counts = counts.withColumn("_first", F.col("_bucket.b0"))
+    outer = Window.orderBy("_first").rowsBetween(UNBOUNDED, -1)
+    starts = counts.groupBy("_first").agg(F.sum("_n").alias("_sum")).select(
+        "_first", F.coalesce(F.sum("_sum").over(outer), F.lit(0)).alias("_start"))
+    before = Window.partitionBy("_first").orderBy("_bucket").rowsBetween(UNBOUNDED, -1)
+    offsets = (counts.withColumn("_in", F.coalesce(F.sum("_n").over(before), F.lit(0))).join(starts, on="_first")
+               .select("_bucket", (F.col("_start") + F.col("_in")).alias("_off")))
     inner = Window.partitionBy("_bucket").orderBy(*_cols(order))
     return (bucketed.join(offsets, on="_bucket", how="left")
             .withColumn(out, (F.col("_off") + F.row_number().over(inner)).cast(dtype))
@@ -131,18 +137,18 @@ def distinct_rows(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def running_sum_and_previous(df: DataFrame, keys: list[str], order: str, value: str, out: str,
-                             prev_out: str, prefix_len: int = 16) -> DataFrame:
+                             prev_out: str, prefix: Column | None = None) -> DataFrame:
     """Running sum of ``value`` per ``keys`` in the binary order of the text ``order``, and
     the previous row's running sum (NULL on a group's first row).
 
-    Rows are split into blocks by the first ``prefix_len`` characters of ``order``: a
-    prefix keeps the order, so blocks are consecutive ranges of a group. Block totals give
+    Rows are split into blocks by ``prefix``, a leading part of ``order`` (by default its
+    first 16 characters): it keeps the order, so blocks are consecutive ranges of a group. Block totals give
     each block its offset; the first row of a block takes that offset as its previous
     value. NULL values are skipped and a sum is NULL while no value has been seen. NULL
     keys group together. A hot group is spread over as many tasks as it has prefixes.
     """
     others = [c for c in df.columns if c != order]
-    blk = F.coalesce(F.substring(order, 1, prefix_len), F.lit(""))
+    blk = F.coalesce(F.substring(order, 1, 16) if prefix is None else prefix, F.lit(""))
     packed = df.select(group_key(keys).alias("_gk"), blk.alias("_blk"), order, F.struct(*others).alias("_row"))
     part = packed.repartition("_gk", "_blk").select("_gk", "_blk", order, "_row.*")
     totals = part.groupBy("_gk", "_blk").agg(F.sum(value).alias("_blk_sum"))

@@ -14,6 +14,7 @@ from ..functions.text import parse_day, utc_day
 from ..operators.ingest import BILL_FIELDS, REASON, csv_ingest
 from ..operators.running import distinct_rows, global_row_number, keyed_running_sum
 from ..sources.tables import read_table
+from ..streaming.runner import batch_folder
 
 TABLE = "bill_msgs"
 
@@ -189,7 +190,7 @@ def _prepare_bills(batch: DataFrame, batch_id: int, target: str) -> DataFrame:
     """Parse one micro-batch strictly; rejected lines go to the batch's quarantine folder."""
     parsed = csv_ingest(batch, "value", BILL_FIELDS, strict=True)
     (parsed.where(F.col(REASON).isNotNull()).select("msg_offset", "value")
-     .write.mode("overwrite").parquet(f"{target}/rejects/batch={batch_id}"))
+     .write.mode("overwrite").parquet(batch_folder(batch, batch_id, target, "rejects")))
     return parsed.where(F.col(REASON).isNull()).select("msg_offset", *BILL_FIELDS)
 
 

@@ -52,8 +52,10 @@ def _running(adj: DataFrame) -> DataFrame:
 
     A hot company-day is split into row-key prefix blocks, so no task holds a whole group.
     """
+    # A row key is company, time and sequence; up to the day, it holds a company's rows of that day.
+    day = F.expr("substring(row_key, 1, instr(row_key, '_') + 8)")
     return running_sum_and_previous(adj, ["company_id", "bill_date"], "row_key", "amount",
-                                    "end_amt_computed", "last_end_amt")
+                                    "end_amt_computed", "last_end_amt", prefix=day)
 
 
 def running_sum_lag(spark: SparkSession, root: str) -> DataFrame:

@@ -381,25 +381,29 @@ FROM v
 """
 
 
-def topic_replay(spark: SparkSession, root: str, start_offsets: dict[int, int] | None = None,
-                 target: str | None = None) -> DataFrame:
-    """Consume the ledger topic as raw text records from chosen start positions.
+REPLAY_START = "2024-04-01T00:00:00Z"
 
-    ``start_offsets`` maps a topic partition to the first offset to read; partitions not
-    listed start from the earliest record. Records come as ``(msg_partition, msg_offset,
-    msg_ts, value)``, redeliveries included, exactly as a consumer sees them.
+
+def topic_replay(spark: SparkSession, root: str, start: str = REPLAY_START, target: str | None = None) -> DataFrame:
+    """Consume the ledger topic as raw text records from a point in time.
+
+    Every partition starts at its first record at or after ``start``; a restart with the
+    same ``target`` goes on after the last record consumed. Redelivered records count once.
     """
     from ..session import fresh_dir
     from ..sources.tables import table_path, table_stream_path
-    from ..sources.topic import replay_from
     from ..streaming.jobs import read_batches, run_batches
     from ..streaming.runner import file_topic
 
     target = target or fresh_dir(spark, "topic_replay")
     schema = spark.read.parquet(table_path(root, TABLE)).schema
-    stream = replay_from(file_topic(spark, table_stream_path(root, TABLE), schema), start_offsets)
-    run_batches(stream.select("msg_partition", "msg_offset", "msg_ts", "value"), target,
-                f"{target}/_checkpoint", lambda b: {"records": b})
-    return read_batches(spark, target, "records")
+    stream = file_topic(spark, table_stream_path(root, TABLE), schema)
+    records = stream.where(F.col("msg_ts") >= F.lit(start).cast("timestamp")).select("msg_offset", "msg_partition", "value")
+    run_batches(records, target, f"{target}/_checkpoint", lambda batch: {"records": batch})
+    return read_batches(spark, target, "records", ["msg_offset"])
 
-TOPIC_REPLAY_SQL = "SELECT msg_partition, msg_offset, msg_ts, value FROM fund_entries"
+
+TOPIC_REPLAY_SQL = """
+SELECT DISTINCT msg_offset, msg_partition, value FROM fund_entries
+WHERE msg_ts >= TIMESTAMPTZ '2024-04-01 00:00:00+00'
+"""

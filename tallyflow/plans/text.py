@@ -53,15 +53,14 @@ def word_count_resumable(spark: SparkSession, root: str, target: str | None = No
 
 def word_count_top_approx(spark: SparkSession, root: str, k: int = TOP_WORDS,
                           tracked: int = TRACKED_WORDS) -> DataFrame:
-    """Approximate heavy hitters: the ``k`` most frequent non-empty tokens with estimated counts.
+    """Approximate heavy hitters: the ``k`` most frequent tokens, empty ones included, with estimated counts.
 
     ``approx_top_k`` keeps a frequent-items sketch of at most ``tracked`` items per task and
     merges the sketches, so memory stays bounded however many distinct words there are.
     """
-    words = tokens(spark, root).where(F.col("word") != "")
-    top = words.agg(F.expr(f"approx_top_k(word, {int(k)}, {int(tracked)})").alias("top"))
-    return top.select(F.posexplode("top").alias("_p", "t")).select(
-        (F.col("_p") + 1).cast("int").alias("rk"), F.col("t.item").alias("word"), F.col("t.count").alias("count"))
+    top = tokens(spark, root).agg(F.expr(f"approx_top_k(word, {int(k)}, {int(tracked)})").alias("top"))
+    return top.select(F.explode("top").alias("t")).select(
+        F.col("t.item").alias("word"), F.col("t.count").cast("bigint").alias("count_est"))
 
 
 WORD_COUNT_SQL = TOKENS_SQL.replace(

@@ -2,9 +2,9 @@
 
 Per micro-batch (``foreachBatch``):
 
-1. parse the lines; malformed ones go to ``rejects/batch=<id>`` with offset and raw value;
+1. parse the lines; malformed ones go to ``rejects/stream=<id>/batch=<id>`` with offset and raw value;
 2. entries whose bill date differs from their creation date are copied to
-   ``backdated/batch=<id>`` (they also count in the balances);
+   ``backdated/stream=<id>/batch=<id>`` (they also count in the balances);
 3. the stored ledger (a versioned keyed table, see :mod:`tallyflow.sinks.keyed`) is
    upserted on ``(account, seq)``: for every account the batch touches, only the suffix of
    its history from the earliest new ``(bill_date, seq)`` on is recomputed, starting from
@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from ..operators import ledger as L
 from ..operators.ingest import REASON
-from ..sinks.keyed import commit_snapshot, latest_version, read_current
+from ..sinks.keyed import commit_snapshot, committed_batch, latest_version, read_current
 from ..sources.tables import table_schema
-from .runner import file_topic, run
+from .runner import batch_folder, file_topic, run, stream_id
 
 LEDGER_COLUMNS = [*L.ENTRY_COLUMNS, "balance", "backdated"]
 
@@ -79,16 +79,18 @@ class LedgerBatchWriter:
         try:
             (lines.where(F.col(REASON).isNotNull())
              .select(F.col("seq").alias("msg_offset"), "msg_partition", "value", REASON)
-             .write.mode("overwrite").parquet(f"{self.target}/rejects/batch={batch_id}"))
+             .write.mode("overwrite").parquet(batch_folder(batch, batch_id, self.target, "rejects")))
             entries = lines.where(F.col(REASON).isNull()).select(*L.ENTRY_COLUMNS)
             (entries.where(F.col("created_on") != F.col("bill_date")).dropDuplicates(["seq"])
-             .write.mode("overwrite").parquet(f"{self.target}/backdated/batch={batch_id}"))
-            if latest_version(spark, self.ledger) >= batch_id + 1:
+             .write.mode("overwrite").parquet(batch_folder(batch, batch_id, self.target, "backdated")))
+            stream = stream_id(batch)
+            if committed_batch(spark, self.ledger, stream) >= batch_id:
                 return
             current = read_current(spark, self.ledger)
             cached: list = []
             try:
-                commit_snapshot(spark, restate(current, entries, self.span, cached), self.ledger, batch_id + 1)
+                commit_snapshot(spark, restate(current, entries, self.span, cached), self.ledger,
+                                latest_version(spark, self.ledger) + 1, (stream, batch_id))
             finally:
                 for df in cached:
                     df.unpersist()
@@ -123,7 +125,7 @@ def stored_ledger(spark: SparkSession, target: str) -> DataFrame:
 def side_table(spark: SparkSession, target: str, name: str) -> DataFrame:
     """The ``rejects`` or ``backdated`` side output across batches, one row per offset."""
     key = "msg_offset" if name == "rejects" else "seq"
-    return spark.read.parquet(f"{target.rstrip('/')}/{name}").drop("batch").dropDuplicates([key])
+    return spark.read.parquet(f"{target.rstrip('/')}/{name}").drop("stream", "batch").dropDuplicates([key])
 
 
 __all__ = ["restate", "LedgerBatchWriter", "run_ledger_job", "stored_ledger", "side_table", "table_schema"]

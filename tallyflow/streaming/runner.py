@@ -13,6 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
+def stream_id(batch: DataFrame) -> str:
+    """The id of the stream that runs this micro-batch; it stays with the checkpoint.
+
+    Batch ids start again at 0 with a new checkpoint, so what a batch has written is only
+    told apart by both ids. A batch that no stream runs belongs to ``direct``.
+    """
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
+
+
+def batch_folder(batch: DataFrame, batch_id: int, target: str, name: str) -> str:
+    """The folder of one output of a micro-batch; writing the batch again replaces just it."""
+    return f"{target}/{name}/stream={stream_id(batch)}/batch={batch_id}"
+
+
 def file_topic(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None,
                base_path: str | None = None) -> DataFrame:
     """A streaming DataFrame over landed Parquet files of one topic.

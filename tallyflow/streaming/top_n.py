@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..sinks.keyed import commit_snapshot, latest_version, read_current
+from ..sinks.keyed import commit_snapshot, committed_batch, latest_version, read_current
+from .runner import batch_folder, stream_id
 
 
 def top_n(df: DataFrame, order: list[Column], n: int, rk: str = "rk") -> DataFrame:
@@ -56,7 +57,8 @@ class TopNBatchWriter:
     def _fold(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
         rows = self.prepare(batch, batch_id, self.target) if self.prepare else batch
         table = f"{self.target}/top"
-        if latest_version(spark, table) >= batch_id + 1:
+        stream = stream_id(batch)
+        if committed_batch(spark, table, stream) >= batch_id:
             return
         previous = read_current(spark, table)
         # Redelivered copies share the id; drop them before ranking so a copy never takes two ranks.
@@ -68,8 +70,8 @@ class TopNBatchWriter:
         # At most N rows; cached so the change log and the snapshot see the same ranking.
         current = top_n(candidates, self.order_fn(), self.n).cache()
         changes = rank_changes(previous, current, self.id_col, self.columns)
-        changes.write.mode("overwrite").parquet(f"{self.target}/changes/batch={batch_id}")
-        commit_snapshot(spark, current, table, batch_id + 1)
+        changes.write.mode("overwrite").parquet(batch_folder(batch, batch_id, self.target, "changes"))
+        commit_snapshot(spark, current, table, latest_version(spark, table) + 1, (stream, batch_id))
         current.unpersist()
 
 

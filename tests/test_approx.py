@@ -62,12 +62,12 @@ def test_path_cost_quantiles_within_rank_error(spark):
         assert _rank_ok(values, r.p50, 0.5) and _rank_ok(values, r.p95, 0.95)
 
 
-def test_top_words_counts(spark):
+def test_top_words_stay_within_their_error_bounds(spark):
     root = data_root("sf0.01")
-    top = text.word_count_top_approx(spark, root, k=20).collect()
-    exact = {r.word: r["count"] for r in text.tokens(spark, root).where("word <> ''").groupBy("word").count().collect()}
-    best = sorted(exact.values(), reverse=True)
-    assert len(top) == 20
-    for r in top:
-        assert r["count"] == exact[r.word]
-    assert sorted((r["count"] for r in top), reverse=True) == best[:20]
+    top = {r.word: r.count_est for r in text.word_count_top_approx(spark, root).collect()}
+    exact = {r.word: r["count"] for r in text.tokens(spark, root).groupBy("word").count().collect()}
+    total, least = sum(exact.values()), sorted(exact.values(), reverse=True)[99]
+    assert len(top) == min(100, len(exact)) and "" in top
+    for word, estimate in top.items():
+        assert exact[word] >= least - 0.002 * total and abs(estimate - exact[word]) <= 0.001 * total
+    assert {word for word, n in exact.items() if n > least + 0.002 * total} <= set(top)

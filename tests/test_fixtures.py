@@ -27,18 +27,18 @@ def balances_by_seq(df, col):
 
 
 def test_filter_people(spark):
-    people = spark.createDataFrame([("Fred", 35), ("Wilma", 35), ("Pebbles", 2)], "name string, age int")
-    assert sorted(r.name for r in filter_rows(people, F.col("age") >= 18).collect()) == ["Fred", "Wilma"]
+    people = spark.createDataFrame([("Ines", 41), ("Tomasz", 18), ("Noor", 17)], "name string, age int")
+    assert sorted(r.name for r in filter_rows(people, F.col("age") >= 18).collect()) == ["Ines", "Tomasz"]
 
 
 def test_keyed_reduce_each_and_final(spark):
-    pairs = spark.createDataFrame([("A", 1, 1), ("B", 3, 2), ("C", 6, 3), ("A", 5, 4), ("B", 8, 5)],
+    pairs = spark.createDataFrame([("north", 4, 1), ("south", 7, 2), ("north", 9, 3), ("east", 2, 4), ("south", -3, 5)],
                                   "key string, value int, seq int")
     each = keyed_reduce(pairs, ["key"], "value", "total", seq="seq", emit="each")
     assert [(r.key, r.total) for r in each.orderBy("seq").collect()] == [
-        ("A", 1), ("B", 3), ("C", 6), ("A", 6), ("B", 11)]
+        ("north", 4), ("south", 7), ("north", 13), ("east", 2), ("south", 4)]
     final = keyed_reduce(pairs, ["key"], "value")
-    assert {r.key: r.total for r in final.collect()} == {"A": 6, "B": 11, "C": 6}
+    assert {r.key: r.total for r in final.collect()} == {"north": 13, "south": 4, "east": 2}
 
 
 def test_tokens(spark):
@@ -165,19 +165,19 @@ def test_shift_date(spark):
 
 def test_nested_message(spark):
     # A made-up change message with two elements and undeclared fields, plus broken ones.
-    msg = ('{"data":[{"id":"329523346276352","corp_id":"259995492941824","shop_id":"1","init_amt":"1.0",'
-           '"is_default":"1","status":"1","seq":"1"},{"id":"329523346276353","corp_id":"259995492941824",'
-           '"shop_id":"310503964409856","init_amt":1.0,"is_default":"0","status":"1","seq":"2"},"x"]}')
+    msg = ('{"data":[{"id":"7001","corp_id":"88","shop_id":"1","init_amt":"1.0",'
+           '"is_default":"1","status":"1","seq":"1"},{"id":"7002","corp_id":"88",'
+           '"shop_id":"41","init_amt":1.0,"is_default":"0","status":"1","seq":"2"},"x"]}')
     raw = spark.createDataFrame([(1, msg), (2, '{"data":[]}'), (3, "{}"), (4, "oops"), (5, '{"data":{"id":1}}')],
                                 "msg_offset long, value string")
     out = explode_elements(json_ingest(raw), "doc", ["id", "corp_id", "shop_id", "init_amt"])
     got = [(r.msg_offset, r.pos, r.id, r.shop_id, r.init_amt) for r in out.orderBy("msg_offset", "pos").collect()]
-    assert got == [(1, 1, "329523346276352", "1", "1.0"), (1, 2, "329523346276353", "310503964409856", "1.0")]
+    assert got == [(1, 1, "7001", "1", "1.0"), (1, 2, "7002", "41", "1.0")]
 
 
 def test_embedded_json_keys(spark):
     # Made-up log messages covering every extraction rule.
-    cases = [('{"uid":389631942066176,"corp-id":389632999030784,"method":"POST"}', ["389631942066176", "389632999030784"]),
+    cases = [('{"uid":5150,"corp-id":612,"method":"POST"}', ["5150", "612"]),
              ('{"uid":1}', ["1", None]), ('{"uid":1,"corp-id":[7]}', ["1", "7"]), ('{"uid":1,"corp-id":null}', None),
              ('{"uid":1,"corp-id":{"a":2}}', None), ('{"uid":1,"corp-id":[7,8]}', None), ("oops", None),
              ("[1]", None), (None, None), ('{"uid":"u1","corp-id":"c"}', ["u1", "c"])]
@@ -204,7 +204,7 @@ def test_strict_csv_and_rejects(spark):
 
 
 def test_changelog_decode_and_snapshots(spark):
-    lines = ["INSERT|Alice|12", "INSERT|Bob|5", "DELETE|Alice|12", "INSERT|Alice|18",
+    lines = ["INSERT|Mira|31", "INSERT|Odell|44", "DELETE|Mira|31", "INSERT|Mira|27",
              "insert|Al|1", "INSERT|Al", "INSERT|Al|x", "INSERT|Al|1|extra", "INSERT|Eve|3", "INSERT|Eve|3",
              "DELETE|Eve|3", "DELETE|Ghost|1"]
     df = changelog_ingest(spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "msg_offset long, value string"))
@@ -212,9 +212,9 @@ def test_changelog_decode_and_snapshots(spark):
         True, True, True, True, False, False, False, True, True, True, True, True]
     ok = df.where("reason IS NULL")
     multiset = sorted((r.name, r.score) for r in snapshot_multiset(ok, ["name", "score"]).collect())
-    assert multiset == [("Al", 1), ("Alice", 18), ("Bob", 5), ("Eve", 3)]
+    assert multiset == [("Al", 1), ("Eve", 3), ("Mira", 27), ("Odell", 44)]
     keyed = sorted((r.name, r.score) for r in snapshot_by_key(ok, ["name"], "msg_offset", ["score"]).collect())
-    assert keyed == [("Al", 1), ("Alice", 18), ("Bob", 5)]
+    assert keyed == [("Al", 1), ("Mira", 27), ("Odell", 44)]
 
 
 def test_unnest_rows(spark):
@@ -252,7 +252,7 @@ def test_running_sum_and_previous_across_prefix_blocks(spark):
     rows = [(f"{rnd.randint(0, 99):02d}{i:04d}", rnd.choice(["c1", "c2", None]), rnd.choice([None, 1, -2, 7]))
             for i in range(200)]
     df = spark.createDataFrame(rows, "rk string, g string, v long")
-    out = running_sum_and_previous(df, ["g"], "rk", "v", "run", "prev", prefix_len=2)
+    out = running_sum_and_previous(df, ["g"], "rk", "v", "run", "prev", prefix=F.substring("rk", 1, 2))
     got = {r.rk: (r.run, r.prev) for r in out.collect()}
     want, state = {}, {}
     for rk, g, v in sorted(rows):

@@ -188,3 +188,19 @@ def test_ledger_job_accepts_a_stream_dataframe(spark):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     rejects = side_table(spark, target, "rejects")
     assert rejects.count() == L.ledger_lines(raw).where("reason IS NOT NULL").dropDuplicates(["seq"]).count()
+
+
+def test_ledger_goes_on_with_a_new_checkpoint(spark):
+    # Made-up entries; a new checkpoint starts its batch ids at 0 again.
+    schema = "msg_offset long, msg_partition int, value string"
+    target = tempfile.mkdtemp(prefix="ledger-again-")
+    for run_no, values in enumerate((["7,20240105,20240105,100", "bad"], ["7,20240106,20240104,40", "worse"])):
+        land_dir = tempfile.mkdtemp(prefix="ledger-land-")
+        rows = [(10 * run_no + i, 0, value) for i, value in enumerate(values)]
+        land(spark.createDataFrame(rows, schema), land_dir, "p=0")
+        stream = file_topic(spark, land_dir + "/*", spark.createDataFrame([], schema).schema)
+        for _ in range(2):  # the second run finds nothing new
+            run_ledger_job(spark, stream, target, f"{target}/_cp{run_no}")
+    assert sorted((r.seq, r.balance) for r in stored_ledger(spark, target).collect()) == [(0, 140), (10, 40)]
+    assert sorted(r.value for r in side_table(spark, target, "rejects").collect()) == ["bad", "worse"]
+    assert [r.seq for r in side_table(spark, target, "backdated").collect()] == [10]
