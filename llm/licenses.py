@@ -8,10 +8,15 @@ notices are one-line statements of a licence.
 
 from __future__ import annotations
 
-from functools import reduce
+import hashlib
+import re
+from collections.abc import Callable
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame, functions as F
+
+from llm.batches import add_text_columns
 
 TEXTS = Path(__file__).with_name("license_texts")
 
@@ -45,47 +50,65 @@ NOTICES = {
 }
 
 
-def canonical(text: Column) -> Column:
-    """The words of a text as far as they matter for telling licences apart; empty for NULL."""
-    plain = F.lower(F.coalesce(text, F.lit("")))
-    plain = F.regexp_replace(plain, r"(?m)^\W*(copyright\b|©|\(c\)|all rights reserved).*$", " ")
-    plain = F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
-    spell = lambda words, pair: F.regexp_replace(words, rf"\b{pair[0]}\b", pair[1])
-    # Few texts hold any of the spellings, and only those need them replaced one by one.
-    odd = plain.rlike(r"\b(" + "|".join(SPELLINGS) + r")\b")
-    return F.when(odd, reduce(spell, SPELLINGS.items(), plain)).otherwise(plain)
+_COPYRIGHT_LINE = re.compile(r"\W*(copyright\b|©|\(c\)|all rights reserved)")
+_BETWEEN_WORDS = re.compile(r"[\W_]+")
+_SINGLE = {spelling: usual for spelling, usual in SPELLINGS.items() if " " not in spelling}
+_PAIRS = {f" {spelling} ": f" {usual} " for spelling, usual in SPELLINGS.items() if " " in spelling}
+
+
+def canonical(text: str) -> str:
+    """The words of a text as far as they matter for telling licences apart."""
+    lines = (line for line in text.lower().split("\n") if not _COPYRIGHT_LINE.match(line))
+    words = _BETWEEN_WORDS.sub(" ", "\n".join(lines)).split()
+    if not _SINGLE.keys().isdisjoint(words):
+        words = [_SINGLE.get(word, word) for word in words]
+    padded = f" {' '.join(words)} "
+    for spelling, usual in _PAIRS.items():
+        padded = padded.replace(spelling, usual)
+    return padded.strip()
+
+
+def digest(text: str | None) -> str | None:
+    """The digest of the canonical form; None if nothing is left of the text."""
+    words = canonical(text or "")
+    return hashlib.sha256(words.encode()).hexdigest() if words else None
+
+
+def _text_digests() -> Callable[[pa.Array], list[pa.Array]]:
+    return lambda texts: [pa.array([digest(text) for text in texts.to_pylist()], pa.string())]
+
 
+def _line_digests() -> Callable[[pa.Array], list[pa.Array]]:
+    def run(texts: pa.Array) -> list[pa.Array]:
+        lines = [{digest(line) for line in (text or "").split("\n")} - {None} for text in texts.to_pylist()]
+        return [pa.array([list(found) for found in lines], pa.list_(pa.string()))]
 
-def digest(text: Column) -> Column:
-    """The digest of the canonical form; NULL if nothing is left of the text."""
-    words = canonical(text)
-    return F.when(words != "", F.sha2(words.cast("binary"), 256))
+    return run
 
 
 def known_licenses(spark) -> DataFrame:
-    """(digest, license) of the known licence texts and notices."""
+    """(digest, license) of the known licence texts and notices, few enough to travel to every task."""
     texts = [(path.read_text(encoding="utf-8"), path.stem) for path in sorted(TEXTS.glob("*.txt"))]
-    known = spark.createDataFrame([*texts, *NOTICES.items()], "text string, license string")
-    return known.select(digest(F.col("text")).alias("digest"), "license").distinct()
+    known = {(digest(text), name) for text, name in [*texts, *NOTICES.items()]}
+    return F.broadcast(spark.createDataFrame(sorted(known), "digest string, license string"))
 
 
 def find_licenses(documents: DataFrame, text: str = "text", known: DataFrame | None = None) -> DataFrame:
     """Add digest, license (the whole text is this licence) and notices (licences named by its lines).
 
-    `known` has a row for each digest and is small enough to travel to every task. Texts without
-    words have no digest and no licence. Columns of the added names are replaced.
+    `known` has a row for each digest; Spark picks the join by its size. Texts without words have no digest and no licence. Columns of
+    the added names are replaced.
     """
-    known = known_licenses(documents.sparkSession) if known is None else known
-    rows = documents.drop("digest", "license", "notices").withColumn("digest", digest(F.col(text)))
-    wholes = F.broadcast(known.select("digest", "license"))
-    line_key = F.xxhash64(text).alias("_text_key")
-    lines = documents.select(line_key, F.explode(F.split(text, "\n")).alias("line"))
+    known = (known_licenses(documents.sparkSession) if known is None else known).select("digest", "license")
+    text_key = F.sha2(F.col(text).cast("binary"), 256).alias("_text_key")
+    lines = add_text_columns(documents.select(text), text, "digests array<string>", _line_digests)
     notices = (
-        lines.select("_text_key", digest(F.col("line")).alias("digest")).join(wholes, "digest")
+        lines.select(text_key, F.explode("digests").alias("digest")).join(known, "digest")
         .groupBy("_text_key").agg(F.sort_array(F.collect_set("license")).alias("notices"))
     )
+    rows = add_text_columns(documents.drop("license", "notices"), text, "digest string", _text_digests)
     none = F.array().cast("array<string>")
     return (
-        rows.join(wholes, "digest", "left").withColumn("_text_key", F.xxhash64(text)).join(notices, "_text_key", "left")
+        rows.join(known, "digest", "left").withColumn("_text_key", text_key).join(notices, "_text_key", "left")
         .withColumn("notices", F.coalesce("notices", none)).drop("_text_key")
     )
