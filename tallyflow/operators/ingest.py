@@ -74,13 +74,23 @@ def parse_ledger_lines(df: DataFrame, value: str = "value", sep: str = ",") -> D
 # ---------------------------------------------------------------------------------------
 # CSV lines (comma separated, each field optionally wrapped in double quotes)
 
+#: A separator and its field, which is quoted as a whole or ends at the next separator.
+CSV_FIELD = r'(?s),("(?:[^"]|"")*+"(?=,|\z)|[^,]*)'
+
 BILL_FIELDS = ["company_id", "create_at", "bill_date", "end_amt"]
 
 
+def _csv_parts(line: Column) -> Column:
+    """The fields of a line, still quoted; only lines with quotes need more than a split."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), F.lit(1))
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
+
+
 def _csv_field(parts: Column, i: int) -> Column:
     item = F.try_element_at(parts, F.lit(i))
+    inner = strip_quotes(item)
     # An empty unquoted field is NULL; a quoted empty field is the empty string.
-    return F.when(item != "", strip_quotes(item))
+    return F.when(item != "", F.when(inner != item, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(item))
 
 
 def csv_ingest(df: DataFrame, value: str = "value", names: list[str] | None = None,
@@ -90,11 +100,11 @@ def csv_ingest(df: DataFrame, value: str = "value", names: list[str] | None = No
     Strict mode sets ``reason`` for a NULL or empty line, a field count other than the
     declared one, or an integer field that is not a 64-bit integer. Tolerant mode keeps
     every non-empty line: missing fields and bad integers become NULL and extra fields are
-    ignored. Quoted fields may not contain the separator.
+    ignored. Quoted fields may contain the separator and doubled quotes.
     """
     names = names or BILL_FIELDS
     raw = F.col(value)
-    parts = F.split(raw, ",", -1)
+    parts = _csv_parts(raw)
     cols, ints_ok = {}, F.lit(True)
     for i, name in enumerate(names, start=1):
         text = _csv_field(parts, i)

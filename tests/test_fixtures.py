@@ -203,6 +203,16 @@ def test_strict_csv_and_rejects(spark):
     assert tolerant[4].end_amt is None and tolerant[2].end_amt is None
 
 
+def test_csv_quotes(spark):
+    # Made-up lines: separators and doubled quotes inside quotes, stray quotes, an empty first field.
+    lines = {'"a,b","say ""hi""",c,5': ("a,b", 'say "hi"', "c", 5), ',"",x"y,6': (None, "", 'x"y', 6),
+             '"open,b,c,7': ('"open', "b", "c", 7), '"' + "q," * 20_000 + '",b,c,8': ("q," * 20_000, "b", "c", 8)}
+    df = spark.createDataFrame([(line,) for line in lines], "value string")
+    for row in csv_ingest(df).collect():
+        assert row.reason is None
+        assert (row.company_id, row.create_at, row.bill_date, row.end_amt) == lines[row.value]
+
+
 def test_changelog_decode_and_snapshots(spark):
     lines = ["INSERT|Mira|31", "INSERT|Odell|44", "DELETE|Mira|31", "INSERT|Mira|27",
              "insert|Al|1", "INSERT|Al", "INSERT|Al|x", "INSERT|Al|1|extra", "INSERT|Eve|3", "INSERT|Eve|3",

@@ -100,6 +100,21 @@ def _land_ledger_months(spark, raw, land_dir):
         land(raw.where(F.month("msg_ts") == m), land_dir, f"m={m:02d}")
 
 
+def test_running_balance_skips_entries_delivered_again(spark):
+    from tallyflow.streaming.jobs import BatchFolders, read_batches
+    from tallyflow.streaming.state import running_balance_stream
+
+    land, target = tempfile.mkdtemp(prefix="again-land-"), tempfile.mkdtemp(prefix="again-")
+    schema = "account string, seq long, created_on int, bill_date int, amount long"
+    first, second = ("a", 1, 20240101, 20240101, 100), ("a", 2, 20240102, 20240102, 7)
+    for rows in ([first], [first, second]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(land)
+        out = running_balance_stream(spark.readStream.schema(schema).parquet(land))
+        run(out.writeStream.foreachBatch(BatchFolders(target, lambda b: {"rows": b})), os.path.join(target, "_cp"))
+    got = sorted((r.seq, r.balance) for r in read_batches(spark, target, "rows", ["seq"]).collect())
+    assert got == [(1, 100), (2, 107)]
+
+
 def test_running_balance_state_equals_batch(spark):
     from tallyflow.streaming.jobs import BatchFolders, read_batches
     from tallyflow.streaming.state import running_balance_stream
