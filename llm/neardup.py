@@ -32,6 +32,8 @@ LEADERS = 2
 #: Pairs that share fewer of all samples are not compared in full: a pair at the least similarity
 #: shares 29 on average and fewer than this once in 10,000 times.
 SHARED_SAMPLES = 18
+#: Shingles that are sampled at a time; a longer text is sampled at once.
+CACHED_SHINGLES = 1 << 15
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -80,17 +82,24 @@ class WeightedSampler:
     def signatures(self, rows: np.ndarray, shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """One line for each row with shingles: the least value of each sample, which names its shingle and level."""
         firsts = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
+        ends = np.append(firsts[1:], len(rows))
         logs = np.log(weights)
         result = np.empty((len(firsts), len(self.seeds)))
-        for i, seed in enumerate(self.seeds):
-            drawn = (shingles ^ seed) * _STEP
-            at = (drawn >> np.uint64(48)).astype(np.int64)
-            rate = self.rate[at]
-            level = np.floor(logs / rate + self.shift[at])
-            # The low bits tell apart shingles that drew the same variates.
-            value = self.log_c[at] - rate * (level - self.shift[at] + 1)
-            value += ((drawn >> np.uint64(20)) & np.uint64(0xFFFFFFF)).astype(np.float64) * 1e-15
-            result[:, i] = np.minimum.reduceat(value, firsts)
+        line = 0
+        while line < len(firsts):  # so few rows at a time that they stay in the processor's cache
+            begin = firsts[line]
+            next_line = max(line + 1, int(np.searchsorted(ends, begin + CACHED_SHINGLES, "right")))
+            part = slice(begin, ends[next_line - 1])
+            for i, seed in enumerate(self.seeds):
+                drawn = (shingles[part] ^ seed) * _STEP
+                at = (drawn >> np.uint64(48)).view(np.int64)
+                rate, shift = self.rate.take(at), self.shift.take(at)
+                level = np.floor(logs[part] / rate + shift)
+                # The low bits tell apart shingles that drew the same variates.
+                value = self.log_c.take(at) - rate * (level - shift + 1)
+                value += ((drawn >> np.uint64(20)) & np.uint64(0xFFFFFFF)).astype(np.float64) * 1e-15
+                result[line:next_line, i] = np.minimum.reduceat(value, firsts[line:next_line] - begin)
+            line = next_line
         return result
 
 
