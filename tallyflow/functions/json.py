@@ -30,9 +30,11 @@ def parse_object(text: Column) -> Column:
     """The parsed JSON document when ``text`` is a JSON object, else NULL.
 
     Valid JSON whose first non-blank character is ``{`` is an object, so the text is
-    tested before parsing and nothing else is parsed (no walk over the whole document).
+    tested before parsing and nothing else is parsed. The parser stops where the first value
+    ends, so the test also asks for a closing brace at the end: an object with other text
+    after it is refused. Several objects in a row still count as the first one.
     """
-    return F.when(text.rlike(r"^\s*\{"), F.try_parse_json(text))
+    return F.when(text.rlike(r"(?s)^\s*\{.*\}\s*\z"), F.try_parse_json(text))
 
 
 def field(v: Column, key: str) -> Column:
@@ -54,6 +56,12 @@ def field_text(v: Column, key: str) -> Column:
     return scalar_text(field(v, key))
 
 
+def field_identifier(v: Column, key: str) -> Column:
+    """A top-level string or number as text, or that of an array's only element; else NULL."""
+    val = _unwrap_single(field(v, key))
+    return F.when(json_kind(val).isin("STRING", *NUMERIC_KINDS), F.try_variant_get(val, "$", "string"))
+
+
 def field_number(v: Column, key: str, target: str = "double") -> Column:
     """A top-level numeric field cast to ``target``; strings and other kinds give NULL."""
     raw = field(v, key)

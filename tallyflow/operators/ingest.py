@@ -122,6 +122,20 @@ def csv_ingest(df: DataFrame, value: str = "value", names: list[str] | None = No
     return df.withColumns({**cols, REASON: reason})
 
 
+def csv_record_ingest(df: DataFrame, value: str, names: list[str]) -> DataFrame:
+    """Parse CSV records of text fields, whose quoted fields may also hold line breaks.
+
+    Adds the fields, NULL for an empty unquoted one, and ``reason``: ``empty`` for a NULL or
+    empty value, ``malformed`` for another number of fields, a line break outside quotes or a
+    quote left open or followed by more text.
+    """
+    field = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,\r\n]*+)'
+    well_formed = F.col(value).rlike(f"^{field}(?:,{field}){{{len(names) - 1}}}\\z")
+    parts = _csv_parts(F.col(value))
+    reason = F.when(F.coalesce(F.col(value), F.lit("")) == "", F.lit("empty")).when(~well_formed, F.lit("malformed"))
+    return df.withColumns({**{n: _csv_field(parts, i) for i, n in enumerate(names, start=1)}, REASON: reason})
+
+
 # ---------------------------------------------------------------------------------------
 # Changelog lines: KIND<sep>v1<sep>v2
 

@@ -78,7 +78,7 @@ def blocked_entries(entries: DataFrame, span: int = DEFAULT_SPAN,
         F.struct(*keys).alias("_gk"), "seq",
         F.coalesce(F.expr(f"seq div {int(span)}"), F.lit(0).cast("bigint")).alias("_sblk"),
         F.struct(*others).alias("_row"))
-    part = packed.repartition("_gk", "_sblk").dropDuplicates(["_gk", "_sblk", "seq"])
+    part = packed.repartition("_gk", "_sblk").distinct()  # copies are identical
     return part.select("_gk", "_sblk", "seq", "_row.*")
 
 
@@ -109,8 +109,10 @@ def balances(entries: DataFrame, span: int = DEFAULT_SPAN, keys: tuple[str, ...]
                      .agg(F.first("a").alias("_off_arrival"), F.first("n").alias("_off_number"),
                           F.map_from_entries(F.collect_list(F.struct("bill_date", F.struct("r", "c"))))
                           .alias("_by_day")))
-    rows = part.join(block_offsets, on=["_gk", "_sblk"], how="left")
-    at_day = F.element_at(F.col("_by_day"), F.col("bill_date"))
+    # Only the row's own day goes on into the windows' sorts, not the map.
+    rows = (part.join(block_offsets, on=["_gk", "_sblk"], how="left")
+            .withColumn("_at_day", F.element_at("_by_day", F.col("bill_date"))).drop("_by_day"))
+    at_day = F.col("_at_day")
     outs = {}
     if restated:
         w = Window.partitionBy("_gk", "_sblk", "bill_date").orderBy("seq").rowsBetween(UNBOUNDED, CURRENT)
@@ -123,7 +125,7 @@ def balances(entries: DataFrame, span: int = DEFAULT_SPAN, keys: tuple[str, ...]
     if number:
         w = Window.partitionBy("_gk", "_sblk").orderBy("seq")
         outs[number] = F.coalesce(F.col("_off_number"), F.lit(0)) + F.row_number().over(w)
-    return rows.withColumns(outs).drop("_gk", "_sblk", "_off_arrival", "_off_number", "_by_day")
+    return rows.withColumns(outs).drop("_gk", "_sblk", "_off_arrival", "_off_number", "_at_day")
 
 
 def entry_numbers(entries: DataFrame, span: int = DEFAULT_SPAN, out: str = "n") -> DataFrame:

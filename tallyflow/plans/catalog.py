@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import bills, companies, gateway, ledger, members, scores, shop_accounts, text
+from . import bills, calls, companies, gateway, ledger, members, profiles, scores, shop_accounts, statements, text
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "ledger_balance_job": ledger.balance_job,
@@ -76,4 +76,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "member_jdbc_load": members.jdbc_load,
     "member_document_export": members.document_export,
     "member_quality_issues": members.quality_issues,
+    "company_day_reconcile_job": statements.company_day_reconcile,
+    "corp_bill_statement_job": statements.corp_bill_statement,
+    "gateway_member_asof_job": calls.member_asof,
+    "gateway_user_sessions_job": calls.user_sessions,
+    "gateway_log_document_job": calls.log_documents,
+    "company_profile_upsert_job": profiles.profile_upserts,
 }

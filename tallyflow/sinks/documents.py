@@ -27,13 +27,14 @@ def to_document(df: DataFrame, timestamp_format: str = ISO_INSTANT) -> Column:
 
 
 def document_sink(df: DataFrame, target: str, batch_size: int = 1024, fmt: str = "files",
-                  options: dict | None = None) -> None:
+                  options: dict | None = None, mode: str = "append") -> None:
     """Append one document per row, at most ``batch_size`` documents per flush.
 
     ``fmt='files'`` writes JSON-lines files below ``target``. ``fmt='mongodb'`` hands the
     rows to the MongoDB Spark connector (``connection.uri``, ``database`` and
     ``collection`` in ``options``; ``target`` is then unused), which inserts them in
-    batches per task; the connector must be on the classpath.
+    batches per task; the connector must be on the classpath. ``mode='overwrite'`` replaces
+    the documents of a file target.
     """
     if fmt == "mongodb":
         writer = df.write.format("mongodb").mode("append").option("maxBatchSize", str(batch_size))
@@ -41,7 +42,7 @@ def document_sink(df: DataFrame, target: str, batch_size: int = 1024, fmt: str =
             writer = writer.option(key, value)
         writer.save()
         return
-    (df.select(to_document(df).alias("value")).write.mode("append")
+    (df.select(to_document(df).alias("value")).write.mode(mode)
      .option("maxRecordsPerFile", str(batch_size)).text(target))
 
 

@@ -180,7 +180,8 @@ def test_embedded_json_keys(spark):
     cases = [('{"uid":5150,"corp-id":612,"method":"POST"}', ["5150", "612"]),
              ('{"uid":1}', ["1", None]), ('{"uid":1,"corp-id":[7]}', ["1", "7"]), ('{"uid":1,"corp-id":null}', None),
              ('{"uid":1,"corp-id":{"a":2}}', None), ('{"uid":1,"corp-id":[7,8]}', None), ("oops", None),
-             ("[1]", None), (None, None), ('{"uid":"u1","corp-id":"c"}', ["u1", "c"])]
+             ("[1]", None), (None, None), ('{"uid":1} and more', None), (' {"uid":1}\n', ["1", None]),
+             ('{"uid":"u1","corp-id":"c"}', ["u1", "c"])]
     df = spark.createDataFrame([(i, m) for i, (m, _) in enumerate(cases)], "i int, m string")
     keys = df.orderBy("i").select(J.extract_keys(F.col("m"), ["uid", "corp-id"]).alias("k"))
     by_col = [r.k for r in keys.collect()]
