@@ -4,7 +4,8 @@ Lines are cut at line breaks and sentence ends and parsed down a tree of fixed d
 level is the number of tokens, the next ones are the leading tokens, with fields that hold digits
 generalised. Lines that reach the same leaf share a template, whatever their later fields say.
 A template found in three or more different texts is boilerplate: it stays in one of them and goes
-elsewhere.
+elsewhere. So do passages that only two texts share, if their lines add up to more than 50 words;
+shorter matches of two texts can be chance.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from llm.words import byte_classes, mix, span_hashes, text_slices, word_spans
 DEPTH = 8
 #: Shorter lines say too little to be called boilerplate when only a sentence end cuts them off.
 SENTENCE_TOKENS = 5
+#: Adjacent lines that only two texts share have to add up to more tokens than this.
+PASSAGE_TOKENS = 50
 
 _TOKENS = byte_classes(b" \t\r\n\v\f", fold_case=False)
 _DIGIT = np.zeros(256, bool)
@@ -78,6 +81,28 @@ def _template_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             )
 
 
+def recurring_lines(lines: dict[str, np.ndarray], templates: np.ndarray, homes: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(whether it recurs, the text it stays in) for each line of one text.
+
+    `templates` recur and stay in the texts `homes`; those marked in `pairs` are in no third text and
+    count only as part of a passage. Lines too short to be compared and lines of more texts don't
+    part a passage, nor do they make it longer.
+    """
+    order = np.argsort(templates)
+    own = lines["template"].view(np.int64)
+    at = order[np.minimum(np.searchsorted(templates, own, sorter=order), len(order) - 1)]
+    compared = lines["whole"] | (lines["tokens"] >= SENTENCE_TOKENS)
+    found = compared & (templates[at] == own)
+    home, pair = homes[at], found & pairs[at]
+    passage = np.cumsum(compared & ~found)[pair]  # a line of this text alone ends a passage
+    if len(passage):
+        other = home[pair]
+        new = np.concatenate([[True], (passage[1:] != passage[:-1]) | (other[1:] != other[:-1])])
+        number = np.cumsum(new) - 1
+        found[pair] = np.bincount(number, lines["tokens"][pair])[number] > PASSAGE_TOKENS
+    return found, home
+
+
 def _kept_text(text: str, lines: dict[str, np.ndarray], dropped: np.ndarray) -> str:
     """The text without the dropped lines and the white space that follows them."""
     data = text.encode("utf-8", "surrogatepass")
@@ -89,7 +114,7 @@ def _kept_text(text: str, lines: dict[str, np.ndarray], dropped: np.ndarray) ->
 
 def _dropper(copy_share: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Columns: text, recurring templates of the text that stay elsewhere, then all others."""
+        """Columns: text, its templates that stay in other texts (see recurring_lines), then all others."""
         for batch in batches:
             texts, drops = batch.column(0).to_pylist(), batch.column(1)
             counts = np.zeros(len(texts), np.int64)
@@ -97,8 +122,8 @@ def _dropper(copy_share: float):
             for i in affected.tolist():
                 _, data, rows = next(text_slices(batch.column(0).slice(i, 1)))
                 lines = line_templates(data, rows)
-                recurring = np.isin(lines["template"].view(np.int64), drops[i].values.to_numpy())
-                recurring &= lines["whole"] | (lines["tokens"] >= SENTENCE_TOKENS)
+                templates, homes, pairs = (part.to_numpy(zero_copy_only=False) for part in drops[i].values.flatten())
+                recurring, _ = recurring_lines(lines, templates, homes, pairs)
                 if lines["tokens"][recurring].sum() < copy_share * lines["tokens"].sum():
                     texts[i] = _kept_text(texts[i], lines, recurring)
                     counts[i] = recurring.sum()
@@ -121,21 +146,16 @@ def drop_recurring_lines(documents: DataFrame, text: str = "text", copy_share: f
     others = [name for name in documents.columns if name.lower() not in (text.lower(), "dropped_lines")]
     keyed = documents.withColumn("_text_key", F.xxhash64(text))
     found = keyed.where(F.col(text).isNotNull()).select("_text_key", text)
-    lines = found.mapInArrow(_template_rows, "text_key bigint, template bigint")
-    # Each text sets one bit in two masks. Three bits in either prove three texts; only if a third
-    # text meets the others' bits in both masks (1 in 1,000) are three taken for two.
-    mask = lambda skip: F.bit_or(F.expr(f"shiftleft(1L, cast(shiftright(text_key, {skip}) & 63 AS int))"))
+    lines = found.mapInArrow(_template_rows, "text_key bigint, template bigint").distinct()
     recurring = (
-        lines.groupBy("template")
-        .agg(F.min("text_key").alias("stays_in"), mask(0).alias("one"), mask(6).alias("two"))
-        .where("greatest(bit_count(one), bit_count(two)) >= 3")
-        .select("template", "stays_in")
+        lines.groupBy("template").agg(F.min("text_key").alias("stays_in"), F.count("*").alias("texts"))
+        .where("texts > 1").select("template", "stays_in", (F.col("texts") == 2).alias("pair"))
     )
     drops = (
         lines.join(recurring, "template")
         .where("text_key <> stays_in")
         .groupBy(F.col("text_key").alias("_text_key"))
-        .agg(F.collect_set("template").alias("_templates"))  # no more than the lines of one text
+        .agg(F.collect_list(F.struct("template", "stays_in", "pair")).alias("_templates"))  # no more than the lines of one text
     )
     joined = keyed.join(drops, "_text_key", "left").select(text, "_templates", *others)
     schema = documents.select(*others, text).withColumn("dropped_lines", F.lit(0).cast("bigint")).schema

@@ -179,6 +179,17 @@ def test_recurring_lines_stay_once(spark):
         assert row.text == (text if row.dropped_lines == 0 else f"{first}\n{last}")
 
 
+def test_passages_of_two_texts_stay_once(spark):
+    rng = random.Random(8)
+    sentences = lambda n: " ".join(" ".join(prose(rng, 11)).capitalize() + "." for _ in range(n))
+    passage, short = sentences(5), sentences(4)
+    texts = [f"{sentences(9)} {shared} {sentences(9)}" for shared in (passage, passage, short, short)]
+    cleaned = {row.doc_id: row for row in lines.drop_recurring_lines(frame(spark, texts)).collect()}
+    assert sorted(cleaned[i].dropped_lines for i in (0, 1)) == [0, 5]
+    assert sum(passage in cleaned[i].text for i in (0, 1)) == 1
+    assert [cleaned[i].text for i in (2, 3)] == texts[2:]
+
+
 def test_quality_on_labels_it_has_not_seen(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     documents = spark.read.parquet(f"{folder}/documents.parquet")
