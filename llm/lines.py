@@ -5,7 +5,8 @@ level is the number of tokens, the next ones are the leading tokens, with fields
 generalised. Lines that reach the same leaf share a template, whatever their later fields say.
 A template found in three or more different texts is boilerplate: it stays in one of them and goes
 elsewhere. So do passages that only two texts share, if their lines add up to more than 50 words;
-shorter matches of two texts can be chance.
+shorter matches of two texts can be chance. A text that is a near-copy of another one keeps what it
+shares with it, so that the removal of near-duplicates still sees the two as one.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from llm.words import byte_classes, mix, span_hashes, text_slices, word_spans
+from llm.words import ALPHANUMERIC, byte_classes, mix, shingle_hashes, span_hashes, text_slices, word_spans
 
 #: Levels of leading tokens below the token count.
 DEPTH = 8
@@ -24,6 +25,11 @@ DEPTH = 8
 SENTENCE_TOKENS = 5
 #: Adjacent lines that only two texts share have to add up to more tokens than this.
 PASSAGE_TOKENS = 50
+#: Texts are near-copies if they share this much of their runs of SHINGLE words.
+SIMILARITY = 0.8
+SHINGLE = 5
+#: Texts are compared by all their runs of words up to this number, longer ones by a sample of about half of it or more.
+SKETCH = 256
 
 _TOKENS = byte_classes(b" \t\r\n\v\f", fold_case=False)
 _DIGIT = np.zeros(256, bool)
@@ -103,6 +109,40 @@ def recurring_lines(lines: dict[str, np.ndarray], templates: np.ndarray, homes:
     return found, home
 
 
+def text_sketches(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(offsets, values): for each text how many low bits are zero in the sampled hashes, then these hashes."""
+    starts, ends, owner = word_spans(data, rows, ALPHANUMERIC)
+    n = len(rows) - 1
+    hashes, owner = shingle_hashes(span_hashes(data, starts, ends, ALPHANUMERIC), owner, n, SHINGLE)
+    bits = np.ceil(np.log2(np.maximum(np.bincount(owner, minlength=n) / SKETCH, 1))).astype(np.uint64)
+    kept = hashes & ((np.uint64(1) << bits[owner]) - np.uint64(1)) == 0
+    hashes, owner = (hashes[kept] >> np.uint64(32)).astype(np.uint32).view(np.int32), owner[kept]
+    offsets = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=n) + 1)])
+    values = np.empty(offsets[-1], np.int32)
+    values[offsets[:-1]] = bits
+    values[np.arange(len(hashes)) + owner + 1] = hashes
+    return offsets, values
+
+
+def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(text key, sketch) of every text."""
+    for batch in batches:
+        for row, data, rows in text_slices(batch.column(1)):
+            offsets, values = text_sketches(data, rows)
+            sketches = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(rows) - 1), sketches], names=["_other", "_sketch"])
+
+
+def similarity(data: np.ndarray, rows: np.ndarray, sketch: np.ndarray) -> float:
+    """The share of their runs of words that a single text has in common with the text of the sketch."""
+    starts, ends, owner = word_spans(data, rows, ALPHANUMERIC)
+    hashes, _ = shingle_hashes(span_hashes(data, starts, ends, ALPHANUMERIC), owner, 1, SHINGLE)
+    hashes = hashes[hashes & ((np.uint64(1) << np.uint64(sketch[0])) - np.uint64(1)) == 0]
+    own, other = np.unique((hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)), np.unique(sketch[1:])
+    shared = len(np.intersect1d(own, other, assume_unique=True))
+    return shared / max(len(own) + len(other) - shared, 1)
+
+
 def _kept_text(text: str, lines: dict[str, np.ndarray], dropped: np.ndarray) -> str:
     """The text without the dropped lines and the white space that follows them."""
     data = text.encode("utf-8", "surrogatepass")
@@ -112,41 +152,41 @@ def _kept_text(text: str, lines: dict[str, np.ndarray], dropped: np.ndarray) ->
     ).rstrip().decode("utf-8", "surrogatepass")
 
 
-def _dropper(copy_share: float):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Columns: text, its templates that stay in other texts (see recurring_lines), then all others."""
-        for batch in batches:
-            texts, drops = batch.column(0).to_pylist(), batch.column(1)
-            counts = np.zeros(len(texts), np.int64)
-            affected = np.flatnonzero(drops.is_valid().to_numpy(zero_copy_only=False))
-            for i in affected.tolist():
-                _, data, rows = next(text_slices(batch.column(0).slice(i, 1)))
-                lines = line_templates(data, rows)
-                templates, homes, pairs = (part.to_numpy(zero_copy_only=False) for part in drops[i].values.flatten())
-                recurring, _ = recurring_lines(lines, templates, homes, pairs)
-                if lines["tokens"][recurring].sum() < copy_share * lines["tokens"].sum():
-                    texts[i] = _kept_text(texts[i], lines, recurring)
-                    counts[i] = recurring.sum()
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[2:], pa.array(texts, batch.column(0).type), pa.array(counts)],
-                names=[*batch.schema.names[2:], batch.schema.names[0], "dropped_lines"],
-            )
-
-    return run
-
-
-def drop_recurring_lines(documents: DataFrame, text: str = "text", copy_share: float = 0.6) -> DataFrame:
+def _drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Columns: text, its templates that stay in other texts (see recurring_lines), the text that most of them stay in, its sketch, then all others."""
+    for batch in batches:
+        texts, drops = batch.column(0).to_pylist(), batch.column(1)
+        counts = np.zeros(len(texts), np.int64)
+        affected = np.flatnonzero(drops.is_valid().to_numpy(zero_copy_only=False))
+        for i in affected.tolist():
+            _, data, rows = next(text_slices(batch.column(0).slice(i, 1)))
+            lines = line_templates(data, rows)
+            templates, homes, pairs = (part.to_numpy(zero_copy_only=False) for part in drops[i].values.flatten())
+            recurring, home = recurring_lines(lines, templates, homes, pairs)
+            if similarity(data, rows, batch.column(3)[i].values.to_numpy()) >= SIMILARITY:
+                recurring &= home != batch.column(2)[i].as_py()
+            if recurring.any():
+                texts[i] = _kept_text(texts[i], lines, recurring)
+                counts[i] = recurring.sum()
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns[4:], pa.array(texts, batch.column(0).type), pa.array(counts)],
+            names=[*batch.schema.names[4:], batch.schema.names[0], "dropped_lines"],
+        )
+
+
+def drop_recurring_lines(documents: DataFrame, text: str = "text") -> DataFrame:
     """Replace `text` by the text without recurring lines and add dropped_lines, their number.
 
-    Equal texts count as one, so copies of a document lose nothing to each other. A text that
-    consists of recurring lines by `copy_share` of its tokens is a copy of another document as a
-    whole; it is left as it is for the removal of near-duplicates. NULL, empty and blank texts
-    have no lines and stay. A column named dropped_lines is replaced.
+    Equal texts count as one, so copies of a document lose nothing to each other. Near-copies of
+    another text keep the lines that stay in it. Any other text loses its recurring lines however
+    many they are, and is empty if it has no others. NULL, empty and blank texts have no lines and
+    stay. A column named dropped_lines is replaced.
     """
     others = [name for name in documents.columns if name.lower() not in (text.lower(), "dropped_lines")]
     keyed = documents.withColumn("_text_key", F.xxhash64(text))
     found = keyed.where(F.col(text).isNotNull()).select("_text_key", text)
-    lines = found.mapInArrow(_template_rows, "text_key bigint, template bigint").distinct()
+    # As no column can be NULL, both uses of the lines plan the same exchange, and Spark makes it once.
+    lines = found.mapInArrow(_template_rows, "text_key bigint NOT NULL, template bigint NOT NULL").distinct()
     recurring = (
         lines.groupBy("template").agg(F.min("text_key").alias("stays_in"), F.count("*").alias("texts"))
         .where("texts > 1").select("template", "stays_in", (F.col("texts") == 2).alias("pair"))
@@ -155,10 +195,17 @@ def drop_recurring_lines(documents: DataFrame, text: str = "text", copy_share: f
         lines.join(recurring, "template")
         .where("text_key <> stays_in")
         .groupBy(F.col("text_key").alias("_text_key"))
-        .agg(F.collect_list(F.struct("template", "stays_in", "pair")).alias("_templates"))  # no more than the lines of one text
+        .agg(  # no more than the lines of one text
+            F.collect_list(F.struct("template", "stays_in", "pair")).alias("_templates"), F.mode("stays_in").alias("_other")
+        )
     )
-    joined = keyed.join(drops, "_text_key", "left").select(text, "_templates", *others)
+    sketches = found.mapInArrow(_sketch_rows, "_other bigint, _sketch array<int>").dropDuplicates(["_other"])
+    # Many texts can share their lines with the same one. Spark splits such a key only if both sides
+    # are shuffled right before the join, which the new column sees to.
+    sketches = sketches.select(F.bitwise_not("_other").alias("_turned"), "_sketch")
+    drops = drops.withColumn("_turned", F.bitwise_not("_other")).join(sketches, "_turned")
+    joined = keyed.join(drops, "_text_key", "left").select(text, "_templates", "_other", "_sketch", *others)
     schema = documents.select(*others, text).withColumn("dropped_lines", F.lit(0).cast("bigint")).schema
-    return joined.mapInArrow(_dropper(copy_share), schema).select(
+    return joined.mapInArrow(_drop, schema).select(
         *[name for name in documents.columns if name.lower() != "dropped_lines"], "dropped_lines"
     )

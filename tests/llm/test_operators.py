@@ -190,6 +190,17 @@ def test_passages_of_two_texts_stay_once(spark):
     assert [cleaned[i].text for i in (2, 3)] == texts[2:]
 
 
+def test_short_texts_lose_passages_and_near_copies_stay_whole(spark):
+    rng = random.Random(9)
+    sentences = lambda n: [" ".join(prose(rng, 11)).capitalize() + "." for _ in range(n)]
+    passage, article = sentences(6), sentences(30)
+    texts = [" ".join(sentences(3) + passage) for _ in range(4)]
+    texts += [" ".join(article), " ".join([*article[:12], *sentences(1), *article[13:]])]
+    cleaned = {row.doc_id: row for row in lines.drop_recurring_lines(frame(spark, texts)).collect()}
+    assert sorted(cleaned[i].dropped_lines for i in range(4)) == [0, 6, 6, 6]
+    assert [cleaned[i].text for i in (4, 5)] == texts[4:]
+
+
 def test_quality_on_labels_it_has_not_seen(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     documents = spark.read.parquet(f"{folder}/documents.parquet")
