@@ -201,6 +201,20 @@ def test_short_texts_lose_passages_and_near_copies_stay_whole(spark):
     assert [cleaned[i].text for i in (4, 5)] == texts[4:]
 
 
+def test_lines_of_three_texts_are_counted_exactly(spark):
+    notice = "Orders placed before noon leave our house today."
+    texts = [f"{notice}\n{' '.join(prose(random.Random(i), 9))}" for i in range(400)]
+    keys = {row.key & 4095: row.doc_id for row in frame(spark, texts).select("doc_id", F.xxhash64("text").alias("key")).collect()}
+    alike = next(
+        (row.doc_id, keys[row.key & 4095])
+        for row in frame(spark, texts).select("doc_id", F.xxhash64("text").alias("key")).collect()
+        if keys[row.key & 4095] != row.doc_id
+    )
+    third = next(i for i in range(400) if i not in alike)
+    cleaned = lines.drop_recurring_lines(frame(spark, [texts[i] for i in (*alike, third)])).collect()
+    assert sorted(row.dropped_lines for row in cleaned) == [0, 1, 1]
+
+
 def test_quality_on_labels_it_has_not_seen(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     documents = spark.read.parquet(f"{folder}/documents.parquet")
