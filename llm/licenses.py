@@ -1,9 +1,10 @@
 """Recognise licence texts by canonical digests.
 
-A text is brought to a canonical form: copyright lines go, case, punctuation and white space are
+A text is brought to a canonical form: copyright statements go, case, punctuation and white space are
 levelled, and equivalent spellings become one. Its digest is then joined to those of the known
-licences. The known texts are the files in the folder license_texts, named by their SPDX identifier;
-notices are one-line statements of a licence.
+licences. The known texts are the files in the folder license_texts, named by their SPDX identifier
+and, after an underscore, the variant; they are also known without an appendix on how to apply them.
+Notices are one-line statements of a licence.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ SPELLINGS = {
     "acknowledgement": "acknowledgment", "analogue": "analog", "analyse": "analyze", "artefact": "artifact",
     "authorisation": "authorization", "authorised": "authorized", "calibre": "caliber", "cancelled": "canceled",
     "catalogue": "catalog", "centre": "center", "copyright holder": "copyright owner", "favour": "favor",
-    "favourite": "favorite", "fulfil": "fulfill", "fulfilment": "fulfillment", "initialise": "initialize",
+    "favourite": "favorite", "fulfil": "fulfill", "fulfilment": "fulfillment", "https": "http", "initialise": "initialize",
     "judgement": "judgment", "labelling": "labeling", "labour": "labor", "licence": "license", "licenced": "licensed",
     "maximise": "maximize", "modelled": "modeled", "non commercial": "noncommercial", "organisation": "organization",
     "organise": "organize", "practise": "practice", "programme": "program", "realise": "realize",
@@ -50,7 +51,10 @@ NOTICES = {
 }
 
 
-_COPYRIGHT_LINE = re.compile(r"\W*(copyright\b|©|\(c\)|all rights reserved)")
+_YEAR = r"(\d{4}|[\[<{]|y{4}\b|year\b)"  # or a placeholder for it
+#: Lines of the terms can start with "copyright" or "(c)" too.
+_COPYRIGHT_LINE = re.compile(rf"\W*(copyright:?\s*(\(c\)|©|{_YEAR})|©|\(c\)\s*(copyright\b|{_YEAR})|all rights reserved\W*$)")
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 _BETWEEN_WORDS = re.compile(r"[\W_]+")
 _SINGLE = {spelling: usual for spelling, usual in SPELLINGS.items() if " " not in spelling}
 _PAIRS = {f" {spelling} ": f" {usual} " for spelling, usual in SPELLINGS.items() if " " in spelling}
@@ -88,7 +92,10 @@ def _line_digests() -> Callable[[pa.Array], list[pa.Array]]:
 
 def known_licenses(spark) -> DataFrame:
     """(digest, license) of the known licence texts and notices, few enough to travel to every task."""
-    texts = [(path.read_text(encoding="utf-8"), path.stem) for path in sorted(TEXTS.glob("*.txt"))]
+    texts = [(path.read_text(encoding="utf-8"), path.stem.partition("_")[0]) for path in sorted(TEXTS.glob("*.txt"))]
+    for text, name in texts[:]:
+        terms, end, _ = text.partition(_END_OF_TERMS)
+        texts += [(terms, name), (terms + end, name)] if end else []
     known = {(digest(text), name) for text, name in [*texts, *NOTICES.items()]}
     return F.broadcast(spark.createDataFrame(sorted(known), "digest string, license string"))
 

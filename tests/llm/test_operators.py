@@ -239,6 +239,16 @@ def test_licenses_in_other_spellings(spark):
     assert found[n + 3].notices == ["MIT"] and found[0].digest is None and len(found) == n + 4
 
 
+def test_common_licenses_in_other_wrappings(spark):
+    names = ["Apache-2.0", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "BSD-3-Clause", "CC0-1.0", "ISC"]
+    texts = [(licenses.TEXTS / f"{name}.txt").read_text() for name in names]
+    isc = texts[-1].replace("provided that the above copyright notice", "provided that the above\ncopyright notice")
+    apache = texts[0].replace("\n      (c) You must retain", " (c) You must retain").partition("END OF TERMS")[0]
+    assert isc != texts[-1] and "(c) You must" in apache
+    found = {row.doc_id: row.license for row in licenses.find_licenses(frame(spark, [*texts, isc, apache])).collect()}
+    assert [found[i] for i in range(len(found))] == [*names, "ISC", "Apache-2.0"]
+
+
 @pytest.mark.parametrize("query", [queries.benchmark_passages, queries.document_shards, queries.encoded_documents])
 def test_queries_return_each_document_once(spark, query):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
