@@ -3,10 +3,12 @@
 Texts are sets of five-word shingles weighted by term frequency times a damped inverse document
 frequency. Improved consistent weighted sampling draws signature values that two texts share with a
 probability equal to their weighted Jaccard similarity. Texts that agree in all values of a band are
-candidates. In rounds, the most central members of each bucket are compared with those that aren't in
-their group yet; a pair is linked if its weighted Jaccard similarity, computed in full, is at least 0.8.
-The rounds end when one finds no further link, so a group of n copies costs about n comparisons and
-not n². The groups are the connected components of the links; equal texts always belong together.
+candidates. In rounds, members of each bucket lead it: they are compared with those that aren't in their
+group yet. A pair is linked if its weighted Jaccard similarity, computed in full, is at least 0.8. The
+most central member of each group leads first, and a bucket is finished when all members that haven't
+led it are in one group. A group of n copies so costs about n comparisons and not n², and no candidates
+of different groups are left out. The groups are the connected components of the links; equal texts
+always belong together.
 """
 
 from __future__ import annotations
@@ -27,8 +29,8 @@ BANDS, ROWS = 12, 3
 #: Document frequencies are counted in this many hashed slots. Rare shingles that share one make it
 #: look as if each were in a few texts of a thousand, at any size of the corpus.
 SLOTS = 1 << 18
-#: Members that each bucket's others are compared with in a round.
-LEADERS = 2
+#: Members that lead each bucket in the first round, and how many times as many may in each further one.
+LEADERS, GROWTH = 2, 16
 #: Pairs that share fewer of all samples are not compared in full: a pair at the least similarity
 #: shares 29 on average and fewer than this once in 10,000 times.
 SHARED_SAMPLES = 18
@@ -188,15 +190,23 @@ def _rooted(rows: DataFrame, roots: DataFrame | None) -> DataFrame:
     return rows.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
 
 
-def _next_leaders(members: DataFrame, led: DataFrame | None) -> DataFrame:
-    """The most central members of each bucket of several groups that haven't led it yet."""
-    several = members.groupBy("bucket").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a <> b")
-    waiting = members.join(several.select("bucket"), "bucket")
-    if led is not None:
-        waiting = waiting.join(led.groupBy("bucket").agg(F.min("place").alias("last")), "bucket").where("place < last")
+def _next_leaders(members: DataFrame, most: int) -> DataFrame:
+    """Members that lead their bucket next, `most` for each; none for finished buckets.
+
+    These are the most central members of groups that haven't led the bucket. If all have, members
+    of all groups but the one with the most waiting members follow.
+    """
+    groups = members.groupBy("bucket", "root").agg(
+        F.max("led").alias("led"), F.max(F.when(~F.col("led"), F.col("place"))).alias("place"), F.count_if(~F.col("led")).alias("waiting")
+    ).where("waiting > 0")
+    unfinished = groups.groupBy("bucket").agg(
+        F.count("*").alias("groups"), F.min("led").alias("all_led"), F.max(F.struct("waiting", "root")).alias("largest")
+    ).where("groups > 1").select("bucket", "all_led", F.col("largest.root").alias("largest"))
+    first = groups.where("NOT led").join(unfinished.select("bucket"), "bucket").select("bucket", "place", "root")
+    others = members.where("NOT led").join(unfinished.where("all_led"), "bucket").where("root <> largest")
     order = Window.partitionBy("bucket").orderBy(F.desc("place"))  # Spark cuts each task's rows before it shuffles them
-    first = waiting.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= LEADERS)
-    return first.select("bucket", "place", F.col("root").alias("leader_root"))
+    ranked = first.union(others.select("bucket", "place", "root")).withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= most).select("bucket", "place", F.col("root").alias("leader_root"))
 
 
 def near_duplicate_groups(documents: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -222,7 +232,7 @@ def near_duplicate_groups(documents: DataFrame, text: str = "text", key: str = "
     shared = banded.join(shared, "bucket")
     # The text that others were copied from shares more bands with more texts than its copies do.
     central = shared.groupBy("key").agg(F.sum("n").alias("met"))
-    buckets = shared.join(central, "key").select("bucket", "key", F.struct("met", "key").alias("place"))
+    buckets = shared.join(central, "key").select("bucket", "key", F.struct("met", "key").alias("place"), F.lit(False).alias("led"))
     buckets = stored(buckets, "buckets")
 
     # One copy of each candidate; other copies are left out before the shuffle.
@@ -232,13 +242,14 @@ def near_duplicate_groups(documents: DataFrame, text: str = "text", key: str = "
     wording = stored(sketched, "candidates")
     leading, following = (wording.toDF(one, f"{one}_text", f"{one}_sketch") for one in ("leader", "member"))
     same = F.filter(F.zip_with("leader_sketch", "member_sketch", lambda a, b: a == b), lambda equal: equal)
-    links, roots, led = None, None, None
+    links, roots, most = None, None, LEADERS
     while True:
         members = _rooted(buckets, roots)
-        leaders = stored(_next_leaders(members, led), "leaders")
-        led = leaders if led is None else led.union(leaders)
-        pairs = (
-            members.join(leaders.withColumnRenamed("place", "leader"), "bucket").where("root <> leader_root")
+        leaders = stored(_next_leaders(members, most), "leaders")
+        if leaders.isEmpty():
+            break
+        pairs = (  # those that have led were compared with all others
+            members.where("NOT led").join(leaders.withColumnRenamed("place", "leader"), "bucket").where("root <> leader_root")
             .select(F.col("leader.key").alias("leader"), F.col("key").alias("member")).distinct()
         )
         alike = (
@@ -251,10 +262,13 @@ def near_duplicate_groups(documents: DataFrame, text: str = "text", key: str = "
             .select("leader", "leader_text", "member", "member_text")
         )
         found = stored(both.mapInArrow(_verifier(lambda: idf.value), "one bigint, two bigint"), "links")
-        if found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        roots = connected_components(links)
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            roots = connected_components(links)
+        now_led = leaders.select("bucket", "place", F.lit(True).alias("now"))
+        buckets = buckets.join(leaders.select("bucket").distinct(), "bucket").join(now_led, ["bucket", "place"], "left")
+        buckets = stored(buckets.select("bucket", "key", "place", (F.col("led") | F.col("now").isNotNull()).alias("led")), "buckets")
+        most *= GROWTH
 
     grouped = keyed.select("id", "text_key")
     if roots is None:

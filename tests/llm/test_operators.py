@@ -9,6 +9,7 @@ import random
 import re
 from array import array
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -160,6 +161,38 @@ def test_near_duplicates_group_and_one_stays(spark):
     assert neardup.near_duplicate_groups(documents.limit(0)).count() == 0
 
 
+def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
+    rng = random.Random(10)
+    base = prose(rng, 300)
+
+    def edited(words, places):
+        return [f"new{rng.randrange(10**6)}" if i in places else word for i, word in enumerate(words)]
+
+    texts = [edited(base, {rng.randrange(300)}) for _ in range(60)]
+    for _ in range(110):  # pairs that are just alike, and just not like the large group
+        places = [place + rng.randrange(5) for place in rng.sample(range(5, 290, 10), 9)]
+        one = edited(base, places[:5])
+        texts += [one, edited(one, places[5:])]
+    texts = [" ".join(words) for words in texts]
+    sets = []
+    for text in texts:
+        data = np.frombuffer(text.encode(), np.uint8)
+        sets.append(neardup._shingles(data, np.array([0, len(data)]))[1:])
+    slots = [(shingles % np.uint64(neardup.SLOTS)).astype(int) for shingles, _ in sets]
+    idf = neardup.damped_idf(sum(np.bincount(np.unique(slot), minlength=neardup.SLOTS) for slot in slots), len(texts))
+    weighted = [(shingles, times * idf[slot]) for (shingles, times), slot in zip(sets, slots, strict=True)]
+    expected = list(range(len(texts)))
+    for i, one in enumerate(weighted):
+        for j in range(i):
+            if expected[i] != expected[j] and neardup.weighted_jaccard(one, weighted[j]) >= neardup.SIMILARITY:
+                low, high = sorted((expected[i], expected[j]))
+                expected = [low if group == high else group for group in expected]
+    assert len(set(expected)) > 30
+    groups = {row.doc_id: row.group_id for row in neardup.near_duplicate_groups(frame(spark, texts)).collect()}
+    missed = [i for i in range(len(texts)) if groups[i] != expected[i]]
+    assert not missed
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(9)] + [(20, i) for i in range(21, 40)] + [(50, 50)]
     roots = {row.node: row.root for row in components.connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
