@@ -156,22 +156,28 @@ def _featurizer() -> Callable[[pa.Array], list[pa.Array]]:
 def train_scorer(targets: np.ndarray, rows: np.ndarray, features: np.ndarray, rounds: int = 60) -> np.ndarray:
     """Weights of a logistic regression, the last one for the constant.
 
-    Hashed features of fewer than ten documents stay at zero, so that none is learnt by heart, as
-    do those of more than a tenth, whose sum would otherwise drown the telling words of long texts.
+    Hashed features of fewer than ten documents stay at zero, so that none is learnt by heart. Others
+    count by how surely their frequencies differ between the classes, as the sum of common words that
+    don't tell them apart would otherwise drown the telling words of long texts.
     """
     spread = np.bincount(features, minlength=FEATURES)
-    used = (spread >= 10) & (spread <= 0.1 * len(targets)) | (np.arange(FEATURES) < LEVELS)
+    unfit = np.bincount(features, targets[rows], FEATURES)
+    seen, total = np.stack([unfit, spread - unfit]) + 1, np.array([targets.sum(), (1 - targets).sum()]) + 2
+    ratio = np.abs(np.log(seen[0] / total[0]) - np.log(seen[1] / total[1]))
+    scale = np.clip(ratio - 2 * np.sqrt((1 / seen).sum(axis=0)), 0, 1)  # less two standard errors
+    scale[:LEVELS] = 1
+    used = (spread >= 10) & (scale > 0) | (np.arange(FEATURES) < LEVELS)
     rows, features = rows[used[features]], features[used[features]]
     weights, squares = np.zeros(FEATURES + 1), np.full(FEATURES + 1, 1e-2)
     n = len(targets)
     for _ in range(rounds):
-        scores = np.bincount(rows, weights[features], n) + weights[-1]
+        scores = np.bincount(rows, (weights[:-1] * scale)[features], n) + weights[-1]
         error = 1 / (1 + np.exp(-np.clip(scores, -30, 30))) - targets
-        slope = np.append(np.bincount(features, error[rows], FEATURES), error.sum()) / n
+        slope = np.append(scale * np.bincount(features, error[rows], FEATURES), error.sum()) / n
         slope[:-1] += 1e-4 * weights[:-1]
         squares += slope**2
         weights -= 4 * slope / np.sqrt(squares)
-    return weights
+    return weights * np.append(scale, 1)
 
 
 def _trainer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

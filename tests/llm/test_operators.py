@@ -257,6 +257,16 @@ def test_quality_on_labels_it_has_not_seen(spark):
     assert right[False] >= 0.98 and right[True] >= 0.8
 
 
+def test_telling_words_count_however_common_they_are():
+    rng = np.random.default_rng(11)
+    targets = (np.arange(400) % 2).astype(float)
+    telling, common = np.flatnonzero(targets), np.flatnonzero(rng.random(400) < 0.5)
+    rows = np.concatenate([telling, common])
+    features = np.repeat([1_000, 2_000], [len(telling), len(common)])
+    weights = quality.train_scorer(targets, rows, features)
+    assert weights[1_000] + weights[-1] > 1 > -1 > weights[-1] and abs(weights[2_000]) < 0.1
+
+
 def test_quality_of_odd_texts_without_labels(spark):
     scored = {row.doc_id: row for row in quality.score_documents(frame(spark, ODD)).collect()}
     assert len(scored) == len(ODD) and all(scored[i].rejected for i in range(3))
