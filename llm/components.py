@@ -2,16 +2,38 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame, functions as F
 
 from tallyflow.session import fresh_dir
 
+#: Folders of the tables that this process has stored.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def stored(rows: DataFrame, name: str, instead_of: DataFrame | None = None) -> DataFrame:
+    """Write a table to the session's shared folder and read it back, which cuts its lineage.
 
-def stored(rows: DataFrame, name: str) -> DataFrame:
-    """Write a table to the session's shared folder and read it back, which cuts its lineage."""
-    path = fresh_dir(rows.sparkSession, name)
+    The files of the stored table `instead_of` are deleted once the new one is written: nothing may
+    read it or what was built from it afterwards.
+    """
+    spark = rows.sparkSession
+    path = fresh_dir(spark, name)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _folders[table] = path
+    if instead_of is not None:
+        discard(instead_of)
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the files of a stored table; any other table is left alone."""
+    if path := _folders.pop(table, None):
+        context = table.sparkSession.sparkContext
+        folder = context._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -35,10 +57,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     `links` has two bigint columns. Each step is a few joins and aggregations, and the number of
     steps grows with the logarithm of the longest path. NULLs and links to oneself are left out.
     """
-    links = links.toDF("one", "two").where("one <> two")
+    links = links.toDF("one", "two").where("one <> two")  # a new table, so the caller's files stay
     before = None
     while True:
-        links = stored(_small_star(_large_star(links).where("one <> two")).distinct(), "components")
+        links = stored(_small_star(_large_star(links).where("one <> two")).distinct(), "components", instead_of=links)
         now = links.agg(F.count("*"), F.sum(F.xxhash64("one", "two").cast("decimal(38,0)"))).first()
         if now == before:
             roots = links.select(F.col("two").alias("node"), F.col("two").alias("root")).distinct()

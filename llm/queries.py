@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from llm import bpe, decontamination, hamming, licenses, lines, neardup, quality, sharding, unigram, urls
+from llm import bpe, decontamination, hamming, licenses, lines, neardup, quality, sharding, simhash, unigram, urls
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -103,3 +103,10 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
         _sha256(F.array_join(F.col("token_ids").cast("array<string>"), " ")).alias("ids_sha256"),
         _sha256(F.col("decoded_text")).alias("decoded_sha256"),
     )
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash fingerprint in hexadecimal digits and the near-duplicates it is linked with."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return simhash.group_by_fingerprint(documents).select("doc_id", digits.alias("fingerprint"), "component_id")
