@@ -14,7 +14,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import product
+from itertools import groupby, product
 from math import ceil, log2
 
 import numpy as np
@@ -27,9 +27,10 @@ from llm.components import discard, stored
 GROUPS = ("e", "a", "i", "n", "r", "t", "s", "o", "l", "c", "d", "u", "m", "p", "gj", "bv", "hk", "fwy", "qxz")
 LEVELS = len(GROUPS) + 1
 #: Words in one part of the trie, about.
-PART_WORDS = 50_000
+PART_WORDS = 100_000
 #: Nodes of so few leaves are not divided further.
 LEAVES = 2
+LEAF_WORDS = 1_000
 #: Letters compared at a time, about.
 COMPARED_AT_ONCE = 1 << 22
 #: Distinct words that a task counts before it passes them on.
@@ -77,23 +78,55 @@ def frequency_vector(word: str) -> tuple[int, ...]:
     return tuple(map(letters.count, _SYMBOLS))
 
 
-def one_edit_apart(words: list[str], others: list[str]) -> np.ndarray:
-    """For each word (row) and each other one (column), whether exactly one inserted, deleted or replaced letter tells them apart.
+class Spellings:
+    """Words in the order of their length and letters; up to LEAF_WORDS with the same letters of each group are a leaf of the trie."""
 
-    The words have one length, and so do the others.
-    """
-    size, other = len(words[0]), len(others[0])
-    if abs(size - other) > 1:
-        return np.zeros((len(words), len(others)), bool)
-    letters = [np.array(part, f"U{len(part[0])}").view(np.uint32).reshape(len(part), -1) for part in (words, others)]
-    one, two = letters[0][:, None], letters[1][None]
+    def __init__(self, words: list[str]) -> None:
+        keyed = sorted((len(word), frequency_vector(word), place) for place, word in enumerate(words))
+        self.places = np.array([place for *_, place in keyed], np.int64)
+        self.leaves: list[tuple[tuple[int, ...], int, int, int]] = []  # letters, length, first word, end
+        self.letters: dict[int, tuple[int, np.ndarray]] = {}  # by length: number of the first word, a line of code points for each
+        for size, group in groupby(range(len(keyed)), lambda i: keyed[i][0]):
+            group = list(group)
+            spelt = np.array([words[keyed[i][2]] for i in group], f"U{size}")
+            self.letters[size] = group[0], spelt.view(np.uint32).reshape(len(group), size)
+            for vector, alike in groupby(group, lambda i: keyed[i][1]):
+                *_, last = alike = list(alike)
+                for first in range(alike[0], last + 1, LEAF_WORDS):
+                    self.leaves.append((vector, size, first, min(first + LEAF_WORDS, last + 1)))
+
+
+def one_edit_apart(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """Whether exactly one inserted, deleted or replaced letter tells apart the words of each line; both sides have their length."""
+    size, other = one.shape[1], two.shape[1]
     if size == other:
-        return (one != two).sum(axis=2) == 1
+        return (one != two).sum(axis=1) == 1
     shorter, longer = (one, two) if size < other else (two, one)
     # Up to some letter they agree at equal places, from there on one place apart.
-    ahead = np.logical_and.accumulate(shorter == longer[..., :-1], axis=2)
-    behind = np.logical_and.accumulate((shorter == longer[..., 1:])[..., ::-1], axis=2)
-    return ahead.sum(axis=2) + behind.sum(axis=2) >= min(size, other)
+    ahead = np.logical_and.accumulate(shorter == longer[:, :-1], axis=1)
+    behind = np.logical_and.accumulate((shorter == longer[:, 1:])[:, ::-1], axis=1)
+    return (ahead.sum(axis=1) + behind.sum(axis=1) >= shorter.shape[1]) & (longer.shape[1] == shorter.shape[1] + 1)
+
+
+def near_pairs(asked: Spellings, known: Spellings, met: list[tuple[tuple, tuple]]) -> tuple[np.ndarray, np.ndarray]:
+    """(place of the asked word, place of the known one) of all near words in pairs of leaves; the leaves of a side have one length."""
+    size, other = met[0][0][1], met[0][1][1]
+    (own_first, own), (first, letters) = asked.letters[size], known.letters[other]
+    begins, ends = np.array([[leaf[2:] for leaf in pair] for pair in met], np.int64).transpose(2, 1, 0)
+    counts = ends - begins
+    pairs = counts.prod(axis=0)
+    number = np.arange(pairs.sum()) - np.repeat(np.cumsum(pairs) - pairs, pairs)
+    width = np.repeat(counts[1], pairs)
+    one, two = np.repeat(begins[0], pairs) + number // width - own_first, np.repeat(begins[1], pairs) + number % width - first
+    # A single edit leaves the first letters or the last ones as they are.
+    edge = min(3, min(size, other) // 2)
+    if edge:
+        code = np.array([1, 1 << 21, 1 << 42][:edge], np.int64)
+        maybe = (own[:, :edge] @ code)[one] == (letters[:, :edge] @ code)[two]
+        maybe |= (own[:, -edge:] @ code)[one] == (letters[:, -edge:] @ code)[two]
+        one, two = one[maybe], two[maybe]
+    near = one_edit_apart(own[one], letters[two])
+    return asked.places[one[near] + own_first], known.places[two[near] + first]
 
 
 def build_trie(leaves: list[tuple], level: int = 0) -> dict | list:
@@ -123,46 +156,45 @@ def reachable(trie: dict | list, vector: tuple[int, ...]) -> Iterator[tuple]:
             waiting.append((node[count - 1], level + 1, surplus, 0))
 
 
-def _by_letters(words: pa.Array, *more: pa.Array) -> dict[tuple[int, ...], list[tuple]]:
-    """The words, with their values in `more`, that have the same letters of each group."""
-    alike = defaultdict(list)
-    for word in zip(words.to_pylist(), *(values.to_pylist() for values in more), strict=True):
-        alike[frequency_vector(word[0])].append(word)
-    return alike
-
-
-def _near(words: list[str], candidates: list[tuple[str, int]]) -> Iterator[tuple[str, int, int, str]]:
-    """(word, near words, n and spelling of the most frequent one) of the words that have near ones; all have one length."""
-    size = len(words[0])
-    same_size = [[other for other in candidates if len(other[0]) == length] for length in (size - 1, size, size + 1)]
-    others = sorted((other for part in same_size for other in part), key=lambda other: (-other[1], other[0]))
-    place = {other: i for i, (other, _) in enumerate(others)}
-    at_once = max(1, COMPARED_AT_ONCE // max(1, size * len(others)))
-    for begin in range(0, len(words), at_once):
-        asked = words[begin : begin + at_once]
-        near = np.zeros((len(asked), len(others)), bool)
-        for part in filter(None, same_size):
-            spelt = [other for other, _ in part]
-            near[:, [place[other] for other in spelt]] = one_edit_apart(asked, spelt)
-        counts = near.sum(axis=1)
-        for i in np.flatnonzero(counts).tolist():
-            form, n = others[int(near[i].argmax())]
-            yield asked[i], int(counts[i]), n, form
+def search(asked: list[str], words: list[str], times: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """For each asked word: how many of the words are near it, and the place of the most frequent of these."""
+    own, known = Spellings(asked), Spellings(words)
+    trie = build_trie(known.leaves)
+    order = sorted(range(len(words)), key=lambda i: (-times[i], words[i]))
+    rank = np.empty(len(words), np.int64)
+    rank[order] = np.arange(len(words))
+    n_near, best = np.zeros(len(asked), np.int64), np.full(len(asked), len(words))
+    met, letters = defaultdict(list), Counter()  # pairs of leaves by the lengths of their words, and letters to compare
+
+    def verify(sizes: tuple[int, int]) -> None:
+        one, two = near_pairs(own, known, met.pop(sizes))
+        np.add.at(n_near, one, 1)
+        np.minimum.at(best, one, rank[two])
+        del letters[sizes]
+
+    for leaf in own.leaves:
+        for other in reachable(trie, leaf[0]):
+            sizes = leaf[1], other[1]
+            if abs(sizes[0] - sizes[1]) <= 1:
+                met[sizes].append((leaf, other))
+                letters[sizes] += (leaf[3] - leaf[2]) * (other[3] - other[2]) * sizes[0]
+                if letters[sizes] > COMPARED_AT_ONCE:
+                    verify(sizes)
+    for sizes in list(met):
+        verify(sizes)
+    return n_near, np.array([*order, -1])[best]
 
 
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From (asked words, words of a part and their n) to what _near() finds in the part."""
-    kinds = (pa.string(), pa.int64(), pa.int64(), pa.string())
+    """From (asked words, words of a part and their n) to (word, near words in the part, n and spelling of the most frequent one)."""
     for batch in batches:
         for asked, words, times in zip(*batch.columns, strict=True):
-            trie = build_trie(list(_by_letters(words.values, times.values).items()))
-            found = []
-            for vector, spellings in _by_letters(asked.values).items():
-                if candidates := [word for _, leaf in reachable(trie, vector) for word in leaf]:
-                    found += _near([word for word, in spellings], candidates)
-            columns = zip(*found, strict=True) if found else ((), (), (), ())
+            asked, words, times = asked.values, words.values, times.values
+            n_near, best = search(asked.to_pylist(), words.to_pylist(), times.to_pylist())
+            found = pa.array(np.flatnonzero(n_near))
+            forms = pa.array(best).take(found)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(columns, kinds, strict=True)], names=["word", "n_near", "form_n", "form"]
+                [asked.take(found), pa.array(n_near).take(found), times.take(forms), words.take(forms)], names=["word", "n_near", "form_n", "form"]
             )
 
 

@@ -76,3 +76,12 @@ def test_trie_reaches_every_near_word():
     for word in words:
         reached = {other for _, other in spelling.reachable(trie, spelling.frequency_vector(word))}
         assert {other for other in words if near(word, other)} <= reached
+
+
+def test_short_words_are_compared_too(monkeypatch):
+    monkeypatch.setattr(spelling, "COMPARED_AT_ONCE", 5)
+    words = ["a", "b", "ab", "ba", "aba", "abba", "abab", "aaab", "中文", "中"]
+    n_near, best = spelling.search(words, words, list(range(len(words))))
+    for i, word in enumerate(words):
+        others = [j for j, other in enumerate(words) if near(word, other)]
+        assert n_near[i] == len(others) and best[i] == max(others, default=-1)
