@@ -14,7 +14,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import groupby, product
+from itertools import product
 from math import ceil, log2
 
 import numpy as np
@@ -37,9 +37,10 @@ COMPARED_AT_ONCE = 1 << 22
 COUNTED_AT_ONCE = 300_000
 
 _WORD = re.compile("[a-zÀ-ÿ]+")
-_OTHER = "?"
-_LEVEL_OF = defaultdict(lambda: _OTHER) | {ord(letter): group[0] for group in GROUPS for letter in group}
-_SYMBOLS = (*(group[0] for group in GROUPS), _OTHER)
+#: The level at which each code point is counted; all from U+0100 on are counted like the last of these.
+_LEVEL_OF = np.full(257, LEVELS - 1)
+for _level, _group in enumerate(GROUPS):
+    _LEVEL_OF[[*map(ord, _group)]] = _level
 
 
 def _counter(least_length: int):
@@ -72,28 +73,38 @@ def count_words(documents: DataFrame, text: str = "text", least_length: int = 6,
     return counted.groupBy("word").agg(F.sum("times").alias("n")).where(F.col("n") >= least_count)
 
 
-def frequency_vector(word: str) -> tuple[int, ...]:
-    """How many letters of each group a word has."""
-    letters = word.translate(_LEVEL_OF)
-    return tuple(map(letters.count, _SYMBOLS))
+def frequency_vectors(letters: np.ndarray) -> np.ndarray:
+    """How many letters of each group the words have, which come as lines of code points."""
+    levels = _LEVEL_OF[np.minimum(letters, len(_LEVEL_OF) - 1)]
+    counts = np.zeros((len(letters), LEVELS), np.int32)
+    for column in levels.T:
+        counts[np.arange(len(letters)), column] += 1
+    return counts
 
 
 class Spellings:
     """Words in the order of their length and letters; up to LEAF_WORDS with the same letters of each group are a leaf of the trie."""
 
     def __init__(self, words: list[str]) -> None:
-        keyed = sorted((len(word), frequency_vector(word), place) for place, word in enumerate(words))
-        self.places = np.array([place for *_, place in keyed], np.int64)
+        by_size = defaultdict(list)
+        for place, word in enumerate(words):
+            by_size[len(word)].append(place)
+        self.places = np.empty(len(words), np.int64)
         self.leaves: list[tuple[tuple[int, ...], int, int, int]] = []  # letters, length, first word, end
         self.letters: dict[int, tuple[int, np.ndarray]] = {}  # by length: number of the first word, a line of code points for each
-        for size, group in groupby(range(len(keyed)), lambda i: keyed[i][0]):
-            group = list(group)
-            spelt = np.array([words[keyed[i][2]] for i in group], f"U{size}")
-            self.letters[size] = group[0], spelt.view(np.uint32).reshape(len(group), size)
-            for vector, alike in groupby(group, lambda i: keyed[i][1]):
-                *_, last = alike = list(alike)
-                for first in range(alike[0], last + 1, LEAF_WORDS):
-                    self.leaves.append((vector, size, first, min(first + LEAF_WORDS, last + 1)))
+        begin = 0
+        for size, places in by_size.items():
+            letters = np.array([words[place] for place in places], f"U{size}").view(np.uint32).reshape(-1, size)
+            vectors = frequency_vectors(letters)
+            order = np.lexsort(vectors.T)
+            vectors = vectors[order]
+            self.places[begin : begin + len(places)] = np.array(places)[order]
+            self.letters[size] = begin, letters[order]
+            cuts = np.flatnonzero(np.concatenate([[True], (vectors[1:] != vectors[:-1]).any(axis=1), [True]])).tolist()
+            for vector, first, end in zip(map(tuple, vectors[cuts[:-1]].tolist()), cuts, cuts[1:], strict=False):
+                for at in range(first, end, LEAF_WORDS):
+                    self.leaves.append((vector, size, begin + at, begin + min(at + LEAF_WORDS, end)))
+            begin += len(places)
 
 
 def one_edit_apart(one: np.ndarray, two: np.ndarray) -> np.ndarray:
@@ -223,7 +234,8 @@ def near_words(words: DataFrame) -> DataFrame:
         .withColumn("step", F.explode(F.array(*[F.lit(list(step)) for step in steps])))
         .select("asked", "share", F.zip_with("part", "step", lambda count, change: count + change).alias("part"))
     )
-    found = asked.join(parts, ["part", "share"]).select("asked", "words", "times").mapInArrow(
+    # Searching takes long for the size of the lists, so they are dealt out by number.
+    found = asked.join(parts, ["part", "share"]).select("asked", "words", "times").repartition(max(1, parts.count())).mapInArrow(
         _search, "word string, n_near bigint, form_n bigint, form string"
     )
     best = F.min(F.struct((-F.col("form_n")).alias("order"), "form"))

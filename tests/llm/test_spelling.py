@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from llm import spelling
@@ -72,9 +73,10 @@ def test_no_words(spark):
 
 def test_trie_reaches_every_near_word():
     words = sorted(vocabulary(random.Random(5)))
-    trie = spelling.build_trie([(spelling.frequency_vector(word), word) for word in words])
+    vectors = {word: tuple(spelling.frequency_vectors(np.array([[*map(ord, word)]]))[0].tolist()) for word in words}
+    trie = spelling.build_trie([(vectors[word], word) for word in words])
     for word in words:
-        reached = {other for _, other in spelling.reachable(trie, spelling.frequency_vector(word))}
+        reached = {other for _, other in spelling.reachable(trie, vectors[word])}
         assert {other for other in words if near(word, other)} <= reached
 
 
