@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from llm.components import stored
@@ -32,13 +33,16 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, "://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def url_keys(host: Column, path: Column) -> Column:
-    """Every parent host with every leading part of the path that ends with a slash."""
-    labels = F.split(host, r"\.")
+def url_keys(host: Column, path: Column, labels: int, depth: int) -> Column:
+    """The parent hosts of at most `labels` labels, each with the leading parts of the path of at most `depth` slashes.
+
+    Every part ends with a slash. Longer keys can't be rules that have no more labels and slashes.
+    """
+    names = F.split(host, r"\.")
     hosts = F.transform(
-        F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
+        F.sequence(F.lit(1), F.least(F.size(names), F.lit(labels))), lambda n: F.array_join(F.slice(names, -n, n), ".")
     )
-    steps = F.split(path, "/")
+    steps = F.split(path, "/", depth + 1)
     # A path of n slashes has n leading parts; without any there is no key.
     paths = F.transform(
         F.slice(F.sequence(F.lit(0), F.size(steps)), 2, F.size(steps) - 1),
@@ -47,19 +51,24 @@ def url_keys(host: Column, path: Column) -> Column:
     return F.flatten(F.transform(hosts, lambda h: F.transform(paths, lambda p: F.concat(h, p))))
 
 
+#: Bits kept in a byte of a filter: seven make an ASCII character, which Spark reads as a number.
+BYTE_BITS = 7
+
+
 @dataclass(frozen=True)
 class BloomFilter:
-    """Bits packed into 64-bit words; a key sets `hashes` of them. Each depth hashes in its own way."""
+    """Bits packed into bytes; a key sets `hashes` of them. Each depth hashes in its own way."""
 
-    words: list[int]
+    packed: bytes
     hashes: int
     depth: int
 
     def accepts(self, key: Column) -> Column:
-        words = F.lit(self.words)
+        packed = F.lit(self.packed)  # a single value in the plan, however many keys there are
+        byte = lambda place: F.substring(packed, F.floor(place / BYTE_BITS).cast("int") + 1, 1)
         tests = [
-            F.getbit(F.element_at(words, (place / 64).cast("int") + 1), F.pmod(place, F.lit(64)).cast("int")) == 1
-            for place in _places(key, len(self.words) * 64, self.hashes, self.depth)
+            F.getbit(F.ascii(byte(place).cast("string")), F.pmod(place, F.lit(BYTE_BITS)).cast("int")) == 1
+            for place in _places(key, len(self.packed) * BYTE_BITS, self.hashes, self.depth)
         ]
         return all_hold(tests)
 
@@ -77,20 +86,20 @@ def _places(key: Column, bits: int, hashes: int, depth: int) -> list[Column]:
 
 def build_filter(keys: DataFrame, count: int, rate: float, max_bytes: int, depth: int = 0) -> BloomFilter:
     """A filter of the one column of `keys` that wrongly accepts about `rate` of other keys."""
-    bits = 64 * math.ceil(max(1, count) * math.log(1 / rate) / math.log(2) ** 2 / 64)
-    if bits / 8 > max_bytes:
-        raise ValueError(f"a filter of {count} keys takes {bits // 8} bytes, more than {max_bytes}")
+    size = math.ceil(max(1, count) * math.log(1 / rate) / math.log(2) ** 2 / BYTE_BITS)
+    if size > max_bytes:
+        raise ValueError(f"a filter of {count} keys takes {size} bytes, more than {max_bytes}")
     hashes = max(1, round(math.log2(1 / rate)))
-    place = F.explode(F.array(*_places(F.col(keys.columns[0]), bits, hashes, depth)))
-    words = (
+    place = F.explode(F.array(*_places(F.col(keys.columns[0]), size * BYTE_BITS, hashes, depth)))
+    set_bits = (
         keys.select(place.alias("place"))
-        .groupBy((F.col("place") / 64).cast("int").alias("word"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, cast(pmod(place, 64) AS int))")).alias("bits"))
+        .groupBy(F.floor(F.col("place") / BYTE_BITS).alias("byte"))
+        .agg(F.bit_or(F.expr(f"shiftleft(1, cast(pmod(place, {BYTE_BITS}) AS int))")).alias("bits"))
+        .toArrow()  # at most max_bytes rows
     )
-    packed = [0] * (bits // 64)
-    for row in words.collect():  # at most max_bytes
-        packed[row.word] = row.bits
-    return BloomFilter(packed, hashes, depth)
+    packed = np.zeros(size, np.uint8)
+    packed[set_bits["byte"].to_numpy()] = set_bits["bits"].to_numpy()
+    return BloomFilter(packed.tobytes(), hashes, depth)
 
 
 @dataclass(frozen=True)
@@ -106,7 +115,7 @@ class FilterCascade:
         return listed
 
 
-def build_cascade(listed: DataFrame, urls: DataFrame, keys: str = "keys", max_bytes: int = 8 << 20) -> FilterCascade:
+def build_cascade(listed: DataFrame, urls: DataFrame, keys: str = "keys", max_bytes: int = 64 << 20) -> FilterCascade:
     """A cascade for the one column of `listed` over the arrays of keys in `urls`.
 
     An empty list gives an empty cascade, which holds nothing. Each filter is sized by its number
@@ -144,10 +153,13 @@ def judge_urls(pages: DataFrame, blocked: list[str], allowed: list[str], url: st
         pages.drop("host", "path", "rule", "verdict")
         .withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url))})
     )
-    keys = keyed.select(url_keys(F.col("host"), F.col("path")).alias("keys"))
+    labels = max((rule.partition("/")[0].count(".") + 1 for rule in [*blocked, *allowed]), default=1)
+    depth = max((rule.count("/") for rule in [*blocked, *allowed]), default=1)
+    candidates = url_keys(F.col("host"), F.col("path"), labels, depth)
+    keys = keyed.select(candidates.alias("keys"))
     lists = [spark.createDataFrame([(rule,) for rule in rules], "key string") for rules in (blocked, allowed)]
     blocks, allows = (build_cascade(rules, keys) for rules in lists)
-    fitting = F.filter(url_keys(F.col("host"), F.col("path")), lambda key: blocks.holds(key) | allows.holds(key))
+    fitting = F.filter(candidates, lambda key: blocks.holds(key) | allows.holds(key))
     longest = F.array_max(F.transform(fitting, lambda key: F.struct(F.length(key).alias("size"), key.alias("key"))))
     return keyed.withColumn("rule", longest["key"]).withColumn(
         "verdict", F.when(blocks.holds(F.col("rule")), "block").otherwise("allow")

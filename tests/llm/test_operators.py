@@ -90,6 +90,7 @@ def test_urls_match_a_plain_rule_search(spark):
     texts = [
         None, "", "no scheme", "http://A.Example.NET/en/x?q=/de/", "http://example.net/fr/1", "http://example.net",
         "https://b.example.com/de/1#x", "https://example.com/de", "http://x.org/fr/", "http://notexample.com/de/", "a://b.net/://c.org/fr/",
+        "http://a.org/" + "x/" * 20_000, "http://" + "w." * 5_000 + "example.com/de/", "http://a.example.com/de",
     ]
     pages = spark.createDataFrame(list(enumerate(texts)), "page_id bigint, url string")
     for row in urls.judge_urls(pages, blocked, allowed).collect():
@@ -112,6 +113,25 @@ def test_cascade_is_exact_over_its_universe(spark):
     assert sorted(row.key for row in held) == sorted(universe[::7])
 
 
+def test_cascade_whose_later_levels_hold_one_key(spark):
+    universe = [f"key{i}" for i in range(20)]
+    keys = spark.createDataFrame([(universe,)], "keys array<string>")
+    levels = []
+    for i in range(5):
+        listed = universe[i : i + 8]
+        cascade = urls.build_cascade(spark.createDataFrame([(key,) for key in listed], "key string"), keys)
+        held = keys.select(F.explode("keys").alias("key")).where(cascade.holds(F.col("key"))).collect()
+        assert [row.key for row in held] == listed
+        levels += cascade.levels[1:]
+    assert any(len(level.packed) == 1 for level in levels)  # of few keys
+
+
+def test_no_pages_and_no_rules(spark):
+    pages = spark.createDataFrame([(1, "http://a.net/")], "page_id bigint, url string")
+    assert [row.verdict for row in urls.judge_urls(pages, [], []).collect()] == ["allow"]
+    assert urls.judge_urls(pages.limit(0), ["net/"], []).count() == 0
+
+
 def test_benchmark_windows_match_a_word_by_word_search(spark):
     rng = random.Random(4)
     items = [(1, " ".join(prose(rng, 30))), (2, "Two words"), (3, None), (10, " ".join(prose(rng, 13))), (4, "...")]
