@@ -6,6 +6,7 @@ the columns they need so that the scan reads only those (``ReadSchema`` in the p
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -19,6 +20,16 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
     return df.select(*columns) if columns else df
 
 
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet files below ``path``, or no rows if nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def table_schema(spark: SparkSession, root: str, name: str):
     """Schema of a landed table, used to declare the matching file stream."""
     return spark.read.parquet(table_path(root, name)).schema

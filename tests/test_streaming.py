@@ -13,7 +13,8 @@ from tallyflow.operators import ledger as L
 from tallyflow.plans import bills
 from tallyflow.sinks.keyed import keyed_upsert, read_current
 from tallyflow.streaming.jobs import current_counts, run_word_count
-from tallyflow.streaming.ledger_job import LedgerBatchWriter, run_ledger_job, side_table, stored_ledger
+from tallyflow.streaming.ledger_job import (LedgerBatchWriter, run_ledger_job, side_table, stored_day_close,
+                                            stored_ledger)
 from tallyflow.streaming.runner import file_topic, run
 from tallyflow.streaming.top_n import TopNBatchWriter, read_changes
 
@@ -49,6 +50,30 @@ def test_ledger_stream_equals_batch_across_restart_and_replay(spark):
     assert stored_ledger(spark, target).count() == before
     backdated = side_table(spark, target, "backdated")
     assert backdated.count() == want.where("backdated").count()
+    # Totals alone give the closing balances, and a range of days is the same part of the whole.
+    closes = stored_day_close(spark, target)
+    assert sorted(map(tuple, closes.collect())) == sorted(map(tuple, L.day_close(L.valid_entries(raw)).select(closes.columns).collect()))
+    part = stored_ledger(spark, target, 20240315, 20240410).select(cols)
+    assert sorted(map(tuple, part.collect())) == sorted(
+        map(tuple, want.where("bill_date BETWEEN 20240315 AND 20240410").select(cols).collect()))
+
+
+def test_a_batch_writes_no_more_than_it_brings(spark):
+    # Made-up entries: a long history, then one back-dated entry and copies of stored ones.
+    schema = "msg_offset long, msg_partition int, value string"
+    history = [(i, 0, f"{i % 3},20240301,{20240101 + i % 28},{i}") for i in range(3_000)]
+    target = tempfile.mkdtemp(prefix="ledger-small-")
+    writer = LedgerBatchWriter(target)
+    writer(spark.createDataFrame(history, schema), 0)
+    late = [(3_000, 0, "1,20240302,20240102,5000"), *history[10:20]]
+    for _ in range(2):  # the second time as a replay
+        writer(spark.createDataFrame(late, schema), 1)
+        stored = spark.read.parquet(f"{target}/entries"), spark.read.parquet(f"{target}/totals")
+        assert [table.where("batch = 1").count() for table in stored] == [1, 1]
+    want = L.balances(L.valid_entries(spark.createDataFrame([*history, late[0]], schema)), arrival=None, day_close=None)
+    columns = ["account", "seq", "balance"]
+    got = stored_ledger(spark, target).select(columns).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want.select(columns).collect()))
 
 
 def test_top_n_stream_upserts(spark):
