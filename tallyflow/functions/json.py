@@ -8,7 +8,7 @@ Everything stays a built-in expression, so it runs inside whole-stage code gener
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -26,15 +26,24 @@ def json_kind(v: Column) -> Column:
     return F.regexp_extract(F.schema_of_variant(v), r"^([A-Z_]+)", 1)
 
 
+REPEATED_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
+
+
+def accept_repeated_keys() -> None:
+    """Let the session parse objects that name a key twice; the last value counts."""
+    SparkSession.active().conf.set(REPEATED_KEYS_CONF, "true")
+
+
 def parse_object(text: Column) -> Column:
-    """The parsed JSON document when ``text`` is a JSON object, else NULL.
+    """The parsed JSON document when ``text`` is a JSON object and nothing else, else NULL.
 
-    Valid JSON whose first non-blank character is ``{`` is an object, so the text is
-    tested before parsing and nothing else is parsed. The parser stops where the first value
-    ends, so the test also asks for a closing brace at the end: an object with other text
-    after it is refused. Several objects in a row still count as the first one.
+    Spark's parser stops where the first value ends. So the text is parsed as the first of
+    two elements of an array: the second one is in its place only if the text is one value.
     """
-    return F.when(text.rlike(r"(?s)^\s*\{.*\}\s*\z"), F.try_parse_json(text))
+    accept_repeated_keys()
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    alone = F.try_variant_get(both, "$[1]", "variant").isNotNull() & F.try_variant_get(both, "$[2]", "variant").isNull()
+    return F.when(alone & text.rlike(r"^\s*\{"), F.try_variant_get(both, "$[0]", "variant"))
 
 
 def field(v: Column, key: str) -> Column:
@@ -84,6 +93,13 @@ def _unwrap_single(raw: Column) -> Column:
     return F.when(single, F.try_variant_get(raw, "$[0]", "variant")).otherwise(raw)
 
 
+def _key_text(v: Column, kind: Column, message: Column, key: str) -> Column:
+    """Text of an extracted scalar. A VARIANT drops the zeros of ``5.0``, so fractions are read from the message."""
+    path = key_path(key)
+    fraction = F.coalesce(F.get_json_object(message, f"{path}[0]"), F.get_json_object(message, path))
+    return F.when(kind.isin(*FRACTION_KINDS), fraction).otherwise(F.try_variant_get(v, "$", "string"))
+
+
 def extract_keys(message: Column, keys: list[str]) -> Column:
     """All-or-nothing extraction of top-level keys from an embedded JSON message.
 
@@ -99,7 +115,7 @@ def extract_keys(message: Column, keys: list[str]) -> Column:
         val = _unwrap_single(raw)
         kind = json_kind(val)
         ok = ok & (raw.isNull() | ~kind.isin("OBJECT", "ARRAY", "VOID"))
-        values.append(F.when(raw.isNotNull(), F.try_variant_get(val, "$", "string")))
+        values.append(F.when(raw.isNotNull(), _key_text(val, kind, message, key)))
     return F.when(obj.isNotNull() & ok, F.array(*values))
 
 
@@ -134,13 +150,14 @@ def with_extracted_keys(df: DataFrame, message: str, keys: list[str], outs: list
         return F.col("_xok")
 
     staged = staged.withColumns({
-        o: F.when(usable(t) & F.col(t).isNotNull(), F.try_variant_get(F.col(f"{t}u"), "$", "string"))
-        for o, t in zip(outs, tmp)})
+        o: F.when(usable(t) & F.col(t).isNotNull(), _key_text(F.col(f"{t}u"), F.col(f"{t}k"), F.col(message), key))
+        for o, t, key in zip(outs, tmp, keys)})
     if ok_out:
         staged = staged.withColumn(ok_out, F.col("_xok"))
     return staged.drop("_xm", "_xok", *tmp, *[f"{t}u" for t in tmp], *[f"{t}k" for t in tmp])
 
 
+FRACTION_KINDS = ("FLOAT", "DOUBLE", "DECIMAL")
 NUMERIC_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE", "DECIMAL")
 
 

@@ -46,6 +46,20 @@ def compact_day(col: Column) -> Column:
                   F.try_to_date(col.cast("string"), COMPACT_DAY))
 
 
+def day_on_or_after(col: Column) -> Column:
+    """The first calendar day that is not before an integer ``yyyyMMdd``, which may be no real day.
+
+    20240231 gives 2024-03-01, as all days of February are smaller numbers. Outside the years
+    1000 to 9999 the result is NULL.
+    """
+    year, month, day = F.floor(col / 10000), F.floor(col / 100) % 100, col % 100
+    first = F.make_date(year.cast("int"), F.greatest(F.least(month, F.lit(12)), F.lit(1)).cast("int"), F.lit(1))
+    moved = (F.when(month < 1, first)
+             .when((month > 12) | (day > F.dayofmonth(F.last_day(first))), F.add_months(first, 1))
+             .otherwise(F.date_add(first, F.greatest(day, F.lit(1)).cast("int") - 1)))
+    return F.when((col >= 10000101) & (col <= 99991231), moved)
+
+
 def shift_date(col: Column, days: int, fmt: str = ISO_DAY) -> Column:
     """Parse a text day, add ``days`` and format it back; unparsable text gives NULL."""
     return F.date_format(F.date_add(parse_day(col, fmt), days), fmt)

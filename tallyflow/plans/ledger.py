@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import compact_day, utc_day
+from ..functions.text import compact_day, day_on_or_after, utc_day
 from ..operators import ledger as L
 from ..operators.ingest import REASON
 from ..sources.tables import read_table
@@ -91,16 +91,20 @@ def daily_balance_spine(spark: SparkSession, root: str, end_date: str = SPINE_EN
     account's window then holds one row per day); each such row carries its closing
     balance forward over the quiet days up to the account's next active day.
     """
-    # A bill date that is not a calendar day (such as 20240231) has no place in a daily
-    # statement and is left out.
-    totals = (L.day_totals(_entries(spark, root))
-              .select("account", compact_day(F.col("bill_date")).alias("day"), "day_amount")
-              .where(F.col("day").isNotNull()))
+    # A bill date that is no calendar day (such as 20240231) is no day's movement, but its amount
+    # counts in the balances from the next day on. Dates before the year 1000 count from the
+    # account's first day on.
+    first = F.min("day").over(Window.partitionBy("account"))
+    totals = (L.day_totals(_entries(spark, root)).where(F.col("bill_date") <= 99991231)
+              .withColumn("day", day_on_or_after(F.col("bill_date"))).withColumn("day", F.coalesce("day", first))
+              .where(F.col("day").isNotNull())
+              .withColumn("moved", F.when(compact_day(F.col("bill_date")).isNotNull(), F.col("day_amount")).otherwise(0))
+              .groupBy("account", "day").agg(F.sum("moved").alias("day_amount"), F.sum("day_amount").alias("change")))
     w = Window.partitionBy("account").orderBy("day")
     end = F.to_date(F.lit(end_date))
     stretch_to = F.coalesce(F.date_sub(F.lead("day").over(w), 1), F.greatest(F.col("day"), end))
     active = totals.select("account", "day", "day_amount",
-                           F.sum("day_amount").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+                           F.sum("change").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
                            .alias("close_balance"), stretch_to.alias("_to"))
     days = active.select("account", "day", "day_amount", "close_balance",
                          F.explode(F.sequence("day", "_to")).alias("bill_date"))

@@ -214,18 +214,49 @@ def test_csv_quotes(spark):
         assert (row.company_id, row.create_at, row.bill_date, row.end_amt) == lines[row.value]
 
 
-def test_changelog_decode_and_snapshots(spark):
-    lines = ["INSERT|Mira|31", "INSERT|Odell|44", "DELETE|Mira|31", "INSERT|Mira|27",
-             "insert|Al|1", "INSERT|Al", "INSERT|Al|x", "INSERT|Al|1|extra", "INSERT|Eve|3", "INSERT|Eve|3",
-             "DELETE|Eve|3", "DELETE|Ghost|1"]
-    df = changelog_ingest(spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "msg_offset long, value string"))
-    assert [r.reason is None for r in df.orderBy("msg_offset").collect()] == [
-        True, True, True, True, False, False, False, True, True, True, True, True]
+def test_json_values_are_whole_objects_and_keep_their_text(spark):
+    from tallyflow.functions.sql import register_json_functions, register_key_extractor
+    cases = [('{"a":5.0,"b":[7.0]}', ["5.0", "7.0"]), ('{"a":"1.50","b":true}', ["1.50", "true"]), (' {"a":12}\n', ["12", None]),
+             ('{"a":1,"a":2}', ["2", None]), ('{"a":1} {"b":2}', None), ('{"a":1} x}', None), ('{"a":1},{"b":2}', None),
+             ('{"a":1}]', None), ('{"a":1},0', None), ('[{"a":1}]', None), ('{"a":null}', None), ("{", None), ("", None), (None, None)]
+    rows = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "i int, m string")
+    expected = [want for _, want in cases]
+    assert [r.v for r in rows.orderBy("i").select(J.extract_keys(F.col("m"), ["a", "b"]).alias("v")).collect()] == expected
+    table = J.with_extracted_keys(rows, "m", ["a", "b"], ["a", "b"], ok_out="ok").orderBy("i").collect()
+    assert [[r.a, r.b] if r.ok else None for r in table] == expected
+    general, _ = register_json_functions(spark)
+    fixed = register_key_extractor(spark, "a_and_b", ["a", "b"])
+    rows.createOrReplaceTempView("json_cases")
+    for call in (f"{general}(m, array('a', 'b'))", f"{fixed}(m)"):
+        assert [r.v for r in spark.sql(f"SELECT {call} AS v FROM json_cases ORDER BY i").collect()] == expected
+
+
+def test_changelog_kinds_and_tables(spark):
+    # A removal may come before its row, an update is a removal and an addition, and equal rows count.
+    lines = {
+        9: "DELETE|Tove|5", 2: "INSERT|Tove|5", 3: "UPDATE_BEFORE|Tove|5", 4: "UPDATE_AFTER|Tove|-8", 5: "UPDATE_AFTER|Kai|12|late",
+        6: "INSERT|Kai|12", 7: "INSERT| Kai|12", 8: "DELETE|nobody|0", 10: "INSERT|Tove|5", 11: "Insert|Kai|1", 12: "UPSERT|Kai|1",
+        13: "INSERT|Kai|2147483648", 14: "INSERT|Kai| 1", 15: "INSERT", 16: "", 17: None}
+    df = changelog_ingest(spark.createDataFrame(list(lines.items()), "msg_offset long, value string"))
+    assert sorted(r.msg_offset for r in df.where("reason IS NOT NULL").collect()) == list(range(11, 18))
     ok = df.where("reason IS NULL")
     multiset = sorted((r.name, r.score) for r in snapshot_multiset(ok, ["name", "score"]).collect())
-    assert multiset == [("Al", 1), ("Eve", 3), ("Mira", 27), ("Odell", 44)]
+    assert multiset == [(" Kai", 12), ("Kai", 12), ("Kai", 12), ("Tove", -8)]
     keyed = sorted((r.name, r.score) for r in snapshot_by_key(ok, ["name"], "msg_offset", ["score"]).collect())
-    assert keyed == [("Al", 1), ("Mira", 27), ("Odell", 44)]
+    assert keyed == [(" Kai", 12), ("Kai", 12), ("Tove", 5)]
+
+
+def test_impossible_bill_dates_count_from_the_next_day(spark, tmp_path):
+    import datetime as dt
+
+    from tallyflow.plans.ledger import daily_balance_spine
+    values = ["x,20240101,20240228,5", "x,20240101,20240231,100", "x,20240101,20240302,1", "y,20240101,20241301,7", "y,20240101,99,2", "z,20240101,99,2"]
+    rows = spark.createDataFrame(list(enumerate(values)), "msg_offset long, value string")
+    rows.write.parquet(f"{tmp_path}/fund_entries.parquet")
+    found = {(r.account, r.bill_date): (r.day_amount, r.close_balance) for r in daily_balance_spine(spark, str(tmp_path), "2024-03-03").collect()}
+    day = lambda month, day, year=2024: dt.date(year, month, day)
+    assert found == {("x", day(2, 28)): (5, 5), ("x", day(2, 29)): (0, 5), ("x", day(3, 1)): (0, 105), ("x", day(3, 2)): (1, 106),
+                     ("x", day(3, 3)): (0, 106), ("y", day(1, 1, 2025)): (0, 9)}
 
 
 def test_unnest_rows(spark):
