@@ -12,6 +12,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "ledger_balance_job": ledger.balance_job,
     "ledger_restated_balance": ledger.restated_balance,
     "ledger_arrival_balance": ledger.arrival_balance,
+    "ledger_arrival_balance_stream": ledger.arrival_balance_stream,
     "ledger_backdated_entries": ledger.backdated_entries,
     "ledger_expiring_balance": ledger.expiring_balance,
     "ledger_day_close": ledger.day_close,
@@ -60,6 +61,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "company_bill_totals": bills.company_totals,
     "company_bill_running_total": bills.company_running_total,
     "adjust_running_sum_lag": companies.running_sum_lag,
+    "adjust_running_sum_stream": companies.running_sum_stream,
     "adjust_wide_scan_flat": companies.wide_scan_flat,
     "adjust_daily_totals": companies.daily_totals,
     "adjust_end_amt_reconcile": companies.end_amt_reconcile,

@@ -18,8 +18,10 @@ from ..operators.running import running_sum_and_previous
 from ..session import fresh_dir
 from ..sinks.keyed import keyed_upsert, read_current
 from ..sources.calendar import entity_date_spine, register_date_range
-from ..sources.tables import read_table
+from ..sources.tables import read_table, table_schema, table_stream_path
 from ..sources.wide import nest_columns, wide_table_scan
+from ..streaming.runner import file_topic
+from ..streaming.running import run_running_sums, summed_rows
 
 ADJUST = "company_adjust"
 DIM = "company_dim"
@@ -28,10 +30,15 @@ HALF_YEAR = ("2024-01-01", "2024-06-30")
 UDTF_RANGE = ("2024-06-01", "2024-06-30")
 
 
+def with_amounts(adjust: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """Adjustment rows as flat columns with the lenient ``amount`` of each."""
+    flat = wide_table_scan(adjust, {"info": fields or ADJUST_FIELDS})
+    return flat.withColumn("amount", truncated_int(F.col("total_amt")))
+
+
 def adjustments(spark: SparkSession, root: str, fields: list[str] | None = None) -> DataFrame:
     """Flat scan of the adjustment table with the lenient ``amount`` of each row."""
-    flat = wide_table_scan(read_table(spark, root, ADJUST), {"info": fields or ADJUST_FIELDS})
-    return flat.withColumn("amount", truncated_int(F.col("total_amt")))
+    return with_amounts(read_table(spark, root, ADJUST), fields)
 
 
 def wide_scan_flat(spark: SparkSession, root: str) -> DataFrame:
@@ -47,15 +54,17 @@ def daily_totals(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("amount").isNull()).alias("unreadable"))
 
 
+# A row key is company, time and sequence; up to the day, it holds a company's rows of that day.
+ROW_KEY_DAY = "substring(row_key, 1, instr(row_key, '_') + 8)"
+
+
 def _running(adj: DataFrame) -> DataFrame:
     """Running amount per (company, bill date) in row-key order, and the previous one.
 
     A hot company-day is split into row-key prefix blocks, so no task holds a whole group.
     """
-    # A row key is company, time and sequence; up to the day, it holds a company's rows of that day.
-    day = F.expr("substring(row_key, 1, instr(row_key, '_') + 8)")
     return running_sum_and_previous(adj, ["company_id", "bill_date"], "row_key", "amount",
-                                    "end_amt_computed", "last_end_amt", prefix=day)
+                                    "end_amt_computed", "last_end_amt", prefix=F.expr(ROW_KEY_DAY))
 
 
 def running_sum_lag(spark: SparkSession, root: str) -> DataFrame:
@@ -65,6 +74,19 @@ def running_sum_lag(spark: SparkSession, root: str) -> DataFrame:
                       "last_end_amt")
 
 
+def running_sum_stream(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The same sums from adjustments that arrive as a stream, emitted once for each row.
+
+    A restart with the same ``target`` goes on after the last row read.
+    """
+    target = target or fresh_dir(spark, "running_sums")
+    stream = file_topic(spark, table_stream_path(root, ADJUST), table_schema(spark, root, ADJUST))
+    rows = with_amounts(stream, ["company_id", "bill_date", "total_amt"]).drop("total_amt")
+    run_running_sums(rows, target, f"{target}/_checkpoint", ["company_id", "bill_date"], "row_key", "amount",
+                     "end_amt", "last_end_amt", F.expr(ROW_KEY_DAY))
+    return summed_rows(spark, target).select("row_key", "company_id", "bill_date", "end_amt", "last_end_amt")
+
+
 def end_amt_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Rows whose stored running value disagrees with the recomputed running sum."""
     out = _running(adjustments(spark, root, ["company_id", "bill_date", "total_amt", "end_amt"]))

@@ -52,6 +52,25 @@ def arrival_balance(spark: SparkSession, root: str, span: int = L.DEFAULT_SPAN)
     return out.select(*L.ENTRY_COLUMNS, "balance")
 
 
+def arrival_balance_stream(spark: SparkSession, root: str, target: str | None = None, span: int = L.DEFAULT_SPAN) -> DataFrame:
+    """The arrival balances from the topic read as a stream, each emitted with its entry.
+
+    Accounts of any size are spread over tasks. A restart with the same ``target`` goes on
+    after the last entry read.
+    """
+    from ..session import fresh_dir
+    from ..sources.tables import table_schema, table_stream_path
+    from ..streaming.runner import file_topic
+    from ..streaming.running import run_running_sums, summed_rows
+
+    target = target or fresh_dir(spark, "arrival_balance")
+    topic = file_topic(spark, table_stream_path(root, TABLE), table_schema(spark, root, TABLE))
+    entries = L.valid_entries(topic.select("msg_offset", "value"))
+    block = F.lpad(F.expr(f"seq div {int(span)}").cast("string"), 20, "0")
+    run_running_sums(entries, target, f"{target}/_checkpoint", ["account"], "seq", "amount", "balance", "previous", block)
+    return summed_rows(spark, target).select(*L.ENTRY_COLUMNS, "balance")
+
+
 def restated_balance(spark: SparkSession, root: str, span: int = L.DEFAULT_SPAN) -> DataFrame:
     """Balance with back-dated entries at their bill date, plus the day's closing balance."""
     out = L.balances(_entries(spark, root), span, arrival=None)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def table_path(root: str, name: str) -> str:
@@ -20,7 +21,7 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
     return df.select(*columns) if columns else df
 
 
-def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_if_present(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """The Parquet files below ``path``, or no rows if nothing has been written there yet."""
     try:
         return spark.read.schema(schema).parquet(path)

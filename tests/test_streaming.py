@@ -5,6 +5,7 @@ per file.
 """
 
 import os
+import random
 import tempfile
 
 from pyspark.sql import functions as F
@@ -110,6 +111,28 @@ def test_word_count_resumes(spark):
     assert counts == {"a": 3, "b": 2, "c": 1, "d": 1}
 
 
+def test_running_sums_go_on_across_batches_and_restarts(spark):
+    from tallyflow.operators.running import running_sum_and_previous
+    from tallyflow.streaming.running import RunningSumWriter, run_running_sums, summed_rows
+
+    # Made-up rows with NULL keys and values; a key's first value may come late, and some rows come twice.
+    rng = random.Random(3)
+    rows = [(f"{i:04d}", rng.choice(("a", "a", "b", None)), rng.choice((None, 1, 5, -7)) if i > 20 else None) for i in range(400)]
+    schema = "at string, key string, amount long"
+    land_dir, target = tempfile.mkdtemp(prefix="sums-land-"), tempfile.mkdtemp(prefix="sums-")
+    names = (["key"], "at", "amount", "total", "previous")
+    for run_no, cuts in enumerate(((0, 15, 90), (90, 300, 400))):
+        for i, (begin, end) in enumerate(zip(cuts, cuts[1:])):
+            land(spark.createDataFrame(rows[max(0, begin - 5):end] * 2, schema), land_dir, f"p={run_no}{i}")
+        stream = file_topic(spark, land_dir + "/*", spark.createDataFrame([], schema).schema, 1)
+        run_running_sums(stream, target, f"{target}/_cp", *names, prefix=F.substring("at", 1, 3))
+    want = sorted(map(str, running_sum_and_previous(spark.createDataFrame(rows, schema), *names).select("at", "total", "previous").collect()))
+    got = lambda: sorted(map(str, summed_rows(spark, target).select("at", "total", "previous").collect()))
+    assert got() == want
+    RunningSumWriter(target, *names)(spark.createDataFrame(rows[:50], schema), 7)  # all known
+    assert got() == want
+
+
 def test_keyed_upsert_is_idempotent(spark):
     target = tempfile.mkdtemp(prefix="keyed-")
     rows = spark.createDataFrame([(1, "bj", 1), (2, "sz", 1), (1, "sh", 2)], "id int, name string, v int")
