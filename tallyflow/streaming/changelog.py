@@ -14,27 +14,19 @@ from pyspark.sql import functions as F
 
 from ..operators.changelog import repeat_rows
 from ..sinks.keyed import keyed_upsert, read_current
+from .jobs import AggregateUpdates, latest_updates
 from .runner import run
 
 
-class _Updates:
-    def __init__(self, target: str):
-        self.target = target.rstrip("/")
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.target}/updates/batch={batch_id}")
-
-
 def run_multiset_snapshot(changes: DataFrame, columns: list[str], target: str, checkpoint: str,
                           sign: str = "sign", available_now: bool = True):
     """Keep net counts per distinct row of a keyless change stream."""
     counts = changes.groupBy(*columns).agg(F.sum(sign).alias("_net"))
-    return run(counts.writeStream.outputMode("update").foreachBatch(_Updates(target)), checkpoint, available_now)
+    return run(counts.writeStream.outputMode("update").foreachBatch(AggregateUpdates(target)), checkpoint, available_now)
 
 
 def read_multiset_snapshot(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:
-    updates = spark.read.parquet(f"{target.rstrip('/')}/updates")
-    latest = updates.groupBy(*columns).agg(F.max_by("_net", "batch").alias("_net"))
+    latest = latest_updates(spark, target).groupBy(*columns).agg(F.max_by("_net", "batch").alias("_net"))
     return repeat_rows(latest, "_net").select(*columns)
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..sinks.keyed import commit_snapshot, committed_batch, latest_version, read_current
+from ..sinks.keyed import committed_batch, read_current, replace_table
 from .runner import batch_folder, stream_id
 
 
@@ -71,7 +71,7 @@ class TopNBatchWriter:
         current = top_n(candidates, self.order_fn(), self.n).cache()
         changes = rank_changes(previous, current, self.id_col, self.columns)
         changes.write.mode("overwrite").parquet(batch_folder(batch, batch_id, self.target, "changes"))
-        commit_snapshot(spark, current, table, latest_version(spark, table) + 1, (stream, batch_id))
+        replace_table(current, table, (stream, batch_id))
         current.unpersist()
 
 

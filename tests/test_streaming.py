@@ -142,6 +142,37 @@ def test_keyed_upsert_is_idempotent(spark):
     assert sorted(map(tuple, read_current(spark, target).collect())) == first == [(1, "sh", 2), (2, "sz", 1)]
 
 
+def test_keyed_upsert_leaves_other_buckets_alone(spark):
+    from tallyflow.sinks.keyed import latest_version
+    target = tempfile.mkdtemp(prefix="buckets-")
+    # Made-up records; NULL is a key like any other.
+    rows = [(i, f"name {i}", 1) for i in range(500)] + [(None, "nobody", 1)]
+    schema = "id bigint, name string, v int"
+    keyed_upsert(spark.createDataFrame(rows, schema), target, ["id"], ["v"], buckets=16)
+    files = set(read_current(spark, target).inputFiles())
+    keyed_upsert(spark.createDataFrame([(7, "changed", 2), (8, "late", 0)], "id int, name string, v int"), target, ["id"], ["v"])
+    now = set(read_current(spark, target).inputFiles())
+    assert len(files) == 16 and 14 <= len(files & now) < 16
+    want = {i: name for i, name, _ in rows} | {7: "changed"}
+    assert {r.id: r.name for r in read_current(spark, target).collect()} == want
+    keyed_upsert(spark.createDataFrame([], schema), target, ["id"], ["v"])
+    assert latest_version(spark, target) == 3 and read_current(spark, target).count() == 501
+    empty = tempfile.mkdtemp(prefix="buckets-")
+    keyed_upsert(spark.createDataFrame([], schema), empty, ["id"], ["v"])
+    assert read_current(spark, empty).count() == 0 and read_current(spark, empty).columns == ["id", "name", "v"]
+
+
+def test_word_counts_of_a_new_checkpoint_start_anew(spark):
+    # Made-up lines; the second checkpoint reads the topic from its start.
+    land_dir, target = tempfile.mkdtemp(prefix="words-land-"), tempfile.mkdtemp(prefix="words-")
+    schema = "msg_offset long, value string"
+    for run_no in range(2):
+        land(spark.createDataFrame([(run_no, "a b a")], schema), land_dir, f"p={run_no}")
+        lines = file_topic(spark, land_dir + "/*", spark.createDataFrame([], schema).schema, 1)
+        run_word_count(lines, target, f"{target}/_cp{run_no}")
+    assert {r.word: r["count"] for r in current_counts(spark, target).collect()} == {"a": 4, "b": 2}
+
+
 def _land_ledger_months(spark, raw, land_dir):
     months = [r.m for r in raw.select(F.month("msg_ts").alias("m")).distinct().orderBy("m").collect()]
     for m in months:
