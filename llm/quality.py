@@ -9,7 +9,6 @@ measures, which scores all documents.
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -17,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from llm.batches import add_text_columns
+from llm.components import discard, stored
 from llm.words import ALPHANUMERIC, byte_classes, span_hashes, text_slices, word_spans
 
 #: Common insults.
@@ -27,6 +27,10 @@ FEATURES = 1 << 18
 LEVELS = 44
 #: Documents in the training sample, about.
 SAMPLE = 10_000
+#: At least this share of the sample has weak labels only.
+WEAK_SHARE = 0.2
+#: What a weakly labelled document counts in comparison with a reviewed one.
+WEAK_IMPORTANCE = 0.2
 #: A reviewed label is right this often.
 REVIEWED_RELIABILITY = 0.999
 #: Labellers in the order of their votes; the last one is the reviewed label.
@@ -153,26 +157,33 @@ def _featurizer() -> Callable[[pa.Array], list[pa.Array]]:
     return run
 
 
-def train_scorer(targets: np.ndarray, rows: np.ndarray, features: np.ndarray, rounds: int = 60) -> np.ndarray:
-    """Weights of a logistic regression, the last one for the constant.
+def train_scorer(
+    targets: np.ndarray, rows: np.ndarray, features: np.ndarray, importance: np.ndarray | None = None, rounds: int = 200
+) -> np.ndarray:
+    """Weights of a logistic regression, the last one for the constant; all zero without any rows.
 
-    Hashed features of fewer than ten documents stay at zero, so that none is learnt by heart. Others
-    count by how surely their frequencies differ between the classes, as the sum of common words that
-    don't tell them apart would otherwise drown the telling words of long texts.
+    `targets` are probabilities, and `importance` says how much each row counts. Hashed features of fewer than
+    ten documents stay at zero, so that none is learnt by heart. Others count by how surely their frequencies
+    differ between the classes, as the sum of common words that don't tell them apart would otherwise drown the
+    telling words of long texts.
     """
+    weights, squares = np.zeros(FEATURES + 1), np.full(FEATURES + 1, 1e-2)
+    importance = np.ones(len(targets)) if importance is None else importance
+    n = importance.sum()
+    if not n:
+        return weights
     spread = np.bincount(features, minlength=FEATURES)
-    unfit = np.bincount(features, targets[rows], FEATURES)
-    seen, total = np.stack([unfit, spread - unfit]) + 1, np.array([targets.sum(), (1 - targets).sum()]) + 2
+    unfit = np.bincount(features, (targets * importance)[rows], FEATURES)
+    fit = np.bincount(features, ((1 - targets) * importance)[rows], FEATURES)
+    seen, total = np.stack([unfit, fit]) + 1, np.array([targets @ importance, (1 - targets) @ importance]) + 2
     ratio = np.abs(np.log(seen[0] / total[0]) - np.log(seen[1] / total[1]))
     scale = np.clip(ratio - 2 * np.sqrt((1 / seen).sum(axis=0)), 0, 1)  # less two standard errors
     scale[:LEVELS] = 1
     used = (spread >= 10) & (scale > 0) | (np.arange(FEATURES) < LEVELS)
     rows, features = rows[used[features]], features[used[features]]
-    weights, squares = np.zeros(FEATURES + 1), np.full(FEATURES + 1, 1e-2)
-    n = len(targets)
     for _ in range(rounds):
-        scores = np.bincount(rows, (weights[:-1] * scale)[features], n) + weights[-1]
-        error = 1 / (1 + np.exp(-np.clip(scores, -30, 30))) - targets
+        scores = np.bincount(rows, (weights[:-1] * scale)[features], len(targets)) + weights[-1]
+        error = importance * (1 / (1 + np.exp(-np.clip(scores, -30, 30))) - targets)
         slope = np.append(scale * np.bincount(features, error[rows], FEATURES), error.sum()) / n
         slope[:-1] += 1e-4 * weights[:-1]
         squares += slope**2
@@ -181,11 +192,14 @@ def train_scorer(targets: np.ndarray, rows: np.ndarray, features: np.ndarray, ro
 
 
 def _trainer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Columns: target, features. The bounded sample lies in one task."""
-    table = pa.Table.from_batches(batches, pa.schema([("target", pa.float64()), ("features", pa.list_(pa.int32()))]))
+    """Columns: target, importance, features. The bounded sample lies in one task."""
+    schema = pa.schema([("target", pa.float64()), ("importance", pa.float64()), ("features", pa.list_(pa.int32()))])
+    table = pa.Table.from_batches(batches, schema).combine_chunks()
     features = table["features"].combine_chunks()
-    rows = np.repeat(np.arange(len(features)), np.diff(features.offsets.to_numpy()))
-    weights = train_scorer(table["target"].to_numpy(), rows, features.flatten().to_numpy().astype(np.int64))
+    rows = np.repeat(np.arange(len(features)), features.value_lengths().to_numpy())
+    weights = train_scorer(
+        table["target"].to_numpy(), rows, features.flatten().to_numpy().astype(np.int64), table["importance"].to_numpy()
+    )
     yield pa.RecordBatch.from_arrays([pa.array([weights.tolist()], pa.list_(pa.float64()))], names=["weights"])
 
 
@@ -205,29 +219,57 @@ def is_unfit(quality: str = "quality", toxic: str = "toxic") -> Column:
     return F.when((F.col(quality) == 0) | (F.col(toxic) == 1), True).when(F.coalesce(quality, toxic).isNotNull(), False)
 
 
+def weak_importance(counts: dict[int, int], posterior: dict[int, float], room: int) -> dict[int, float]:
+    """How much a document without a reviewed label counts in training, by its vote pattern.
+
+    Most patterns say little, and their posterior just repeats the overall share of unfit documents. So patterns
+    count by how far they are from it. Scaled within the fit and within the unfit ones, their sums keep that
+    share and come to `room`.
+    """
+    weak = {votes: n for votes, n in counts.items() if votes >= ABSTAIN * 3 ** (len(LABELLERS) - 1)}
+    total = sum(weak.values())
+    share = sum(n * posterior[votes] for votes, n in weak.items()) / max(total, 1)
+    far = {votes: posterior[votes] - share for votes in weak}
+    result = {}
+    for side, part in ((1, share), (-1, 1 - share)):
+        distance = {votes: side * gap for votes, gap in far.items() if side * gap > 0}
+        mass = sum(weak[votes] * gap for votes, gap in distance.items())
+        result |= {votes: min(room, total) * part * gap / mass for votes, gap in distance.items()}
+    return result or dict.fromkeys(weak, min(1.0, room / max(total, 1)))
+
+
 def train(documents: DataFrame, labels: DataFrame | None, text: str, key: str, sample: int) -> np.ndarray:
     """Weights of the scorer. One document in five never enters the sample; see held_out()."""
-    voted = add_text_columns(documents.select(key, text), text, "votes int", _voter)
+    voted = add_text_columns(documents.select(F.col(key).alias("id"), F.col(text).alias("text")), "text", "votes int", _voter)
     reviewed = F.lit(ABSTAIN)
+    voted = voted.select("id", "votes")  # from here on without the texts
     if labels is not None:
-        known = labels.where("unfit IS NOT NULL").groupBy(key).agg(F.max(F.col("unfit").cast("int")).alias("reviewed"))
-        voted = voted.join(known, key, "left")
+        known = labels.where("unfit IS NOT NULL").groupBy(F.col(key).alias("id")).agg(F.max(F.col("unfit").cast("int")).alias("reviewed"))
+        voted = voted.join(known, "id", "left")
         reviewed = F.coalesce("reviewed", reviewed)
-    voted = voted.withColumn("votes", F.col("votes") + reviewed * 3 ** (len(LABELLERS) - 1))
-    counts = dict(voted.select("votes").groupBy("votes").count().collect())  # at most 3^7 patterns
-    if not counts:
-        return np.zeros(FEATURES + 1)
     abstained = ABSTAIN * 3 ** (len(LABELLERS) - 1)
-    covered = sum(count for votes, count in counts.items() if votes < abstained)
-    share = min(1.0, sample / (0.8 * (covered or sum(counts.values()))))
-    posterior = posterior_unfit(counts)
-    chosen = voted.where(~held_out(F.col(key)) & (F.pmod(F.xxhash64(key, F.lit(1)), F.lit(1 << 20)) < share * (1 << 20)))
-    if covered:
-        chosen = chosen.where(F.col("votes") < abstained)
-    target = F.element_at(F.create_map(*map(F.lit, itertools.chain(*posterior.items()))), F.col("votes"))
-    rows = add_text_columns(chosen.select(text, target.alias("target")), text, "features array<int>", _featurizer)
-    weights = rows.select("target", "features").coalesce(1).mapInArrow(_trainer, "weights array<double>").first()[0]
-    return np.array(weights)
+    voted = stored(voted.select("id", (F.col("votes") + reviewed * 3 ** (len(LABELLERS) - 1)).alias("votes")), "votes")
+    counts = dict(voted.groupBy("votes").count().collect())  # at most 3^7 patterns
+    posterior = posterior_unfit(counts) if counts else {}
+    covered = 0.8 * sum(count for votes, count in counts.items() if votes < abstained)
+    room = max(sample - covered, sample * WEAK_SHARE)
+    reviewed_share = min(1.0, (sample - room) / max(covered, 1)) or 1.0
+    importance = {votes: reviewed_share for votes in counts if votes < abstained}
+    importance |= {votes: WEAK_IMPORTANCE * value for votes, value in weak_importance(counts, posterior, int(room)).items()}
+    # A row that counts less than one is drawn that seldom and then counts as one, but for weak labels.
+    patterns = [(votes, posterior[votes], min(1.0, value / (1 if votes < abstained else WEAK_IMPORTANCE)), value) for votes, value in importance.items()]
+    patterns = documents.sparkSession.createDataFrame(patterns, "votes int, target double, drawn double, counts double")
+    chosen = (
+        voted.join(F.broadcast(patterns), "votes")
+        .where(~held_out(F.col("id")) & (F.pmod(F.xxhash64("id", F.lit(1)), F.lit(1 << 20)) < F.col("drawn") * (1 << 20)))
+        .select("id", "target", F.when(F.col("votes") < abstained, 1.0).otherwise(F.col("counts") / F.col("drawn")).alias("importance"))
+    )
+    # About `sample` rows; only they are sent around, and the texts stay where they are.
+    rows = documents.select(F.col(key).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id")
+    rows = add_text_columns(rows, "text", "features array<int>", _featurizer).select("target", "importance", "features")
+    weights = rows.repartition(1).mapInArrow(_trainer, "weights array<double>").first()
+    discard(voted)
+    return np.array(weights[0]) if weights else np.zeros(FEATURES + 1)
 
 
 def held_out(key: Column) -> Column:

@@ -274,7 +274,7 @@ def test_quality_on_labels_it_has_not_seen(spark):
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", quality.is_unfit().alias("unfit"))
     unseen = quality.score_documents(documents, labels).join(labels, "doc_id").where(quality.held_out(F.col("doc_id")))
     right = {row.unfit: row.share for row in unseen.groupBy("unfit").agg(F.avg(F.expr("double(unfit = rejected)")).alias("share")).collect()}
-    assert right[False] >= 0.98 and right[True] >= 0.8
+    assert right[False] >= 0.98 and right[True] >= 0.8, right
 
 
 def test_telling_words_count_however_common_they_are():
@@ -287,6 +287,27 @@ def test_telling_words_count_however_common_they_are():
     assert weights[1_000] + weights[-1] > 1 > -1 > weights[-1] and abs(weights[2_000]) < 0.1
 
 
+def test_few_labels_leave_fit_documents_alone(spark):
+    rng = random.Random(12)
+    texts = [" ".join(prose(rng, 40)) for _ in range(60)]
+    documents = frame(spark, texts)
+    unseen = documents.where(quality.held_out(F.col("doc_id"))).first().doc_id
+    labels = spark.createDataFrame([(unseen, False)], "doc_id bigint, unfit boolean")
+    scored = quality.score_documents(documents, labels).collect()
+    assert len(scored) == 60 and not any(row.rejected or row.p_unfit != row.p_unfit for row in scored)
+
+
+def test_weak_labels_train_the_scorer(spark):
+    rng = random.Random(13)
+    # Shouted texts, of which two labellers tell, share a word that only weak labels can connect with them.
+    texts = [" ".join(prose(rng, 30)) for _ in range(300)] + ["! ".join(["zork", *prose(rng, 30)]).upper() for _ in range(60)]
+    calm = "zork " + " ".join(prose(rng, 30))
+    labels = spark.createDataFrame([(i, False) for i in range(40)], "doc_id bigint, unfit boolean")
+    scored = {row.doc_id: row for row in quality.score_documents(frame(spark, [*texts, calm, calm.replace("zork ", "")]), labels).collect()}
+    assert sum(scored[i].rejected for i in range(300, 360)) > 50 and not any(scored[i].rejected for i in range(300))
+    assert scored[360].p_unfit > 2 * scored[361].p_unfit
+
+
 def test_quality_of_odd_texts_without_labels(spark):
     scored = {row.doc_id: row for row in quality.score_documents(frame(spark, ODD)).collect()}
     assert len(scored) == len(ODD) and all(scored[i].rejected for i in range(3))
