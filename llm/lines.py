@@ -2,10 +2,10 @@
 
 Lines are cut at line breaks and sentence ends and parsed down a tree of fixed depth: the first
 level is the number of tokens, the next ones are the leading tokens, with fields that hold digits
-generalised. Lines that reach the same leaf share a template, whatever their later fields say.
-A template found in three or more different texts is boilerplate: it stays in one of them and goes
-elsewhere. So do passages that only two texts share, if their lines add up to more than 50 words;
-shorter matches of two texts can be chance. A text that is a near-copy of another one keeps what it
+generalised. Lines that reach the same leaf share a template if all their other tokens but such
+fields agree too. A template found in three or more different texts, and in one of 100,000 texts of a
+larger corpus, is boilerplate: it stays in one of them and goes elsewhere. So do passages that fewer
+texts share, if their lines add up to more than 50 words; shorter matches of few texts can be chance. A text that is a near-copy of another one keeps what it
 shares with it, so that the removal of near-duplicates still sees the two as one.
 """
 
@@ -17,13 +17,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from llm.words import ALPHANUMERIC, byte_classes, mix, shingle_hashes, span_hashes, text_slices, word_spans
+from llm.words import ALPHANUMERIC, byte_classes, mix, sequence_hashes, shingle_hashes, span_hashes, text_slices, word_spans
 
 #: Levels of leading tokens below the token count.
 DEPTH = 8
 #: Shorter lines say too little to be called boilerplate when only a sentence end cuts them off.
 SENTENCE_TOKENS = 5
-#: Adjacent lines that only two texts share have to add up to more tokens than this.
+#: Lines have to be in this many texts, and in this share of all, to go whatever is around them.
+COMMON_TEXTS, COMMON_SHARE = 3, 1e-5
+#: Adjacent lines that fewer texts share have to add up to more tokens than this.
 PASSAGE_TOKENS = 50
 #: Texts are near-copies if they share this much of their runs of SHINGLE words.
 SIMILARITY = 0.8
@@ -66,6 +68,9 @@ def line_templates(data: np.ndarray, rows: np.ndarray) -> dict[str, np.ndarray]:
         at = np.minimum(first + level, len(words) - 1)
         word = np.where(general & field[at], _FIELD, words[at])
         template = template * _STEP + np.where(tokens > level, word, np.uint64(0))
+    # Lines of one leaf are compared in full, as many sentences begin alike.
+    fixed = np.where(np.repeat(general, tokens) & field, _FIELD, words)
+    template = template * _STEP + sequence_hashes(fixed, first, last)
     # A line between two breaks counts at any length, a sentence within a line from a few tokens on.
     ends_line = np.concatenate([new_line[first[1:]], [True]])
     return {
@@ -87,10 +92,10 @@ def _template_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             )
 
 
-def recurring_lines(lines: dict[str, np.ndarray], templates: np.ndarray, homes: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def recurring_lines(lines: dict[str, np.ndarray], templates: np.ndarray, homes: np.ndarray, rare: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(whether it recurs, the text it stays in) for each line of one text.
 
-    `templates` recur and stay in the texts `homes`; those marked in `pairs` are in no third text and
+    `templates` recur and stay in the texts `homes`; those marked in `rare` are in few texts and
     count only as part of a passage. Lines too short to be compared and lines of more texts don't
     part a passage, nor do they make it longer.
     """
@@ -99,13 +104,13 @@ def recurring_lines(lines: dict[str, np.ndarray], templates: np.ndarray, homes:
     at = order[np.minimum(np.searchsorted(templates, own, sorter=order), len(order) - 1)]
     compared = lines["whole"] | (lines["tokens"] >= SENTENCE_TOKENS)
     found = compared & (templates[at] == own)
-    home, pair = homes[at], found & pairs[at]
-    passage = np.cumsum(compared & ~found)[pair]  # a line of this text alone ends a passage
+    home, few = homes[at], found & rare[at]
+    passage = np.cumsum(compared & ~found)[few]  # a line of this text alone ends a passage
     if len(passage):
-        other = home[pair]
+        other = home[few]
         new = np.concatenate([[True], (passage[1:] != passage[:-1]) | (other[1:] != other[:-1])])
         number = np.cumsum(new) - 1
-        found[pair] = np.bincount(number, lines["tokens"][pair])[number] > PASSAGE_TOKENS
+        found[few] = np.bincount(number, lines["tokens"][few])[number] > PASSAGE_TOKENS
     return found, home
 
 
@@ -161,8 +166,8 @@ def _drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i in affected.tolist():
             _, data, rows = next(text_slices(batch.column(0).slice(i, 1)))
             lines = line_templates(data, rows)
-            templates, homes, pairs = (part.to_numpy(zero_copy_only=False) for part in drops[i].values.flatten())
-            recurring, home = recurring_lines(lines, templates, homes, pairs)
+            templates, homes, rare = (part.to_numpy(zero_copy_only=False) for part in drops[i].values.flatten())
+            recurring, home = recurring_lines(lines, templates, homes, rare)
             if similarity(data, rows, batch.column(3)[i].values.to_numpy()) >= SIMILARITY:
                 recurring &= home != batch.column(2)[i].as_py()
             if recurring.any():
@@ -187,16 +192,17 @@ def drop_recurring_lines(documents: DataFrame, text: str = "text") -> DataFrame:
     found = keyed.where(F.col(text).isNotNull()).select("_text_key", text)
     # As no column can be NULL, both uses of the lines plan the same exchange, and Spark makes it once.
     lines = found.mapInArrow(_template_rows, "text_key bigint NOT NULL, template bigint NOT NULL").distinct()
+    common = max(COMMON_TEXTS, COMMON_SHARE * documents.count())
     recurring = (
         lines.groupBy("template").agg(F.min("text_key").alias("stays_in"), F.count("*").alias("texts"))
-        .where("texts > 1").select("template", "stays_in", (F.col("texts") == 2).alias("pair"))
+        .where("texts > 1").select("template", "stays_in", (F.col("texts") < common).alias("rare"))
     )
     drops = (
         lines.join(recurring, "template")
         .where("text_key <> stays_in")
         .groupBy(F.col("text_key").alias("_text_key"))
         .agg(  # no more than the lines of one text
-            F.collect_list(F.struct("template", "stays_in", "pair")).alias("_templates"), F.mode("stays_in").alias("_other")
+            F.collect_list(F.struct("template", "stays_in", "rare")).alias("_templates"), F.mode("stays_in").alias("_other")
         )
     )
     sketches = found.mapInArrow(_sketch_rows, "_other bigint, _sketch array<int>").dropDuplicates(["_other"])

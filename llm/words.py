@@ -101,6 +101,14 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, classes:
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
+def sequence_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run of values; equal runs give equal hashes wherever they are."""
+    up, down = _POWERS.upto(len(values))
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(mix(values) * up[: len(values)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 def shingle_hashes(words: np.ndarray, rows: np.ndarray, n_rows: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """(hash, row) of each run of `size` words; a row of fewer words, but not none, is one shingle."""
     counts = np.bincount(rows, minlength=n_rows)

@@ -254,6 +254,25 @@ def test_short_texts_lose_passages_and_near_copies_stay_whole(spark):
     assert [cleaned[i].text for i in (4, 5)] == texts[4:]
 
 
+def test_recurring_lines_match_a_plain_search(spark):
+    rng = random.Random(14)
+    openings = ["The committee of the old town hall met again", "Order 7 of shop 12 was sent to street 9"]
+    endings = ["about the bridge.", "about the river.", "on day 3.", "on day 44.", "for good."]
+    texts = [" ".join(f"{rng.choice(openings)} {rng.choice(endings)}" for _ in range(3)) + f" {' '.join(rng.choices(['amber', 'stone', 'quiet', 'harbor'], k=9))}." for _ in range(12)]
+    texts += [f"{openings[0]} {word} today." for word in ("amber", "cobalt", "russet", "indigo")]  # alike in the first words only
+    sentences = lambda text: re.findall(r"[^.]+\.", text)
+    template = lambda line: tuple("#" if re.search("[0-9]", token) else token for token in line.split())
+    homes = {}
+    for key, text in spark.createDataFrame([(t,) for t in set(texts)], "t string").select(F.xxhash64("t"), "t").collect():
+        for line in sentences(text):
+            homes.setdefault(template(line), set()).add(key)
+    keys = {row.t: row.key for row in spark.createDataFrame([(t,) for t in texts], "t string").select("t", F.xxhash64("t").alias("key")).collect()}
+    for row in lines.drop_recurring_lines(frame(spark, texts)).collect():
+        text = texts[row.doc_id]
+        kept = [line for line in sentences(text) if len(homes[template(line)]) < 3 or min(homes[template(line)]) == keys[text]]
+        assert [line.strip() for line in sentences(row.text)] == [line.strip() for line in kept]
+
+
 def test_lines_of_three_texts_are_counted_exactly(spark):
     notice = "Orders placed before noon leave our house today."
     texts = [f"{notice}\n{' '.join(prose(random.Random(i), 9))}" for i in range(400)]
