@@ -52,7 +52,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """(node, root) of every node that has a link; the root is the least node of its component.
+    """(node, root) of every node that has a link, as a stored table; the root is the least node of its component.
 
     `links` has two bigint columns. Each step is a few joins and aggregations, and the number of
     steps grows with the logarithm of the longest path. NULLs and links to oneself are left out.
@@ -63,6 +63,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = stored(_small_star(_large_star(links).where("one <> two")).distinct(), "components", instead_of=links)
         now = links.agg(F.count("*"), F.sum(F.xxhash64("one", "two").cast("decimal(38,0)"))).first()
         if now == before:
-            roots = links.select(F.col("two").alias("node"), F.col("two").alias("root")).distinct()
-            return links.toDF("node", "root").union(roots)
+            roots = links.select("two", "two").distinct()
+            return stored(links.union(roots).toDF("node", "root"), "roots", instead_of=links)
         before = now

@@ -117,9 +117,10 @@ def group_by_fingerprint(documents: DataFrame, text: str = "text", key: str = "d
     # Equal fingerprints are one from here on, however many documents have it.
     codes = stored(marked.groupBy("fingerprint").agg(F.min("key").alias("least")), "codes")
     links = fingerprint_links(codes.select("fingerprint"))
-    roots = connected_components(links).toDF("fingerprint", "root")
-    rooted = codes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    roots = connected_components(links)
+    rooted = codes.join(roots.toDF("fingerprint", "root"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     least = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
     components = stored(rooted.join(least, "root").select("fingerprint", "component_id"), "groups", instead_of=codes)
     discard(links)
+    discard(roots)
     return marked.join(components, "fingerprint").select(F.col("key").alias(key), "fingerprint", "component_id")
