@@ -31,8 +31,6 @@ BANDS, ROWS = 12, 3
 SLOTS = 1 << 18
 #: Members that lead each bucket in the first round, and how many times as many may in each further one.
 LEADERS, GROWTH = 2, 16
-#: One bucket in this many is led before all others.
-FIRST_BUCKETS = 4
 #: Pairs that share fewer of all samples are not compared in full: a pair at the least similarity
 #: shares 29 on average and fewer than this once in 10,000 times.
 SHARED_SAMPLES = 18
@@ -228,56 +226,56 @@ def near_duplicate_groups(documents: DataFrame, text: str = "text", key: str = "
     counts[slots["slot"].to_numpy()] = slots["texts"].to_numpy()
     idf = spark.sparkContext.broadcast(damped_idf(counts, texts.count()))
 
-    banded = stored(texts.mapInArrow(_bands(lambda: idf.value), "bucket bigint, key bigint").distinct(), "bands")
+    banded = texts.mapInArrow(_bands(lambda: idf.value), "bucket bigint, key bigint").distinct()
+    banded = stored(banded, "bands")
     shared = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    shared = stored(banded.join(shared, "bucket"), "shared", instead_of=banded)
+    shared = banded.join(shared, "bucket")
     # The text that others were copied from shares more bands with more texts than its copies do.
-    central = stored(shared.groupBy("key").agg(F.sum("n").alias("met")), "central")
+    central = shared.groupBy("key").agg(F.sum("n").alias("met"))
+    buckets = shared.join(central, "key").select("bucket", "key", F.struct("met", "key").alias("place"), F.lit(False).alias("led"))
+    buckets = stored(buckets, "buckets")
 
     # One copy of each candidate; other copies are left out before the shuffle.
     wording = texts.groupBy("text_key").agg(F.first("text").alias("text"))
     wording = wording.join(central.withColumnRenamed("key", "text_key"), "text_key", "left_semi")
-    wording = stored(wording.mapInArrow(_sketches(lambda: idf.value), "key bigint, text string, sketch array<int>"), "candidates")
-    # Every entry of a bucket carries its samples, so that only pairs that share enough of them become rows.
-    places = central.join(wording.select("key", "sketch"), "key").select("key", F.struct("met", "key", "sketch").alias("place"))
-    buckets = shared.join(places, "key").select("bucket", "key", "place", F.lit(False).alias("led"))
-    buckets = stored(buckets, "buckets", instead_of=shared)
-    discard(central)
-    leading, following = (wording.select("key", "text").toDF(one, f"{one}_text") for one in ("leader", "member"))
-    same = F.filter(F.zip_with("leader.sketch", "place.sketch", lambda a, b: a == b), lambda equal: equal)
-    links, roots, most = None, None, 0
+    sketched = wording.mapInArrow(_sketches(lambda: idf.value), "key bigint, text string, sketch array<int>")
+    wording = stored(sketched, "candidates")
+    discard(banded)
+    leading, following = (wording.toDF(one, f"{one}_text", f"{one}_sketch") for one in ("leader", "member"))
+    same = F.filter(F.zip_with("leader_sketch", "member_sketch", lambda a, b: a == b), lambda equal: equal)
+    links, roots, most = None, None, LEADERS
     while True:
         members = _rooted(buckets, roots)
-        # At first, one leader in a quarter of the buckets joins most copies, which then needn't be compared in the others.
-        candidates = members if most else members.where(F.pmod("bucket", F.lit(FIRST_BUCKETS)) == 0)
-        leaders = stored(_next_leaders(candidates, most or 1), "leaders")
-        if most and leaders.isEmpty():
+        leaders = stored(_next_leaders(members, most), "leaders")
+        if leaders.isEmpty():
+            discard(leaders)
             break
-        alike = (  # those that have led were compared with all others
-            candidates.where("NOT led").join(leaders.withColumnRenamed("place", "leader"), "bucket")
-            .where((F.col("root") != F.col("leader_root")) & (F.size(same) >= SHARED_SAMPLES))
+        pairs = (  # those that have led were compared with all others
+            members.where("NOT led").join(leaders.withColumnRenamed("place", "leader"), "bucket").where("root <> leader_root")
             .select(F.col("leader.key").alias("leader"), F.col("key").alias("member")).distinct()
         )
+        alike = (
+            pairs.join(following.drop("member_text"), "member").join(leading.drop("leader_text"), "leader")
+            .where(F.size(same) >= SHARED_SAMPLES).select("leader", "member")
+        )
         both = (
-            alike.join(leading, "leader")
-            .join(following, "member")  # last, as members spread over the tasks
+            alike.join(leading.drop("leader_sketch"), "leader")
+            .join(following.drop("member_sketch"), "member")  # last, as members spread over the tasks
             .select("leader", "leader_text", "member", "member_text")
         )
         found = stored(both.mapInArrow(_verifier(lambda: idf.value), "one bigint, two bigint"), "links")
         if not found.isEmpty():
-            links = found if links is None else stored(links.union(found), "links", instead_of=links)
+            links = found if links is None else links.union(found)
             before, roots = roots, connected_components(links)
             if before is not None:
                 discard(before)
-        now_led = leaders.select("bucket", "place.key", F.lit(True).alias("now"))
-        unfinished = buckets.join(leaders.select("bucket").distinct(), "bucket", "left_semi") if most else buckets
-        unfinished = unfinished.join(now_led, ["bucket", "key"], "left")
-        unfinished = unfinished.select("bucket", "key", "place", (F.col("led") | F.col("now").isNotNull()).alias("led"))
-        buckets = stored(unfinished, "buckets", instead_of=buckets)
+        now_led = leaders.select("bucket", "place", F.lit(True).alias("now"))
+        buckets = buckets.join(leaders.select("bucket").distinct(), "bucket").join(now_led, ["bucket", "place"], "left")
+        buckets = stored(buckets.select("bucket", "key", "place", (F.col("led") | F.col("now").isNotNull()).alias("led")), "buckets", instead_of=buckets)
         discard(leaders)
-        most = most * GROWTH or LEADERS
-    for table in (leaders, buckets, wording):
-        discard(table)
+        most *= GROWTH
+    discard(buckets)
+    discard(wording)
 
     grouped = keyed.select("id", "text_key")
     if roots is None:
