@@ -160,3 +160,30 @@ def running_sum_and_previous(df: DataFrame, keys: list[str], order: str, value:
     first_in_block = F.row_number().over(w) == 1
     previous = F.when(first_in_block, F.col("_off")).otherwise(F.lag(out).over(w))
     return summed.withColumn(prev_out, previous).drop("_gk", "_blk", "_off")
+
+
+def neighbour_value(df: DataFrame, keys: list[str], order: list[str], value: str, out: str, block: Column,
+                    ahead: bool = False, end_out: str | None = None) -> DataFrame:
+    """``out`` = ``value`` of the row before this one among those of the same ``keys``, NULL on the first.
+
+    With ``ahead`` it is the row after this one. ``end_out`` names an optional column for the value of
+    the first row of the keys (the last one with ``ahead``). ``order`` must tell rows apart, and ``block``
+    must be non-NULL and non-decreasing in it: each block is handled on its own, and a small table with
+    one row per block carries values across. NULL keys group together.
+    """
+    row = F.struct(*[F.col(name).alias(f"o{i}") for i, name in enumerate(order)], F.col(value).alias("v"))
+    near, far = (F.min, F.max) if ahead else (F.max, F.min)
+
+    def sequence(*names: str) -> list[Column]:
+        return [F.col(name).desc() if ahead else F.col(name).asc() for name in names]
+
+    parts = df.withColumns({"_gk": group_key(keys), "_blk": block})
+    across = Window.partitionBy("_gk").orderBy(*sequence("_blk"))
+    blocks = parts.groupBy("_gk", "_blk").agg(near(row).alias("_near"), far(row).alias("_far"))
+    carried = blocks.select("_gk", "_blk", F.lag("_near").over(across).alias("_near"), F.first("_far").over(across).alias("_far"))
+    inside = F.lag(F.struct(F.col(value).alias("v"))).over(Window.partitionBy("_gk", "_blk").orderBy(*sequence(*order)))
+    found = parts.withColumn("_inside", inside).join(carried, on=["_gk", "_blk"], how="left")
+    added = {out: F.when(F.col("_inside").isNotNull(), F.col("_inside.v")).otherwise(F.col("_near.v"))}
+    if end_out:
+        added[end_out] = F.col("_far.v")
+    return found.withColumns(added).drop("_gk", "_blk", "_inside", "_near", "_far")

@@ -232,3 +232,37 @@ TOP99_UPSERT_SQL = PARSED_BILLS_SQL + """
           company_id, create_at, bill_date, end_amt FROM t WHERE ok)
 SELECT * FROM r WHERE rk < 100
 """
+
+
+# ---------------------------------------------------------------------------------------
+# Restated amounts
+
+def restatements(spark: SparkSession, root: str, target: str | None = None, span: int = 1 << 20) -> DataFrame:
+    """Streaming: every bill whose amount differs from the one last reported for its company and bill date.
+
+    ``total_change`` is the difference from the amount first reported. A restart with the same
+    ``target`` goes on after the last bill read.
+    """
+    from ..session import fresh_dir
+    from ..sources.tables import table_schema, table_stream_path
+    from ..streaming.runner import file_topic, run
+    from ..streaming.running import PreviousValueWriter, summed_rows
+
+    target = target or fresh_dir(spark, "bill_restatements")
+    topic = file_topic(spark, table_stream_path(root, TABLE), table_schema(spark, root, TABLE)).select("msg_offset", "value")
+    bills = csv_ingest(topic, "value", BILL_FIELDS).where(
+        F.col(REASON).isNull() & F.col("company_id").isNotNull() & F.col("bill_date").isNotNull())
+    writer = PreviousValueWriter(target, ["company_id", "bill_date"], "msg_offset", "end_amt", "previous_amt", "first_amt",
+                                 F.expr(f"msg_offset div {int(span)}"))
+    run(bills.select("msg_offset", "company_id", "bill_date", "end_amt").writeStream.foreachBatch(writer), f"{target}/_checkpoint")
+    return summed_rows(spark, target).where("end_amt <> previous_amt").select(
+        "msg_offset", "company_id", "bill_date", "previous_amt", "end_amt", (F.col("end_amt") - F.col("first_amt")).alias("total_change"))
+
+
+RESTATEMENTS_SQL = PARSED_BILLS_SQL + """
+, r AS (SELECT msg_offset, company_id, bill_date, lag(end_amt) OVER w AS previous_amt, end_amt,
+          end_amt - first_value(end_amt) OVER w AS total_change
+        FROM t WHERE ok AND company_id IS NOT NULL AND bill_date IS NOT NULL
+        WINDOW w AS (PARTITION BY company_id, bill_date ORDER BY msg_offset))
+SELECT * FROM r WHERE end_amt <> previous_amt
+"""

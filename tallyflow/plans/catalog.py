@@ -6,7 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import bills, calls, companies, gateway, ledger, members, profiles, scores, shop_accounts, statements, text
+from . import (accounts, bills, calls, companies, feeds, gateway, ledger, members, profiles, scores, shop_accounts,
+               statements, text)
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "ledger_balance_job": ledger.balance_job,
@@ -84,4 +85,11 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "gateway_user_sessions_job": calls.user_sessions,
     "gateway_log_document_job": calls.log_documents,
     "company_profile_upsert_job": profiles.profile_upserts,
+    "corp_daily_position_job": statements.corp_daily_position,
+    "feed_quality_job": feeds.feed_quality,
+    "ledger_overdraft_periods_job": accounts.overdraft_periods,
+    "ledger_statement_correction_job": accounts.statement_corrections,
+    "new_shop_account_payments_job": accounts.new_account_payments,
+    "bill_restatement_job": bills.restatements,
+    "shop_account_history_job": shop_accounts.account_history,
 }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import parse_day
@@ -46,6 +46,32 @@ def corp_bill_statement(spark: SparkSession, root: str) -> DataFrame:
                  F.sum("billed").alias("billed")))
 
 
+def corp_daily_position(spark: SparkSession, root: str, first_day: str = "2024-01-01", last_day: str = "2024-06-30") -> DataFrame:
+    """Per corporation and day: companies with a balance and the sum of what each reported last.
+
+    A company keeps its last reported amount on days without bills. Only changes are summed: a
+    company gives one row per day with bills, a corporation one per day with changes, and quiet
+    days are filled in at the end. Companies without a corporation form a group of their own (NULL).
+    """
+    start, end = F.to_date(F.lit(first_day)), F.to_date(F.lit(last_day))
+    day = F.greatest(parse_day(F.col("bill_date")), start)  # earlier bills make up the balance of the first day
+    bills = parsed_bills(spark, root).where(F.col(REASON).isNull() & F.col("company_id").isNotNull())
+    reported = (bills.where(parse_day(F.col("bill_date")) <= end).groupBy("company_id", day.alias("day"))
+                .agg(F.max_by("end_amt", F.struct("bill_date", "create_at", "msg_offset")).alias("balance")))
+    before = F.lag("balance").over(Window.partitionBy("company_id").orderBy("day"))
+    changes = reported.select("company_id", "day", (F.col("balance") - F.coalesce(before, F.lit(0))).alias("change"),
+                              F.when(before.isNull(), 1).otherwise(0).alias("joined"))
+    corporations = read_table(spark, root, DIM).select(F.col("row_key").alias("company_id"), F.col("info.corp_id").alias("corp_id"))
+    daily = (changes.join(corporations, on="company_id", how="left").groupBy("corp_id", "day")
+             .agg(F.sum("change").alias("change"), F.sum("joined").alias("joined")))
+    in_order = Window.partitionBy("corp_id").orderBy("day")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    until = F.coalesce(F.date_sub(F.lead("day").over(in_order), 1), end)
+    return daily.select("corp_id", "day", until.alias("until"), F.sum("joined").over(so_far).alias("companies"),
+                        F.sum("change").over(so_far).alias("position")).select(
+        "corp_id", F.explode(F.sequence("day", "until")).alias("day"), "companies", "position")
+
+
 # ---------------------------------------------------------------------------------------
 # The same results as SQL (DuckDB dialect) over the landed tables; the tests compare them.
 
@@ -70,3 +96,17 @@ SELECT corp_id,
   count(DISTINCT company_id) AS companies, count(*) AS bills, CAST(sum(end_amt) AS BIGINT) AS billed
 FROM b LEFT JOIN c ON c.row_key = b.company_id GROUP BY ALL
 """
+
+CORP_DAILY_POSITION_SQL = f"""
+WITH b AS ({CSV_STRICT_SQL}),
+d AS (SELECT CAST(range AS DATE) AS day FROM range(TIMESTAMP '2024-01-01', TIMESTAMP '2024-07-01', INTERVAL 1 DAY)),
+k AS (SELECT company_id, bill_date, create_at, msg_offset, end_amt FROM b
+      WHERE company_id IS NOT NULL AND regexp_full_match(bill_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+        AND TRY_CAST(bill_date AS DATE) IS NOT NULL),
+l AS (SELECT company_id, bill_date, end_amt FROM k QUALIFY row_number() OVER (
+        PARTITION BY company_id, bill_date ORDER BY create_at DESC NULLS LAST, msg_offset DESC) = 1),
+p AS (SELECT day, company_id, arg_max(end_amt, bill_date) AS balance
+      FROM d JOIN l ON CAST(bill_date AS DATE) <= day GROUP BY ALL)
+SELECT c.info.corp_id AS corp_id, day, count(*) AS companies, CAST(sum(balance) AS BIGINT) AS position
+FROM p LEFT JOIN company_dim c ON c.row_key = company_id GROUP BY ALL
+"""
