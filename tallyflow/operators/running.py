@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import fresh_dir
+
 UNBOUNDED = Window.unboundedPreceding
 CURRENT = Window.currentRow
 
@@ -65,7 +67,7 @@ def rank_rows(df: DataFrame, order: list, out: str = "rk", partition_by: list[st
     """1-based ``row_number`` by ``order`` within ``partition_by``.
 
     Unpartitioned numbering of a whole table funnels it through one task; use
-    :func:`global_row_number` for that.
+    :func:`ordered_row_number` for that.
     """
     w = Window.partitionBy(*(partition_by or [])).orderBy(*_cols(order))
     return df.withColumn(out, F.row_number().over(w).cast(dtype))
@@ -100,6 +102,25 @@ def global_row_number(df: DataFrame, order: list, out: str = "rk",
             .drop("_bucket", "_off"))
 
 
+def ordered_row_number(df: DataFrame, order: list[Column], out: str = "rk") -> DataFrame:
+    """1-based row number over a whole table by any total ``order``.
+
+    Rows are dealt into ranges of the order, sorted there, and stored in the session's shared folder
+    with their place in the range; the rows of earlier ranges are added when read. Spark samples the
+    borders of the ranges, so values that very many rows share are split too, by the rest of the
+    order. The rows are stored since a second pass over them might draw other borders.
+    """
+    path = fresh_dir(df.sparkSession, "ordered")
+    ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges.withColumn("_place", F.monotonically_increasing_id()).write.parquet(path)  # the range, then 33 bits for the row
+    placed = df.sparkSession.read.parquet(path).withColumn("_range", F.shiftright("_place", 33))
+    counts = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))  # one row for each range
+    before = F.sum("_rows").over(Window.orderBy("_range").rowsBetween(UNBOUNDED, -1))
+    starts = counts.select("_range", F.coalesce(before, F.lit(0)).alias("_start"))
+    number = F.col("_start") + F.col("_place").bitwiseAND((1 << 33) - 1) + 1
+    return placed.join(F.broadcast(starts), on="_range").select(*df.columns, number.alias(out))
+
+
 def group_key(keys: list[str]) -> Column:
     """One non-NULL join key for possibly-NULL grouping columns (NULLs form their own group)."""
     return F.struct(*[F.struct(F.col(k).isNull().alias("n"), F.col(k).alias("v")).alias(k) for k in keys])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import parse_day, utc_day
 from ..operators.ingest import BILL_FIELDS, REASON, csv_ingest
-from ..operators.running import distinct_rows, global_row_number, keyed_running_sum
+from ..operators.running import distinct_rows, keyed_running_sum, ordered_row_number
 from ..sources.tables import read_table
 from ..streaming.runner import batch_folder
 
@@ -60,13 +60,9 @@ def csv_tolerant(spark: SparkSession, root: str) -> DataFrame:
 def row_number(spark: SparkSession, root: str) -> DataFrame:
     """Number every accepted bill by (bill_date, create_at, msg_offset), NULLs first.
 
-    The numbering is global, so it is built from per-bucket counts (bucket = bill date
-    and the minute of creation) rather than a single-partition window.
+    Ranges of the order are numbered side by side, however many bills share a date or a minute.
     """
-    bills = accepted_bills(spark, root)
-    numbered = global_row_number(bills, bill_order(), "rk",
-                                 bucket=[F.col("bill_date"), F.substring("create_at", 1, 16)])
-    return numbered.select("msg_offset", *BILL_FIELDS, "rk")
+    return ordered_row_number(accepted_bills(spark, root), bill_order()).select("msg_offset", *BILL_FIELDS, "rk")
 
 
 def earliest_per_company(spark: SparkSession, root: str, n: int = EARLIEST_PER_COMPANY) -> DataFrame:
