@@ -9,8 +9,11 @@ messages: key = the rank as CSV, value = the row as CSV (NULL value for a vacate
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ..sinks.keyed import committed_batch, read_current, replace_table
 from .runner import batch_folder, stream_id
@@ -75,30 +78,42 @@ class TopNBatchWriter:
         current.unpersist()
 
 
+def _rank_log(batch: str, n: int, columns: list[str]):
+    def run(rows: pa.Table) -> pa.Table:
+        """From rows with their ``batch`` and ``_place`` in the order of all rows to the ranks each batch changes."""
+        rows = rows.sort_by([(batch, "ascending"), ("_place", "ascending")])
+        places = rows["_place"].to_numpy()
+        row_at = np.argsort(places)
+        batches = rows[batch].to_numpy()
+        borders = [0, *(np.flatnonzero(batches[1:] != batches[:-1]) + 1), len(batches)]
+        top, changes = np.empty(0, np.int64), []
+        for begin, end in zip(borders, borders[1:]):
+            now = np.sort(np.concatenate([top, places[begin:end]]))[:n]
+            changed = np.append(np.flatnonzero(now[: len(top)] != top), np.arange(len(top), len(now)))
+            changes.append((np.full(len(changed), begin), changed + 1, row_at[now[changed] - 1]))
+            top = now
+        first, ranks, occupants = (np.concatenate(part) for part in zip(*changes))
+        taken = rows.select(columns).take(occupants)
+        return pa.Table.from_arrays([rows[batch].take(first), pa.array(ranks), *taken.columns], names=[batch, "rk", *columns])
+
+    return run
+
+
 def top_n_change_log(rows: DataFrame, batch: str, order_fn, n: int, id_col: str,
                      columns: list[str]) -> DataFrame:
     """Batch form of the change log, with ``batch`` (a DATE) as the micro-batch of each row.
 
     A row can only be in the top N after batch ``b`` if it is in the top N of its own
     batch, so the per-batch top N (a rank filter Spark limits per task before the shuffle)
-    are the only candidates: at most N per batch whatever the data size. Each candidate is
-    carried to every later batch day, ranked there, and compared with the previous day.
+    are the only candidates: at most N per batch whatever the data size. One task then goes
+    through them batch by batch, as the stream does, and holds each candidate once.
     """
     w_batch = Window.partitionBy(batch).orderBy(*order_fn())
-    cands = rows.withColumn("_r", F.row_number().over(w_batch)).where(F.col("_r") <= n).drop("_r")
-    # The candidate set is bounded by N per batch, so one window over all of it is small.
-    last = F.max(batch).over(Window.partitionBy())
-    fanned = (cands.withColumn("_last", last)
-              .withColumn("_b", F.explode(F.sequence(F.col(batch), F.col("_last"))))
-              .drop("_last"))
-    w_b = Window.partitionBy("_b").orderBy(*order_fn())
-    ranked = (fanned.withColumn("rk", F.row_number().over(w_b).cast("bigint")).where(F.col("rk") <= n)
-              .select(F.col("_b").alias(batch), "rk", id_col, *columns))
-    # A rank, once filled, stays filled on every later day, so the previous row of the
-    # same rank is the previous day's occupant (NULL on the day the rank first fills).
-    prev_id = F.lag(id_col).over(Window.partitionBy("rk").orderBy(batch))
-    changed = (ranked.withColumn("_prev_id", prev_id)
-               .where(~F.col(id_col).eqNullSafe(F.col("_prev_id"))).drop("_prev_id"))
+    cands = (rows.where(F.col(batch).isNotNull()).select(batch, id_col, *columns)
+             .withColumn("_r", F.row_number().over(w_batch)).where(F.col("_r") <= n).drop("_r"))
+    placed = cands.withColumn("_place", F.row_number().over(Window.orderBy(*order_fn())).cast("bigint"))
+    schema = StructType([cands.schema[batch], StructField("rk", LongType()), *(cands.schema[name] for name in [id_col, *columns])])
+    changed = placed.groupBy().applyInArrow(_rank_log(batch, n, [id_col, *columns]), schema)
     return changed.select(batch, "rk", F.col("rk").cast("string").alias("key"),
                           F.to_csv(F.struct(*columns)).alias("value"), id_col, *columns)
 
