@@ -73,35 +73,6 @@ def rank_rows(df: DataFrame, order: list, out: str = "rk", partition_by: list[st
     return df.withColumn(out, F.row_number().over(w).cast(dtype))
 
 
-def global_row_number(df: DataFrame, order: list, out: str = "rk",
-                      bucket: list[Column] | None = None, dtype: str = "bigint") -> DataFrame:
-    """Row number over a whole table by a total ``order`` (NULLs first) without a one-task window.
-
-    Rows are cut into ordered buckets by ``bucket`` (expressions non-decreasing in the
-    order, such as the leading order column or a prefix of it). Each row gets the count of
-    all earlier buckets, from a small aggregated table, plus its row number inside its own
-    bucket. Only one count per value of the first bucket expression passes through a single
-    partition; finer buckets are numbered within it.
-    """
-    bucket = bucket or [F.col(order[0]) if isinstance(order[0], str) else order[0]]
-    # Non-NULL, NULLs-first encoding of the bucket so that it can serve as a join key.
-    key = F.struct(*[F.struct(b.isNotNull().alias("p"), b.alias("v")).alias(f"b{i}")
-                     for i, b in enumerate(bucket)])
-    bucketed = df.withColumn("_bucket", key)
-    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    counts = counts.withColumn("_first", F.col("_bucket.b0"))
-    outer = Window.orderBy("_first").rowsBetween(UNBOUNDED, -1)
-    starts = counts.groupBy("_first").agg(F.sum("_n").alias("_sum")).select(
-        "_first", F.coalesce(F.sum("_sum").over(outer), F.lit(0)).alias("_start"))
-    before = Window.partitionBy("_first").orderBy("_bucket").rowsBetween(UNBOUNDED, -1)
-    offsets = (counts.withColumn("_in", F.coalesce(F.sum("_n").over(before), F.lit(0))).join(starts, on="_first")
-               .select("_bucket", (F.col("_start") + F.col("_in")).alias("_off")))
-    inner = Window.partitionBy("_bucket").orderBy(*_cols(order))
-    return (bucketed.join(offsets, on="_bucket", how="left")
-            .withColumn(out, (F.col("_off") + F.row_number().over(inner)).cast(dtype))
-            .drop("_bucket", "_off"))
-
-
 def ordered_row_number(df: DataFrame, order: list[Column], out: str = "rk") -> DataFrame:
     """1-based row number over a whole table by any total ``order``.
 

@@ -3,21 +3,19 @@
 Each landed file is one stretch of the stream: records end at every separator, an empty
 record between two separators is kept, and an unterminated last record is kept too.
 
-``delimited_records`` keeps the order: every file is read whole by one task (bounded by
-the landing batch size) and cut with ``posexplode``, and the position of a record in the
-whole stream comes from per-file counts (one small row per file) plus its position in its
-file; files are ordered by name. ``delimited_lines`` is the splittable reader for large
-files whose record order does not matter.
+Files of any size are split over tasks. ``delimited_records`` keeps the order: each split is stored
+with the places of its records, and one small row per split tells how many records lie before it;
+files are ordered by name. ``delimited_lines`` is for records whose order does not matter.
+A byte order mark at the start of a file is left out.
 """
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
-from ..operators.running import global_row_number
+from ..session import fresh_dir
 
 
 def delimited_lines(spark: SparkSession, path: str, sep: str = "\n") -> DataFrame:
@@ -26,13 +24,23 @@ def delimited_lines(spark: SparkSession, path: str, sep: str = "\n") -> DataFram
 
 
 def delimited_records(spark: SparkSession, path: str, sep: str = "\n") -> DataFrame:
-    """Records as ``(seq, file, pos, value)`` with ``seq`` the 1-based position in the stream."""
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file"), F.col("value").alias("_text"))
-    parts = files.select("file", F.size(F.split("_text", re.escape(sep), -1)).alias("_n"),
-                         F.posexplode(F.split("_text", re.escape(sep), -1)).alias("_p", "value"))
-    # A separator at the very end of a file terminates the last record; it does not open one.
-    records = parts.where(~((F.col("_p") == F.col("_n") - 1) & (F.col("value") == "")))
-    records = records.select("file", (F.col("_p") + 1).cast("bigint").alias("pos"), "value")
-    numbered = global_row_number(records, ["file", "pos"], "seq", bucket=[F.col("file")])
-    return numbered.select("seq", "file", "pos", "value")
+    """Records as ``(seq, file, pos, value)``: the 1-based positions in the stream and in the file.
+
+    The records are stored in the session's shared folder, since a second pass over the files might
+    split them differently.
+    """
+    stored = fresh_dir(spark, "delimited")
+    delimited_lines(spark, path, sep).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_place")).write.parquet(stored)
+    records = spark.read.parquet(stored)
+    splits = records.groupBy("file", "_start").agg(F.count(F.lit(1)).alias("_rows"), F.min("_place").alias("_first"))
+
+    def before(window: WindowSpec) -> Column:
+        return F.coalesce(F.sum("_rows").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    starts = splits.select("file", "_start", "_first", before(Window.orderBy("file", "_start")).alias("_in_stream"),
+                           before(Window.partitionBy("file").orderBy("_start")).alias("_in_file"))
+    place = F.col("_place") - F.col("_first") + 1
+    return records.join(starts, on=["file", "_start"]).select(
+        (F.col("_in_stream") + place).alias("seq"), "file", (F.col("_in_file") + place).alias("pos"), "value")

@@ -11,7 +11,7 @@ from tallyflow.functions.text import row_key, shift_date
 from tallyflow.operators import ledger as L
 from tallyflow.operators.changelog import snapshot_by_key, snapshot_multiset
 from tallyflow.operators.ingest import changelog_ingest, csv_ingest, explode_elements, json_ingest
-from tallyflow.operators.running import global_row_number, keyed_running_sum, previous_value, running_sum
+from tallyflow.operators.running import keyed_running_sum, ordered_row_number, previous_value, running_sum
 from tallyflow.operators.transforms import filter_rows, keyed_reduce, tokenize, unnest_rows
 from tallyflow.sources.calendar import date_dimension, entity_date_spine, register_date_range
 
@@ -121,11 +121,11 @@ def test_keyed_running_sum_blocks_and_null_keys(spark):
     assert got == expect
 
 
-def test_global_row_number(spark):
+def test_ordered_row_number(spark):
     rows = [(i, None if i % 5 == 0 else f"d{i % 3}", f"c{i % 4}") for i in range(30)]
     df = spark.createDataFrame(rows, "off long, d string, c string")
     order = [F.col("d").asc_nulls_first(), F.col("c").asc_nulls_first(), F.col("off")]
-    out = global_row_number(df, order, "rk", bucket=[F.col("d")])
+    out = ordered_row_number(df, order, "rk")
     got = [r.off for r in out.orderBy("rk").collect()]
     expect = [r[0] for r in sorted(rows, key=lambda r: (r[1] is not None, r[1] or "", r[2], r[0]))]
     assert got == expect
@@ -353,6 +353,25 @@ def test_delimited_records_keep_order_empties_and_tail(spark, tmp_path):
     assert got == ["x", "y", "", "z"]
 
 
+def test_delimited_records_of_split_files(spark, tmp_path):
+    from tallyflow.sources.delimited import delimited_records
+    conf = "spark.sql.files.maxPartitionBytes"
+    whole = spark.conf.get(conf)
+    for name, sep in (("one", "#"), ("two", "<>")):
+        records = [["" if i % 7 == 0 else "\u00e4 < > \n" * (i % 5) + str(i) for i in range(200 * part, 200 * part + 150)] for part in (1, 2)]
+        (tmp_path / name).mkdir()
+        for part, values in enumerate(records):
+            (tmp_path / name / f"{part}.txt").write_text(sep.join(values) + sep * part, encoding="utf-8")
+        spark.conf.set(conf, "97")  # most records lie near a border
+        try:
+            found = delimited_records(spark, str(tmp_path / name), sep).orderBy("seq").collect()
+        finally:
+            spark.conf.set(conf, whole)
+        assert [(r.seq, r.value) for r in found] == list(enumerate(sum(records, []), 1))
+        assert [r.pos for r in found] == [*range(1, 151)] * 2
+
+
+
 def test_replay_from_positions(spark):
     from tallyflow.sources.topic import kafka_starting_offsets, replay_from
     # Made-up topic records in two partitions.
