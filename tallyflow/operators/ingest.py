@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions import json as J
 from ..functions.numbers import is_strict_int, strict_int
-from ..functions.text import strip_quotes
+from ..functions.text import array_item, strip_quotes
 
 REASON = "reason"
 
@@ -52,7 +52,7 @@ def split_records(df: DataFrame, value: str, sep: str, fields: list[tuple[str, s
     parts = _literal_split(raw, sep)
     typed, in_range = {}, F.lit(True)
     for i, (name, kind) in enumerate(fields):
-        item = F.try_element_at(parts, F.lit(i + 1))
+        item = array_item(parts, i + 1)
         typed[name] = item if kind == "text" else item.try_cast(_CAST[kind])
         if kind != "text":
             in_range = in_range & typed[name].isNotNull()
@@ -87,7 +87,7 @@ def _csv_parts(line: Column) -> Column:
 
 
 def _csv_field(parts: Column, i: int) -> Column:
-    item = F.try_element_at(parts, F.lit(i))
+    item = array_item(parts, i)
     inner = strip_quotes(item)
     # An empty unquoted field is NULL; a quoted empty field is the empty string.
     return F.when(item != "", F.when(inner != item, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(item))
@@ -154,10 +154,10 @@ def changelog_ingest(df: DataFrame, value: str = "value", sep: str = "|",
     fields = fields or [("name", "text"), ("score", "int32")]
     raw = F.col(value)
     parts = _literal_split(raw, sep)
-    kind = F.try_element_at(parts, F.lit(1))
+    kind = array_item(parts, 1)
     typed, ok = {}, F.lit(True)
     for i, (name, t) in enumerate(fields, start=2):
-        item = F.try_element_at(parts, F.lit(i))
+        item = array_item(parts, i)
         if t == "text":
             typed[name] = item
         else:

@@ -191,9 +191,10 @@ def _prepare_bills(batch: DataFrame, batch_id: int, target: str) -> DataFrame:
 
 
 def top99_upsert_job(spark: SparkSession, root: str, target: str | None = None,
-                     checkpoint: str | None = None, n: int = TOP_BILLS) -> DataFrame:
+                     checkpoint: str | None = None, n: int = TOP_BILLS, publish=None) -> DataFrame:
     """Streaming: rank the earliest ``n`` bills continuously and publish changed ranks.
 
+    The upsert messages are stored below ``target``, and ``publish`` gets those of each micro-batch.
     Returns the keyed table left after the stream (one row per rank).
     """
     from ..session import fresh_dir
@@ -206,7 +207,7 @@ def top99_upsert_job(spark: SparkSession, root: str, target: str | None = None,
     schema = spark.read.parquet(table_path(root, TABLE)).schema
     stream = file_topic(spark, table_stream_path(root, TABLE), schema).select("msg_offset", "value")
     writer = stream.writeStream.foreachBatch(
-        TopNBatchWriter(target, bill_order, n, "msg_offset", TOP_COLUMNS, prepare=_prepare_bills))
+        TopNBatchWriter(target, bill_order, n, "msg_offset", TOP_COLUMNS, prepare=_prepare_bills, publish=publish))
     run(writer, checkpoint)
     from ..sinks.keyed import read_current
     return read_current(spark, f"{target}/top").select("rk", *TOP_COLUMNS)

@@ -39,15 +39,21 @@ def rank_changes(previous: DataFrame | None, current: DataFrame, id_col: str, co
 
 
 class TopNBatchWriter:
-    """``foreachBatch`` callback: fold a batch into the stored top N and log changed ranks."""
+    """``foreachBatch`` callback: fold a batch into the stored top N and log changed ranks.
 
-    def __init__(self, target: str, order_fn, n: int, id_col: str, columns: list[str], prepare=None):
+    ``publish`` gets the key/value messages of each batch, to send them to a topic for instance (see
+    :func:`tallyflow.sinks.upsert_log.upsert_log_sink`). A batch repeated after a failure publishes
+    its messages again, which leaves the last value of every key as it is.
+    """
+
+    def __init__(self, target: str, order_fn, n: int, id_col: str, columns: list[str], prepare=None, publish=None):
         self.target = target.rstrip("/")
         self.order_fn = order_fn
         self.n = n
         self.id_col = id_col
         self.columns = columns
         self.prepare = prepare
+        self.publish = publish
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -74,6 +80,8 @@ class TopNBatchWriter:
         current = top_n(candidates, self.order_fn(), self.n).cache()
         changes = rank_changes(previous, current, self.id_col, self.columns)
         changes.write.mode("overwrite").parquet(batch_folder(batch, batch_id, self.target, "changes"))
+        if self.publish:
+            self.publish(changes.select("key", "value"))
         replace_table(current, table, (stream, batch_id))
         current.unpersist()
 

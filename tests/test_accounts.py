@@ -11,9 +11,12 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tallyflow.operators.running import ordered_row_number
+from tallyflow.operators.transforms import project
 from tallyflow.plans import accounts, shop_accounts
+from tallyflow.sinks.upsert_log import upsert_log_sink
 from tallyflow.streaming.runner import file_topic, run
 from tallyflow.streaming.running import PreviousValueWriter, summed_rows
+from tallyflow.streaming.top_n import TopNBatchWriter
 
 
 def rows_of(df, *columns):
@@ -75,3 +78,21 @@ def test_row_numbers_of_one_value_shared_by_most_rows(spark):
     want = sorted(rows, key=lambda row: (row[1] is not None, -row[2], row[0]))
     assert [tuple(row) for row in ordered_row_number(table, order).orderBy("rk").collect()] == [(*row, i + 1) for i, row in enumerate(want)]
     assert ordered_row_number(table.limit(0), order).count() == 0
+
+
+def test_published_rank_messages_lead_to_the_final_ranking(spark):
+    folder = tempfile.mkdtemp(prefix="ranks-")
+    batches = [[(5, 50), (6, 60)], [(1, 10), (7, 70)], [(2, 55), (1, 10)], [(9, 99)]]
+    sent = iter(range(len(batches)))
+    writer = TopNBatchWriter(f"{folder}/target", lambda: [F.col("amount")], 3, "id", ["amount"],
+                             publish=lambda messages: upsert_log_sink(messages, f"{folder}/log/part={next(sent)}"))
+    for batch_id, rows in enumerate(batches):
+        writer(spark.createDataFrame(rows, "id long, amount long"), batch_id)
+    log = spark.read.parquet(f"{folder}/log")
+    assert rows_of(log.groupBy("key").agg(F.max_by("value", "part").alias("value")), "key", "value") == [("1", "10"), ("2", "50"), ("3", "55")]
+    assert log.count() == 2 + 3 + 1
+
+
+def test_project_takes_columns_and_expressions(spark):
+    people = spark.createDataFrame([("Ida", 3)], "name string, age int")
+    assert tuple(project(people, "upper(name) AS name", (F.col("age") + 1).alias("next"), "age").first()) == ("IDA", 4, 3)
