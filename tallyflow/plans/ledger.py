@@ -31,6 +31,11 @@ def _entries(spark: SparkSession, root: str, *keep: str) -> DataFrame:
     return L.valid_entries(_raw(spark, root, *keep), keep=keep)
 
 
+def _records(spark: SparkSession, root: str) -> int:
+    """Number of landed records; the files hold it, so no record is read."""
+    return read_table(spark, root, TABLE).count()
+
+
 def entry_parse(spark: SparkSession, root: str) -> DataFrame:
     """Typed ledger entries by position, with source partition and broker time."""
     entries = L.distinct_entries(_entries(spark, root, "msg_partition", "msg_ts"))
@@ -73,7 +78,7 @@ def arrival_balance_stream(spark: SparkSession, root: str, target: str | None =
 
 def restated_balance(spark: SparkSession, root: str, span: int = L.DEFAULT_SPAN) -> DataFrame:
     """Balance with back-dated entries at their bill date, plus the day's closing balance."""
-    out = L.balances(_entries(spark, root), span, arrival=None)
+    out = L.balances(_entries(spark, root), span, arrival=None, expected=_records(spark, root))
     return out.select(*L.ENTRY_COLUMNS, "balance", "day_close_balance")
 
 
@@ -138,7 +143,7 @@ def account_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def restatement_impact(spark: SparkSession, root: str, span: int = L.DEFAULT_SPAN) -> DataFrame:
     """Per account: back-dated entries, entries whose balance restatement changed, largest change."""
-    both = L.balances(_entries(spark, root), span, day_close=None)
+    both = L.balances(_entries(spark, root), span, day_close=None, expected=_records(spark, root))
     diff = F.abs(F.col("balance") - F.col("arrival_balance"))
     return both.groupBy("account").agg(
         F.count_if(F.col("created_on") != F.col("bill_date")).alias("backdated"),
@@ -201,7 +206,9 @@ def restate_by_batch(spark: SparkSession, root: str, first_month: str = BATCH_FI
               .withColumn("batch_month", F.explode(F.sequence(F.greatest(delivered, first), last,
                                                               F.expr("INTERVAL 1 MONTH"))))
               .drop("msg_ts"))
-    out = L.balances(fanned, span, keys=("batch_month", "account"), arrival=None, day_close=None)
+    months = (int(last_month[:4]) - int(first_month[:4])) * 12 + int(last_month[5:7]) - int(first_month[5:7]) + 1
+    out = L.balances(fanned, span, keys=("batch_month", "account"), arrival=None, day_close=None,
+                     expected=_records(spark, root) * months)
     return out.select("batch_month", "account", "seq", "balance")
 
 

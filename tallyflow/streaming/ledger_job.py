@@ -128,7 +128,8 @@ def stored_ledger(spark: SparkSession, target: str, first: int | None = None, la
         entries = entries.where((F.col("bill_date") >= first) & (F.col("bill_month") >= bill_month(F.lit(first))))
     if last is not None:
         entries = entries.where((F.col("bill_date") <= last) & (F.col("bill_month") <= bill_month(F.lit(last))))
-    ledger = L.balances(entries.select(*L.ENTRY_COLUMNS), span, arrival=None, day_close=None)
+    ledger = L.balances(entries.select(*L.ENTRY_COLUMNS), span, arrival=None, day_close=None,
+                        expected=entries.count())
     if first is not None:
         opening = (_totals(spark, target).where(F.col("bill_date") < first)
                    .groupBy("account").agg(F.sum("amount").alias("_open")))

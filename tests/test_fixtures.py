@@ -87,6 +87,16 @@ def test_expiring_balance(spark):
     assert balances_by_seq(arrival, "arrival_balance") == list(range(1, 105))
 
 
+def most_in_a_task(df):
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_large_ledgers_are_spread_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(L, "ENTRIES_PER_TASK", 50)
+    entries = ledger_rows(spark, [(f"A{i % 100}", 1, 1, 1) for i in range(2000)])
+    assert most_in_a_task(L.blocked_entries(entries, expected=2000)) < 200
+
+
 def test_malformed_ledger_lines(spark):
     # Made-up dirty lines: each is rejected for the reason given.
     lines = [("", "empty"), (None, "empty"), ("A,1,2", "too_few_fields"), ("A,1,2,abc", "bad_number"),
