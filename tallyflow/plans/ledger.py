@@ -53,7 +53,8 @@ def entry_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def arrival_balance(spark: SparkSession, root: str, span: int = L.DEFAULT_SPAN) -> DataFrame:
     """Running balance per account in arrival order, as the keyed state emits it."""
-    out = L.balances(_entries(spark, root), span, restated=None, day_close=None, arrival="balance")
+    out = L.balances(_entries(spark, root), span, restated=None, day_close=None, arrival="balance",
+                     expected=_records(spark, root))
     return out.select(*L.ENTRY_COLUMNS, "balance")
 
 

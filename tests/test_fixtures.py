@@ -13,8 +13,11 @@ from tallyflow.operators.changelog import snapshot_by_key, snapshot_multiset
 from tallyflow.operators.ingest import changelog_ingest, csv_ingest, explode_elements, json_ingest
 from tallyflow.operators.running import keyed_running_sum, ordered_row_number, previous_value, running_sum
 from tallyflow.operators.transforms import filter_rows, keyed_reduce, tokenize, unnest_rows
+from tallyflow.plans import ledger
 from tallyflow.sources.calendar import date_dimension, entity_date_spine, register_date_range
 
+from .oracle import data_root
+
 
 def ledger_rows(spark, rows):
     data = [(f"{a},{c},{b},{amt}", i) for i, (a, c, b, amt) in enumerate(rows)]
@@ -97,6 +100,11 @@ def test_large_ledgers_are_spread_over_more_tasks(spark, monkeypatch):
     assert most_in_a_task(L.blocked_entries(entries, expected=2000)) < 200
 
 
+def test_arrival_balances_are_spread_by_the_size_of_the_ledger(spark, monkeypatch):
+    monkeypatch.setattr(L, "ENTRIES_PER_TASK", 50)
+    assert most_in_a_task(ledger.arrival_balance(spark, data_root("sf0.001"))) < 300
+
+
 def test_malformed_ledger_lines(spark):
     # Made-up dirty lines: each is rejected for the reason given.
     lines = [("", "empty"), (None, "empty"), ("A,1,2", "too_few_fields"), ("A,1,2,abc", "bad_number"),
