@@ -92,7 +92,7 @@ def backdated_entries(spark: SparkSession, root: str) -> DataFrame:
 def expiring_balance(spark: SparkSession, root: str, max_events: int = EXPIRY_EVENTS,
                      span: int = L.DEFAULT_SPAN) -> DataFrame:
     """Arrival balance whose per-account state is cleared after every ``max_events`` entries."""
-    out = L.expiring_balance(_entries(spark, root), max_events, span)
+    out = L.expiring_balance(_entries(spark, root), max_events, span, expected=_records(spark, root))
     return out.select(*L.ENTRY_COLUMNS, "balance")
 
 

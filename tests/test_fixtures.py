@@ -105,6 +105,11 @@ def test_arrival_balances_are_spread_by_the_size_of_the_ledger(spark, monkeypatc
     assert most_in_a_task(ledger.arrival_balance(spark, data_root("sf0.001"))) < 300
 
 
+def test_expiring_balances_are_spread_by_the_size_of_the_ledger(spark, monkeypatch):
+    monkeypatch.setattr(L, "ENTRIES_PER_TASK", 50)
+    assert most_in_a_task(ledger.expiring_balance(spark, data_root("sf0.001"))) < 300
+
+
 def test_malformed_ledger_lines(spark):
     # Made-up dirty lines: each is rejected for the reason given.
     lines = [("", "empty"), (None, "empty"), ("A,1,2", "too_few_fields"), ("A,1,2,abc", "bad_number"),
