@@ -6,9 +6,11 @@ probability equal to their weighted Jaccard similarity. Texts that agree in all
 candidates. In rounds, members of each bucket lead it: they are compared with those that aren't in their
 group yet. A pair is linked if its weighted Jaccard similarity, computed in full, is at least 0.8. The
 most central member of each group leads first, and a bucket is finished when all members that haven't
-led it are in one group. A group of n copies so costs about n comparisons and not n², and no candidates
-of different groups are left out. The groups are the connected components of the links; equal texts
-always belong together.
+led it are in one group. After the first round it is known how much of a text's weight lies in shingles
+that no other open candidate has. These limit how similar it can be to any text, so pairs that cannot
+reach 0.8 are never formed, and texts that cannot reach it with anything are done. A group of n copies
+so costs about n comparisons and not n², and no links between candidates are lost. The groups are the
+connected components of the links; equal texts always belong together.
 """
 
 from __future__ import annotations
@@ -34,6 +36,10 @@ LEADERS, GROWTH = 2, 16
 #: Pairs that share fewer of all samples are not compared in full: a pair at the least similarity
 #: shares 29 on average and fewer than this once in 10,000 times.
 SHARED_SAMPLES = 18
+#: Pairs whose texts are held as shingles at a time.
+COMPARED = 2000
+#: Sums of weights may differ by this share, as they are added up in any order.
+ROUNDING = 1e-9
 #: Shingles that are sampled at a time; a longer text is sampled at once.
 CACHED_SHINGLES = 1 << 15
 
@@ -105,13 +111,18 @@ class WeightedSampler:
         return result
 
 
-def _signed(texts: pa.Array, sampler: WeightedSampler, idf: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(row numbers, signatures) of the texts that have words."""
+def _weighted(texts: pa.Array, idf: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(row number, shingle, weight) of the distinct shingles of the texts that have words."""
     for row, data, rows in text_slices(texts):
         owner, shingles, times = _shingles(data, rows)
         if len(owner):
-            weights = times * idf[(shingles % np.uint64(SLOTS)).astype(np.int64)]
-            yield np.unique(owner) + row, sampler.signatures(owner, shingles, weights).view(np.uint64)
+            yield owner + row, shingles, times * idf[(shingles % np.uint64(SLOTS)).astype(np.int64)]
+
+
+def _signed(texts: pa.Array, sampler: WeightedSampler, idf: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(row numbers, signatures) of the texts that have words."""
+    for owner, shingles, weights in _weighted(texts, idf):
+        yield np.unique(owner), sampler.signatures(owner, shingles, weights).view(np.uint64)
 
 
 def _bands(idf: Callable[[], np.ndarray]):
@@ -134,13 +145,30 @@ def _bands(idf: Callable[[], np.ndarray]):
 
 def _sketches(idf: Callable[[], np.ndarray]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """From (key, text) to (key, text, shortened signature); all texts have words."""
+        """From (key, text) to (key, text, shortened signature, weight); all texts have words."""
         sampler = WeightedSampler()
         for batch in batches:
-            for rows, signature in _signed(batch.column(1), sampler, idf()):
-                short = (mix(signature) >> np.uint64(33)).astype(np.int32)
+            for owner, shingles, weights in _weighted(batch.column(1), idf()):
+                rows, firsts = np.unique(owner, return_index=True)
+                short = (mix(sampler.signatures(owner, shingles, weights).view(np.uint64)) >> np.uint64(33)).astype(np.int32)
                 sketch = pa.ListArray.from_arrays(np.arange(0, short.size + 1, short.shape[1], dtype=np.int32), short.ravel())
-                yield pa.RecordBatch.from_arrays([*batch.take(pa.array(rows)).columns, sketch], names=["key", "text", "sketch"])
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.take(pa.array(rows)).columns, sketch, pa.array(np.add.reduceat(weights, firsts))],
+                    names=["key", "text", "sketch", "weight"],
+                )
+
+    return run
+
+
+def _shingle_weights(idf: Callable[[], np.ndarray]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """From (key, text) to (key, shingle, weight)."""
+        for batch in batches:
+            keys = batch.column(0).to_numpy()
+            for owner, shingles, weights in _weighted(batch.column(1), idf()):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys[owner]), pa.array(shingles.view(np.int64)), pa.array(weights)], names=["key", "shingle", "weight"]
+                )
 
     return run
 
@@ -155,23 +183,16 @@ def weighted_jaccard(one: tuple[np.ndarray, np.ndarray], two: tuple[np.ndarray,
 def _verifier(idf: Callable[[], np.ndarray]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """From (leader, leader's text, member, member's text) to the pairs that are similar enough."""
-        slots = idf()
-
-        def weighted(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-            _, data, rows = next(text_slices(text))
-            _, shingles, times = _shingles(data, rows)
-            return shingles, times * slots[(shingles % np.uint64(SLOTS)).astype(np.int64)]
-
-        known: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        for batch in batches:
-            leaders, members, linked = batch.column(0).to_pylist(), batch.column(2).to_pylist(), []
-            for i in range(batch.num_rows):
-                if (leader := leaders[i]) not in known:
-                    if len(known) == 100:
-                        known.clear()
-                    known[leader] = weighted(batch.column(1).slice(i, 1))
-                if weighted_jaccard(known[leader], weighted(batch.column(3).slice(i, 1))) >= SIMILARITY:
-                    linked.append((leader, members[i]))
+        for batch in (batch.slice(i, COMPARED) for batch in batches for i in range(0, batch.num_rows, COMPARED)):
+            leaders, members = batch.column(0).to_numpy(), batch.column(2).to_numpy()
+            keys, firsts = np.unique(np.concatenate([leaders, members]), return_index=True)
+            texts = pa.concat_arrays([batch.column(1), batch.column(3)]).take(pa.array(firsts))
+            sets = {}  # each text is cut into shingles once, however many pairs it is in
+            for owner, shingles, weights in _weighted(texts, idf()):
+                rows, starts = np.unique(owner, return_index=True)
+                sets |= zip(keys[rows].tolist(), zip(np.split(shingles, starts[1:]), np.split(weights, starts[1:]), strict=True), strict=True)
+            pairs = zip(leaders.tolist(), members.tolist(), strict=True)
+            linked = [pair for pair in pairs if weighted_jaccard(sets[pair[0]], sets[pair[1]]) >= SIMILARITY]
             one, two = zip(*linked, strict=True) if linked else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(one, pa.int64()), pa.array(two, pa.int64())], names=["one", "two"])
 
@@ -209,6 +230,27 @@ def _next_leaders(members: DataFrame, most: int) -> DataFrame:
     return ranked.where(F.col("rank") <= most).select("bucket", "place", F.col("root").alias("leader_root"))
 
 
+def _within_reach(one: str, two: str) -> Column:
+    """Whether two members can be similar enough, by their weights and what they may share at most."""
+    shared = F.least(f"{one}.common", f"{two}.common")
+    return shared * (1 + SIMILARITY) >= (F.col(f"{one}.weight") + F.col(f"{two}.weight")) * (SIMILARITY - ROUNDING)
+
+
+def _still_open(members: DataFrame, wording: DataFrame, idf: Callable[[], np.ndarray]) -> DataFrame:
+    """Members of unfinished buckets that can be similar enough to others, with their weights filled in."""
+    several = members.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most")
+    members = members.join(several.select("bucket"), "bucket")
+    texts = wording.join(members.select("key").distinct(), "key", "left_semi").select("key", "text")
+    shingles = texts.mapInArrow(_shingle_weights(idf), "key bigint, shingle bigint, weight double")
+    # A shingle of a single text leaves that text's key and weight as the least ones.
+    shingles = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("key").alias("key"), F.min("weight").alias("weight"))
+    own = shingles.where("n = 1").groupBy("key").agg(F.sum("weight").alias("own"))
+    reach = wording.select("key", "weight").join(own, "key", "left").withColumn("common", F.col("weight") - F.coalesce("own", F.lit(0.0)))
+    reach = reach.where(F.col("common") >= F.col("weight") * (SIMILARITY - ROUNDING)).select("key", "weight", "common")
+    place = F.struct("place.met", "key", "weight", "common").alias("place")
+    return members.join(reach, "key").select("bucket", "key", place, "led")
+
+
 def near_duplicate_groups(documents: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """(key, text_key, group_id, group_size) of every document; group_id is the least key of its group.
 
@@ -232,26 +274,29 @@ def near_duplicate_groups(documents: DataFrame, text: str = "text", key: str = "
     shared = banded.join(shared, "bucket")
     # The text that others were copied from shares more bands with more texts than its copies do.
     central = shared.groupBy("key").agg(F.sum("n").alias("met"))
-    buckets = shared.join(central, "key").select("bucket", "key", F.struct("met", "key").alias("place"), F.lit(False).alias("led"))
+    # Weights of 0 stand for unknown ones: such members are compared with all.
+    place = F.struct("met", "key", F.lit(0.0).alias("weight"), F.lit(0.0).alias("common")).alias("place")
+    buckets = shared.join(central, "key").select("bucket", "key", place, F.lit(False).alias("led"))
     buckets = stored(buckets, "buckets")
 
     # One copy of each candidate; other copies are left out before the shuffle.
     wording = texts.groupBy("text_key").agg(F.first("text").alias("text"))
     wording = wording.join(central.withColumnRenamed("key", "text_key"), "text_key", "left_semi")
-    sketched = wording.mapInArrow(_sketches(lambda: idf.value), "key bigint, text string, sketch array<int>")
+    sketched = wording.mapInArrow(_sketches(lambda: idf.value), "key bigint, text string, sketch array<int>, weight double")
     wording = stored(sketched, "candidates")
     discard(banded)
-    leading, following = (wording.toDF(one, f"{one}_text", f"{one}_sketch") for one in ("leader", "member"))
+    leading, following = (wording.drop("weight").toDF(one, f"{one}_text", f"{one}_sketch") for one in ("leader", "member"))
     same = F.filter(F.zip_with("leader_sketch", "member_sketch", lambda a, b: a == b), lambda equal: equal)
     links, roots, most = None, None, LEADERS
     while True:
-        members = _rooted(buckets, roots)
+        before_round, members = buckets, _rooted(buckets, roots)
         leaders = stored(_next_leaders(members, most), "leaders")
         if leaders.isEmpty():
             discard(leaders)
             break
         pairs = (  # those that have led were compared with all others
             members.where("NOT led").join(leaders.withColumnRenamed("place", "leader"), "bucket").where("root <> leader_root")
+            .where(_within_reach("leader", "place"))
             .select(F.col("leader.key").alias("leader"), F.col("key").alias("member")).distinct()
         )
         alike = (
@@ -271,7 +316,8 @@ def near_duplicate_groups(documents: DataFrame, text: str = "text", key: str = "
                 discard(before)
         now_led = leaders.select("bucket", "place", F.lit(True).alias("now"))
         buckets = buckets.join(leaders.select("bucket").distinct(), "bucket").join(now_led, ["bucket", "place"], "left")
-        buckets = stored(buckets.select("bucket", "key", "place", (F.col("led") | F.col("now").isNotNull()).alias("led")), "buckets", instead_of=buckets)
+        buckets = buckets.select("bucket", "key", "place", (F.col("led") | F.col("now").isNotNull()).alias("led"))
+        buckets = stored(_still_open(_rooted(buckets, roots), wording, lambda: idf.value), "buckets", instead_of=before_round)
         discard(leaders)
         most *= GROWTH
     discard(buckets)

@@ -213,6 +213,20 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
     assert not missed
 
 
+def test_texts_too_different_from_all_others_are_not_compared_further(spark):
+    rng = random.Random(11)
+    base = prose(rng, 300)
+    texts = [" ".join(base), " ".join([*base[:-1], "end"])]
+    for i in range(40):  # each has a quarter of its shingles for itself
+        texts.append(" ".join(f"own{i}" if at % 20 == 10 else word for at, word in enumerate(base)))
+    wording = spark.createDataFrame([(i, text, float(len(set(zip(*(text.split()[k:] for k in range(5)))))))
+                                     for i, text in enumerate(texts)], "key bigint, text string, weight double")
+    members = wording.selectExpr("1L AS bucket", "key", "key AS root", "struct(1L AS met, key) AS place", "false AS led")
+    ones = np.ones(neardup.SLOTS)
+    left = neardup._still_open(members, wording, lambda: ones).collect()
+    assert sorted(row.key for row in left) == [0, 1]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(9)] + [(20, i) for i in range(21, 40)] + [(50, 50)]
     roots = {row.node: row.root for row in components.connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
