@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from llm.batches import add_text_columns
 
 #: Words whose ids a task remembers; the memory is emptied when it is full.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 #: Fragments of more symbols are merged with a queue of pairs.
 LONG_FRAGMENT = 64
 _NEVER = 1 << 60
@@ -104,21 +104,23 @@ class ForcedBoundaryBpe:
             offer(i)
         return [s for s in symbols if s]
 
-    def fragment_tokens(self, fragment: str, ends_word: bool) -> list[str]:
+    def fragment_tokens(self, fragment: str, ends_word: bool, remember: bool) -> list[str]:
         key = fragment + self.suffix if ends_word else fragment
         if (tokens := self.fragments.get(key)) is None:
             symbols = [*fragment[:-1], fragment[-1] + self.suffix if ends_word else fragment[-1]]
             tokens = self.merge(symbols)
-            if len(self.fragments) >= REMEMBERED:
-                self.fragments.clear()
-            self.fragments[key] = tokens
+            if remember:
+                if len(self.fragments) >= REMEMBERED:
+                    self.fragments.clear()
+                self.fragments[key] = tokens
         return tokens
 
     def encode_word(self, word: str) -> tuple[bytes, str]:
         """The 32-bit ids of a word, and its tokens joined by spaces."""
         parts = self.cuts("".join([self.letters[b] for b in word.encode()]))
-        tokens = [t for part in parts[:-1] for t in self.fragment_tokens(part, False)]
-        tokens += self.fragment_tokens(parts[-1], True)
+        several = len(parts) > 1  # a whole word is remembered as such
+        tokens = [t for part in parts[:-1] for t in self.fragment_tokens(part, False, several)]
+        tokens += self.fragment_tokens(parts[-1], True, several)
         if len(self.words) >= REMEMBERED:
             self.words.clear()
         self.words[word] = found = array("i", [self.ids[t] for t in tokens]).tobytes(), " ".join(tokens)

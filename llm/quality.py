@@ -27,6 +27,8 @@ FEATURES = 1 << 18
 LEVELS = 44
 #: Documents in the training sample, about.
 SAMPLE = 10_000
+#: Features of the sample that are added up at a time.
+BLOCK = 1 << 17
 #: At least this share of the sample has weak labels only.
 WEAK_SHARE = 0.2
 #: What a weakly labelled document counts in comparison with a reviewed one.
@@ -157,6 +159,15 @@ def _featurizer() -> Callable[[pa.Array], list[pa.Array]]:
     return run
 
 
+def _sums(at: np.ndarray, values: np.ndarray, of: np.ndarray, size: int) -> np.ndarray:
+    """For each place in `at`, the sum of the `values` that `of` names, in blocks so that memory stays small."""
+    sums = np.zeros(size)
+    for begin in range(0, len(at), BLOCK):
+        block = slice(begin, begin + BLOCK)
+        np.add.at(sums, at[block].astype(np.intp), values[of[block]])
+    return sums
+
+
 def train_scorer(
     targets: np.ndarray, rows: np.ndarray, features: np.ndarray, importance: np.ndarray | None = None, rounds: int = 200
 ) -> np.ndarray:
@@ -172,19 +183,20 @@ def train_scorer(
     n = importance.sum()
     if not n:
         return weights
-    spread = np.bincount(features, minlength=FEATURES)
-    unfit = np.bincount(features, (targets * importance)[rows], FEATURES)
-    fit = np.bincount(features, ((1 - targets) * importance)[rows], FEATURES)
+    spread = _sums(features, np.ones(len(targets)), rows, FEATURES)
+    unfit = _sums(features, targets * importance, rows, FEATURES)
+    fit = _sums(features, (1 - targets) * importance, rows, FEATURES)
     seen, total = np.stack([unfit, fit]) + 1, np.array([targets @ importance, (1 - targets) @ importance]) + 2
     ratio = np.abs(np.log(seen[0] / total[0]) - np.log(seen[1] / total[1]))
     scale = np.clip(ratio - 2 * np.sqrt((1 / seen).sum(axis=0)), 0, 1)  # less two standard errors
     scale[:LEVELS] = 1
     used = (spread >= 10) & (scale > 0) | (np.arange(FEATURES) < LEVELS)
-    rows, features = rows[used[features]], features[used[features]]
+    kept = used[features]
+    rows, features = rows[kept], features[kept]
     for _ in range(rounds):
-        scores = np.bincount(rows, (weights[:-1] * scale)[features], len(targets)) + weights[-1]
+        scores = _sums(rows, weights[:-1] * scale, features, len(targets)) + weights[-1]
         error = importance * (1 / (1 + np.exp(-np.clip(scores, -30, 30))) - targets)
-        slope = np.append(scale * np.bincount(features, error[rows], FEATURES), error.sum()) / n
+        slope = np.append(scale * _sums(features, error, rows, FEATURES), error.sum()) / n
         slope[:-1] += 1e-4 * weights[:-1]
         squares += slope**2
         weights -= 4 * slope / np.sqrt(squares)
@@ -196,10 +208,8 @@ def _trainer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([("target", pa.float64()), ("importance", pa.float64()), ("features", pa.list_(pa.int32()))])
     table = pa.Table.from_batches(batches, schema).combine_chunks()
     features = table["features"].combine_chunks()
-    rows = np.repeat(np.arange(len(features)), features.value_lengths().to_numpy())
-    weights = train_scorer(
-        table["target"].to_numpy(), rows, features.flatten().to_numpy().astype(np.int64), table["importance"].to_numpy()
-    )
+    rows = np.repeat(np.arange(len(features), dtype=np.int32), features.value_lengths().to_numpy())
+    weights = train_scorer(table["target"].to_numpy(), rows, features.flatten().to_numpy(), table["importance"].to_numpy())
     yield pa.RecordBatch.from_arrays([pa.array([weights.tolist()], pa.list_(pa.float64()))], names=["weights"])
 
 

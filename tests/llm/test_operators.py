@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from array import array
 
 import numpy as np
@@ -168,6 +169,28 @@ def test_nearest_codes_match_brute_force(spark):
         assert [found[query][rank] for rank in range(1, 5)] == nearest
 
 
+def test_training_needs_little_more_memory_than_its_sample(monkeypatch):
+    monkeypatch.setattr(quality, "FEATURES", 1 << 10)
+    rng = np.random.default_rng(12)
+    rows = np.repeat(np.arange(2000, dtype=np.int32), 1000)
+    features = rng.integers(0, 1 << 10, len(rows)).astype(np.int32)
+    targets = rng.random(2000)
+    tracemalloc.start()
+    weights = quality.train_scorer(targets, rows, features, rounds=2)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert weights.any()
+    assert peak < 1.2 * (rows.nbytes + features.nbytes)
+
+
+def test_whole_words_are_remembered_once():
+    with open(vocabulary("word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = bpe.ForcedBoundaryBpe(file.read())
+    encoder.encode("the house and the garden")
+    assert len(encoder.words) == 4
+    assert not encoder.fragments
+
+
 def test_near_duplicates_group_and_one_stays(spark):
     rng = random.Random(6)
     base, other = prose(rng, 200), prose(rng, 200)
