@@ -191,6 +191,18 @@ def test_whole_words_are_remembered_once():
     assert not encoder.fragments
 
 
+def test_words_that_come_again_are_encoded_once(monkeypatch):
+    with open(vocabulary("word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = bpe.ForcedBoundaryBpe(file.read())
+    monkeypatch.setattr(bpe, "REMEMBERED", 20)
+    merged = []
+    monkeypatch.setattr(encoder, "merge", lambda symbols, merge=encoder.merge: merged.append("".join(symbols)) or merge(symbols))
+    for i in range(100):
+        encoder.encode("garden " + "x" * (i + 1))
+    assert merged.count("garden</w>") == 1
+    assert len(encoder.words) + len(encoder.older_words) <= 20
+
+
 def test_near_duplicates_group_and_one_stays(spark):
     rng = random.Random(6)
     base, other = prose(rng, 200), prose(rng, 200)
