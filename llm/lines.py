@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from llm.words import ALPHANUMERIC, byte_classes, mix, sequence_hashes, shingle_hashes, span_hashes, text_slices, word_spans
@@ -138,43 +139,63 @@ def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(rows) - 1), sketches], names=["_other", "_sketch"])
 
 
-def similarity(data: np.ndarray, rows: np.ndarray, sketch: np.ndarray) -> float:
-    """The share of their runs of words that a single text has in common with the text of the sketch."""
-    starts, ends, owner = word_spans(data, rows, ALPHANUMERIC)
-    hashes, _ = shingle_hashes(span_hashes(data, starts, ends, ALPHANUMERIC), owner, 1, SHINGLE)
-    hashes = hashes[hashes & ((np.uint64(1) << np.uint64(sketch[0])) - np.uint64(1)) == 0]
-    own, other = np.unique((hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)), np.unique(sketch[1:])
+def similarity(runs: np.ndarray, sketch: np.ndarray) -> float:
+    """The share of its runs of words, given as hashes, that a text has in common with the text of the sketch."""
+    runs = runs[runs & ((np.uint64(1) << np.uint64(sketch[0])) - np.uint64(1)) == 0]
+    own, other = np.unique((runs >> np.uint64(32)).astype(np.uint32).view(np.int32)), np.unique(sketch[1:])
     shared = len(np.intersect1d(own, other, assume_unique=True))
     return shared / max(len(own) + len(other) - shared, 1)
 
 
-def _kept_text(text: str, lines: dict[str, np.ndarray], dropped: np.ndarray) -> str:
+def _kept_text(data: np.ndarray, starts: np.ndarray, dropped: np.ndarray) -> str:
     """The text without the dropped lines and the white space that follows them."""
-    data = text.encode("utf-8", "surrogatepass")
-    edges = [0, *lines["start"][1:], len(data)]
+    text = data.tobytes()
+    edges = [0, *starts[1:].tolist(), len(text)]
     return b"".join(
-        [data[a:b] for a, b, gone in zip(edges, edges[1:], dropped, strict=False) if not gone]
+        [text[a:b] for a, b, gone in zip(edges, edges[1:], dropped.tolist(), strict=False) if not gone]
     ).rstrip().decode("utf-8", "surrogatepass")
 
 
+def _ends(lists: pa.Array) -> np.ndarray:
+    """Where each list begins and ends in the flattened column."""
+    return np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))])
+
+
+def _without_recurring(found: pa.RecordBatch) -> Iterator[tuple[int, str | None]]:
+    """(number of dropped lines, what is left) of each text; None if it stays as it is. For the columns see _drop."""
+    templates, homes, rare = (part.to_numpy(zero_copy_only=False) for part in found.column(1).flatten().flatten())
+    others, sketches = found.column(2).to_numpy(), found.column(3).flatten().to_numpy()
+    drop_ends, sketch_ends = _ends(found.column(1)), _ends(found.column(3))
+    for row, data, rows in text_slices(found.column(0)):
+        n = len(rows) - 1
+        lines = line_templates(data, rows)
+        starts, ends, owner = word_spans(data, rows, ALPHANUMERIC)
+        runs, owner = shingle_hashes(span_hashes(data, starts, ends, ALPHANUMERIC), owner, n, SHINGLE)
+        line_ends, run_ends = (np.searchsorted(rows_of, np.arange(n + 1)) for rows_of in (lines["row"], owner))
+        for i in range(n):
+            own = {name: part[line_ends[i] : line_ends[i + 1]] for name, part in lines.items()}
+            drops = slice(drop_ends[row + i], drop_ends[row + i + 1])
+            recurring, home = recurring_lines(own, templates[drops], homes[drops], rare[drops])
+            in_other = recurring & (home == others[row + i])
+            if in_other.any():
+                sketch = sketches[sketch_ends[row + i] : sketch_ends[row + i + 1]]
+                if similarity(runs[run_ends[i] : run_ends[i + 1]], sketch) >= SIMILARITY:
+                    recurring &= ~in_other
+            changed = recurring.any()
+            yield int(recurring.sum()), _kept_text(data[rows[i] : rows[i + 1]], own["start"] - rows[i], recurring) if changed else None
+
+
 def _drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Columns: text, its templates that stay in other texts (see recurring_lines), the text that most of them stay in, its sketch, then all others."""
     for batch in batches:
-        texts, drops = batch.column(0).to_pylist(), batch.column(1)
-        counts = np.zeros(len(texts), np.int64)
-        affected = np.flatnonzero(drops.is_valid().to_numpy(zero_copy_only=False))
-        for i in affected.tolist():
-            _, data, rows = next(text_slices(batch.column(0).slice(i, 1)))
-            lines = line_templates(data, rows)
-            templates, homes, rare = (part.to_numpy(zero_copy_only=False) for part in drops[i].values.flatten())
-            recurring, home = recurring_lines(lines, templates, homes, rare)
-            if similarity(data, rows, batch.column(3)[i].values.to_numpy()) >= SIMILARITY:
-                recurring &= home != batch.column(2)[i].as_py()
-            if recurring.any():
-                texts[i] = _kept_text(texts[i], lines, recurring)
-                counts[i] = recurring.sum()
+        texts, counts = batch.column(0), np.zeros(batch.num_rows, np.int64)
+        affected = np.flatnonzero(batch.column(1).is_valid().to_numpy(zero_copy_only=False))
+        if len(affected):
+            dropped, left = zip(*_without_recurring(batch.select(range(4)).take(pa.array(affected))), strict=True)
+            counts[affected] = dropped
+            texts = pc.replace_with_mask(texts, pa.array(counts > 0), pa.array([text for text in left if text is not None], texts.type))
         yield pa.RecordBatch.from_arrays(
-            [*batch.columns[4:], pa.array(texts, batch.column(0).type), pa.array(counts)],
+            [*batch.columns[4:], texts, pa.array(counts)],
             names=[*batch.schema.names[4:], batch.schema.names[0], "dropped_lines"],
         )
 

@@ -11,6 +11,7 @@ import tracemalloc
 from array import array
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -191,6 +192,23 @@ def test_whole_words_are_remembered_once():
     assert not encoder.fragments
 
 
+def test_lines_of_a_batch_are_parsed_together(monkeypatch):
+    shared = "this sentence is in every one of them."
+    texts = [f"{shared} text {i} has {'more ' * i}words of its own here." for i in range(4)] + [None, ""]
+    first = lines.line_templates(np.frombuffer(texts[0].encode(), np.uint8), np.array([0, len(texts[0])]))["template"].view(np.int64)
+    drops = [[{"template": int(template), "stays_in": 9, "rare": False}] for template in (0, *[first[0]] * 3)]
+    kind = pa.list_(pa.struct([("template", pa.int64()), ("stays_in", pa.int64()), ("rare", pa.bool_())]))
+    others, sketches = pa.array([9] * 4 + [None] * 2), pa.array([[0, 1]] * 4 + [None] * 2, pa.list_(pa.int32()))
+    columns = [pa.array(texts), pa.array(drops + [None] * 2, kind), others, sketches]
+    batch = pa.RecordBatch.from_arrays(columns, names=["text", "templates", "other", "sketch"])
+    parsed = []
+    monkeypatch.setattr(lines, "line_templates", lambda *of, parse=lines.line_templates: parsed.append(of) or parse(*of))
+    (result,) = lines._drop(iter([batch]))
+    assert result.column("text").to_pylist() == [texts[0], *(text.removeprefix(shared + " ") for text in texts[1:4]), None, ""]
+    assert result.column("dropped_lines").to_pylist() == [0, 1, 1, 1, 0, 0]
+    assert len(parsed) == 1
+
+
 def test_words_that_come_again_are_encoded_once(monkeypatch):
     with open(vocabulary("word_bpe_49k.json"), encoding="utf-8") as file:
         encoder = bpe.ForcedBoundaryBpe(file.read())
