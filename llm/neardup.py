@@ -3,14 +3,15 @@
 Texts are sets of five-word shingles weighted by term frequency times a damped inverse document
 frequency. Improved consistent weighted sampling draws signature values that two texts share with a
 probability equal to their weighted Jaccard similarity. Texts that agree in all values of a band are
-candidates. In rounds, members of each bucket lead it: they are compared with those that aren't in their
-group yet. A pair is linked if its weighted Jaccard similarity, computed in full, is at least 0.8. The
-most central member of each group leads first, and a bucket is finished when all members that haven't
-led it are in one group. After the first round it is known how much of a text's weight lies in shingles
-that no other open candidate has. These limit how similar it can be to any text, so pairs that cannot
-reach 0.8 are never formed, and texts that cannot reach it with anything are done. A group of n copies
-so costs about n comparisons and not n², and no links between candidates are lost. The groups are the
-connected components of the links; equal texts always belong together.
+candidates, and linked if their weighted Jaccard similarity, computed in full, is at least 0.8. The groups
+are the connected components of the links; equal texts always belong together.
+
+The two most central members of each bucket are compared with all others, which joins most copies of a
+text to one group. Only buckets whose other members are still in several groups go on. How much of a text's
+weight lies in shingles that no other open candidate has limits how similar it can be to any text, and
+texts that cannot reach 0.8 are done. The rest are compared in blocks: the similarities of all texts of a
+block are computed at once by matrix products, and only the groups that they form become rows, so no link
+between candidates is lost and large groups make no row for each pair.
 """
 
 from __future__ import annotations
@@ -31,8 +32,14 @@ BANDS, ROWS = 12, 3
 #: Document frequencies are counted in this many hashed slots. Rare shingles that share one make it
 #: look as if each were in a few texts of a thousand, at any size of the corpus.
 SLOTS = 1 << 18
-#: Members that lead each bucket in the first round, and how many times as many may in each further one.
-LEADERS, GROWTH = 2, 16
+#: Members of each bucket that are compared with all others first.
+LEADERS = 2
+#: Texts of a block, and their weight, which is one to two for each word. Two blocks are held at a time.
+BLOCK_TEXTS, BLOCK_WEIGHT = 1024, 1_000_000
+#: Shingles that so few texts of a block share are added up pair by pair; others go into matrix products.
+FEW = 8
+#: Shingles in a matrix product.
+COLUMNS = 1024
 #: Pairs that share fewer of all samples are not compared in full: a pair at the least similarity
 #: shares 29 on average and fewer than this once in 10,000 times.
 SHARED_SAMPLES = 18
@@ -192,52 +199,79 @@ def _verifier(idf: Callable[[], np.ndarray]):
                 rows, starts = np.unique(owner, return_index=True)
                 sets |= zip(keys[rows].tolist(), zip(np.split(shingles, starts[1:]), np.split(weights, starts[1:]), strict=True), strict=True)
             pairs = zip(leaders.tolist(), members.tolist(), strict=True)
-            linked = [pair for pair in pairs if weighted_jaccard(sets[pair[0]], sets[pair[1]]) >= SIMILARITY]
+            linked = [pair for pair in pairs if weighted_jaccard(sets[pair[0]], sets[pair[1]]) >= SIMILARITY - ROUNDING]
             one, two = zip(*linked, strict=True) if linked else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(one, pa.int64()), pa.array(two, pa.int64())], names=["one", "two"])
 
     return run
 
 
-def _text_key(text: str, key: str) -> Column:
-    """A hash of the text; each document without a text is a text of its own."""
-    return F.when(F.col(text).isNull(), F.xxhash64(F.lit("no text"), key)).otherwise(F.xxhash64(text))
-
-
-def _rooted(rows: DataFrame, roots: DataFrame | None) -> DataFrame:
-    """Add the root of the group that each key belongs to so far."""
-    if roots is None:
-        return rows.withColumn("root", F.col("key"))
-    return rows.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
-
-
-def _next_leaders(members: DataFrame, most: int) -> DataFrame:
-    """Members that lead their bucket next, `most` for each; none for finished buckets.
+def shared_weights(texts: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The weight that each two texts share, and the weight of each text.
 
-    These are the most central members of groups that haven't led the bucket. If all have, members
-    of all groups but the one with the most waiting members follow.
+    The nth occurrence of a shingle counts as a shingle of its own, so each has one weight in all texts.
+    What a text shares with itself leaves out the shingles that no other text has.
     """
-    groups = members.groupBy("bucket", "root").agg(
-        F.max("led").alias("led"), F.max(F.when(~F.col("led"), F.col("place"))).alias("place"), F.count_if(~F.col("led")).alias("waiting")
-    ).where("waiting > 0")
-    unfinished = groups.groupBy("bucket").agg(
-        F.count("*").alias("groups"), F.min("led").alias("all_led"), F.max(F.struct("waiting", "root")).alias("largest")
-    ).where("groups > 1").select("bucket", "all_led", F.col("largest.root").alias("largest"))
-    first = groups.where("NOT led").join(unfinished.select("bucket"), "bucket").select("bucket", "place", "root")
-    others = members.where("NOT led").join(unfinished.where("all_led"), "bucket").where("root <> largest")
-    order = Window.partitionBy("bucket").orderBy(F.desc("place"))  # Spark cuts each task's rows before it shuffles them
-    ranked = first.union(others.select("bucket", "place", "root")).withColumn("rank", F.row_number().over(order))
-    return ranked.where(F.col("rank") <= most).select("bucket", "place", F.col("root").alias("leader_root"))
+    parts = []
+    for row, data, rows in text_slices(texts):
+        owner, shingles, times = _shingles(data, rows)
+        nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        weights = idf[(shingles % np.uint64(SLOTS)).astype(np.int64)]
+        parts.append((np.repeat(owner + row, times), np.repeat(shingles, times) + nth.astype(np.uint64) * _STEP, np.repeat(weights, times)))
+    owner, shingles, weights = map(np.concatenate, zip(*parts, strict=True))
+    total = np.bincount(owner, weights, len(texts))
+    order = np.argsort(shingles, kind="stable")
+    owner, shingles, weights = owner[order], shingles[order], weights[order]
+    firsts = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1]]))
+    counts = np.diff(np.append(firsts, len(shingles)))
+
+    shared = np.zeros((len(texts), len(texts)))
+    for n in range(2, FEW + 1):
+        begins = firsts[counts == n]
+        having = owner[begins[:, None] + np.arange(n)]
+        np.add.at(shared, (having[:, :, None], having[:, None, :]), weights[begins][:, None, None])
+    frequent = np.repeat(counts > FEW, counts)
+    column = np.repeat(np.cumsum(counts > FEW) - 1, counts)[frequent]
+    owner, roots = owner[frequent], np.sqrt(weights[frequent])
+    for begin in range(0, int(np.count_nonzero(counts > FEW)), COLUMNS):
+        part = slice(*np.searchsorted(column, [begin, begin + COLUMNS]))
+        matrix = np.zeros((len(texts), COLUMNS))
+        matrix[owner[part], column[part] - begin] = roots[part]
+        shared += matrix @ matrix.T
+    return shared, total
+
+
+def first_of_group(alike: np.ndarray) -> np.ndarray:
+    """For each text the first one that it is connected with, given which ones are alike."""
+    first, left = np.arange(len(alike)), alike.any(0)
+    for i in np.flatnonzero(left):
+        reached = np.array([i] if left[i] else [], np.int64)
+        while len(reached):
+            first[reached], left[reached] = i, False
+            reached = np.flatnonzero(alike[reached].any(0) & left)
+    return first
+
+
+def _block_links(idf: Callable[[], np.ndarray]):
+    def run(block: pa.Table) -> pa.Table:
+        """From the (key, text) of a block to links that connect the texts of each group in it."""
+        keys = block["key"].to_numpy()
+        shared, total = shared_weights(block["text"], idf())
+        shared *= 1 + SIMILARITY
+        first = first_of_group(shared >= (total[:, None] + total) * (SIMILARITY - ROUNDING))
+        linked = np.flatnonzero(first != np.arange(len(first)))
+        return pa.table({"one": keys[linked], "two": keys[first[linked]]})
 
+    return run
 
-def _within_reach(one: str, two: str) -> Column:
-    """Whether two members can be similar enough, by their weights and what they may share at most."""
-    shared = F.least(f"{one}.common", f"{two}.common")
-    return shared * (1 + SIMILARITY) >= (F.col(f"{one}.weight") + F.col(f"{two}.weight")) * (SIMILARITY - ROUNDING)
+
+def _text_key(text: str, key: str) -> Column:
+    """A hash of the text; each document without a text is a text of its own."""
+    return F.when(F.col(text).isNull(), F.xxhash64(F.lit("no text"), key)).otherwise(F.xxhash64(text))
 
 
 def _still_open(members: DataFrame, wording: DataFrame, idf: Callable[[], np.ndarray]) -> DataFrame:
-    """Members of unfinished buckets that can be similar enough to others, with their weights filled in."""
+    """(bucket, key, root, weight) of members of several groups that can be similar enough to others."""
     several = members.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most")
     members = members.join(several.select("bucket"), "bucket")
     texts = wording.join(members.select("key").distinct(), "key", "left_semi").select("key", "text")
@@ -246,9 +280,40 @@ def _still_open(members: DataFrame, wording: DataFrame, idf: Callable[[], np.nda
     shingles = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("key").alias("key"), F.min("weight").alias("weight"))
     own = shingles.where("n = 1").groupBy("key").agg(F.sum("weight").alias("own"))
     reach = wording.select("key", "weight").join(own, "key", "left").withColumn("common", F.col("weight") - F.coalesce("own", F.lit(0.0)))
-    reach = reach.where(F.col("common") >= F.col("weight") * (SIMILARITY - ROUNDING)).select("key", "weight", "common")
-    place = F.struct("place.met", "key", "weight", "common").alias("place")
-    return members.join(reach, "key").select("bucket", "key", place, "led")
+    reach = reach.where(F.col("common") >= F.col("weight") * (SIMILARITY - ROUNDING)).select("key", "weight")
+    return members.join(reach, "key").select("bucket", "key", "root", "weight")
+
+
+def _blocks(members: DataFrame) -> DataFrame:
+    """(bucket, low, high, key): the members of each two blocks of a bucket that have to be compared.
+
+    A small bucket is one block. In others the largest group has blocks of its own, which are compared
+    with those of the other groups but not with each other.
+    """
+
+    def parts(texts: Column, weight: Column) -> Column:
+        return F.ceil(F.greatest(texts / BLOCK_TEXTS, weight / BLOCK_WEIGHT)).cast("int")
+
+    n, weight, largest = F.col("n"), F.col("weight"), F.col("largest")
+    groups = members.groupBy("bucket", "root").agg(F.count("*").alias("n"), F.sum("weight").alias("weight"))
+    sizes = groups.groupBy("bucket").agg(
+        F.count("*").alias("groups"), F.sum("n").alias("n"), F.sum("weight").alias("weight"), F.max(F.struct("n", "root", "weight")).alias("largest")
+    ).where("groups > 1")
+    one = parts(n, weight) == 1
+    sizes = sizes.select(
+        "bucket",
+        largest.root.alias("largest"),
+        F.when(one, 1).otherwise(parts(n - largest.n, weight - largest.weight)).alias("others"),
+        F.when(one, 0).otherwise(parts(largest.n, largest.weight)).alias("own"),
+    )
+    in_own = (F.col("root") == F.col("largest")) & (F.col("own") > 0)
+    placed = members.select("bucket", "key", "root").join(sizes, "bucket").select(
+        "bucket",
+        "key",
+        F.when(in_own, F.expr("others + pmod(key, own)")).otherwise(F.expr("pmod(key, others)")).cast("int").alias("block"),
+        F.explode(F.sequence(F.lit(0), F.when(in_own, F.col("others")).otherwise(F.expr("others + own")) - 1)).alias("other"),
+    )
+    return placed.select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "key")
 
 
 def near_duplicate_groups(documents: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -274,9 +339,7 @@ def near_duplicate_groups(documents: DataFrame, text: str = "text", key: str = "
     shared = banded.join(shared, "bucket")
     # The text that others were copied from shares more bands with more texts than its copies do.
     central = shared.groupBy("key").agg(F.sum("n").alias("met"))
-    # Weights of 0 stand for unknown ones: such members are compared with all.
-    place = F.struct("met", "key", F.lit(0.0).alias("weight"), F.lit(0.0).alias("common")).alias("place")
-    buckets = shared.join(central, "key").select("bucket", "key", place, F.lit(False).alias("led"))
+    buckets = shared.join(central, "key").select("bucket", "key", F.struct("met", "key").alias("place"))
     buckets = stored(buckets, "buckets")
 
     # One copy of each candidate; other copies are left out before the shuffle.
@@ -287,48 +350,35 @@ def near_duplicate_groups(documents: DataFrame, text: str = "text", key: str = "
     discard(banded)
     leading, following = (wording.drop("weight").toDF(one, f"{one}_text", f"{one}_sketch") for one in ("leader", "member"))
     same = F.filter(F.zip_with("leader_sketch", "member_sketch", lambda a, b: a == b), lambda equal: equal)
-    links, roots, most = None, None, LEADERS
-    while True:
-        before_round, members = buckets, _rooted(buckets, roots)
-        leaders = stored(_next_leaders(members, most), "leaders")
-        if leaders.isEmpty():
-            discard(leaders)
-            break
-        pairs = (  # those that have led were compared with all others
-            members.where("NOT led").join(leaders.withColumnRenamed("place", "leader"), "bucket").where("root <> leader_root")
-            .where(_within_reach("leader", "place"))
-            .select(F.col("leader.key").alias("leader"), F.col("key").alias("member")).distinct()
-        )
-        alike = (
-            pairs.join(following.drop("member_text"), "member").join(leading.drop("leader_text"), "leader")
-            .where(F.size(same) >= SHARED_SAMPLES).select("leader", "member")
-        )
-        both = (
-            alike.join(leading.drop("leader_sketch"), "leader")
-            .join(following.drop("member_sketch"), "member")  # last, as members spread over the tasks
-            .select("leader", "leader_text", "member", "member_text")
-        )
-        found = stored(both.mapInArrow(_verifier(lambda: idf.value), "one bigint, two bigint"), "links")
-        if not found.isEmpty():
-            links = found if links is None else links.union(found)
-            before, roots = roots, connected_components(links)
-            if before is not None:
-                discard(before)
-        now_led = leaders.select("bucket", "place", F.lit(True).alias("now"))
-        buckets = buckets.join(leaders.select("bucket").distinct(), "bucket").join(now_led, ["bucket", "place"], "left")
-        buckets = buckets.select("bucket", "key", "place", (F.col("led") | F.col("now").isNotNull()).alias("led"))
-        buckets = stored(_still_open(_rooted(buckets, roots), wording, lambda: idf.value), "buckets", instead_of=before_round)
-        discard(leaders)
-        most *= GROWTH
-    discard(buckets)
-    discard(wording)
-
-    grouped = keyed.select("id", "text_key")
-    if roots is None:
-        grouped = grouped.withColumn("root", F.col("text_key"))
-    else:
-        grouped = grouped.join(roots.withColumnRenamed("node", "text_key"), "text_key", "left")
-        grouped = grouped.withColumn("root", F.coalesce("root", "text_key"))
+    order = Window.partitionBy("bucket").orderBy(F.desc("place"))  # Spark cuts each task's rows before it shuffles them
+    ranked = buckets.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= LEADERS)
+    leaders = stored(ranked.select("bucket", F.col("place").alias("leader")), "leaders")
+    pairs = buckets.join(leaders, "bucket").where("place < leader").select(F.col("leader.key").alias("leader"), F.col("key").alias("member")).distinct()
+    alike = (
+        pairs.join(following.drop("member_text"), "member").join(leading.drop("leader_text"), "leader")
+        .where(F.size(same) >= SHARED_SAMPLES).select("leader", "member")
+    )
+    both = (
+        alike.join(leading.drop("leader_sketch"), "leader")
+        .join(following.drop("member_sketch"), "member")  # last, as members spread over the tasks
+        .select("leader", "leader_text", "member", "member_text")
+    )
+    found = stored(both.mapInArrow(_verifier(lambda: idf.value), "one bigint, two bigint"), "links")
+    first_roots = connected_components(found)
+
+    # Those that led were compared with all others.
+    led = leaders.groupBy("bucket").agg(F.min("leader").alias("last"))
+    waiting = buckets.join(led, "bucket").where("place < last").select("bucket", "key")
+    waiting = waiting.join(first_roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
+    waiting = stored(_still_open(waiting, wording, lambda: idf.value), "waiting", instead_of=buckets)
+    blocks = _blocks(waiting).join(wording.select("key", "text"), "key").groupBy("bucket", "low", "high")
+    more = stored(blocks.applyInArrow(_block_links(lambda: idf.value), "one bigint, two bigint"), "links")
+    roots = connected_components(first_roots.union(more))
+    for table in (found, first_roots, leaders, waiting, more, wording):
+        discard(table)
+
+    grouped = keyed.select("id", "text_key").join(roots.withColumnRenamed("node", "text_key"), "text_key", "left")
+    grouped = grouped.withColumn("root", F.coalesce("root", "text_key"))
     groups = grouped.groupBy("root").agg(F.min("id").alias("group_id"), F.count("*").alias("group_size"))
     return grouped.join(groups, "root").select(F.col("id").alias(key), "text_key", "group_id", "group_size")
 

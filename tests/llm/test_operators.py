@@ -280,6 +280,38 @@ def test_texts_too_different_from_all_others_are_not_compared_further(spark):
     assert sorted(row.key for row in left) == [0, 1]
 
 
+def test_shared_weights_agree_with_a_comparison_of_each_pair():
+    rng = random.Random(12)
+    base = prose(rng, 60)
+    texts = ["one", "one", "again and " * 40, "again and " * 30]
+    texts += [" ".join(rng.choice(base) if rng.random() < 0.03 else word for word in base) for _ in range(40)]
+    idf = 1 + np.random.default_rng(1).random(neardup.SLOTS)
+    shared, total = neardup.shared_weights(pa.array(texts), idf)
+    sets = []
+    for text in texts:
+        (_, shingles, weights), = neardup._weighted(pa.array([text]), idf)
+        sets.append((shingles, weights))
+    for i, one in enumerate(sets):
+        for j in range(i):
+            assert shared[i, j] / (total[i] + total[j] - shared[i, j]) == pytest.approx(neardup.weighted_jaccard(one, sets[j]))
+
+
+def test_a_large_group_is_compared_in_blocks_and_not_by_a_row_for_each_pair(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "BLOCK_TEXTS", 50)
+    root = "CASE WHEN id < 300 THEN 0 WHEN id < 310 THEN 300 ELSE id END AS root"
+    members = spark.range(400).selectExpr("1L AS bucket", "id AS key", root, "1D AS weight")
+    members = members.union(spark.range(3).selectExpr("2L", "id", "id", "1D")).union(spark.range(3).selectExpr("3L", "id", "0L", "1D"))
+    rows = neardup._blocks(members).collect()
+    assert len(rows) < 400 * 400 / 50
+    blocks = {}
+    for row in rows:
+        blocks.setdefault((row.bucket, row.low, row.high), set()).add(row.key)
+    assert max(map(len, blocks.values())) <= 100
+    assert [keys for (bucket, _, _), keys in blocks.items() if bucket != 1] == [{0, 1, 2}]
+    met = {(one, two) for (bucket, _, _), keys in blocks.items() if bucket == 1 for one in keys for two in keys}
+    assert all((one, two) in met for one in range(300, 400) for two in range(400))
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(9)] + [(20, i) for i in range(21, 40)] + [(50, 50)]
     roots = {row.node: row.root for row in components.connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
