@@ -3,7 +3,7 @@
 Per micro-batch (``foreachBatch``) the job writes, below ``stream=<id>/batch=<id>`` of each table:
 
 * ``rejects``: malformed lines with offset and raw value;
-* ``backdated``: entries whose bill date differs from their creation date (they also count
+* ``backdated``: new entries whose bill date differs from their creation date (they also count
   in the balances);
 * ``entries``: the valid entries that are not stored yet, by month of their bill date;
 * ``totals``: what these add to the total of each account and bill date.
@@ -51,8 +51,9 @@ def _totals(spark: SparkSession, target: str) -> DataFrame:
 def new_entries(batch_entries: DataFrame, stored: DataFrame) -> DataFrame:
     """The entries of a batch, once each, that are not among the ``stored`` ones; adds ``bill_month``."""
     entries = L.distinct_entries(batch_entries).withColumn("bill_month", bill_month(F.col("bill_date")))
-    low, high, first, last = entries.agg(
-        F.min("seq"), F.max("seq"), F.min("bill_month"), F.max("bill_month")).first()
+    # Copies don't change the ranges, so these need no second pass of removing them.
+    month = bill_month(F.col("bill_date"))
+    low, high, first, last = batch_entries.agg(F.min("seq"), F.max("seq"), F.min(month), F.max(month)).first()
     if low is None:
         return entries
     # Copies have the same offset and month, so files and row groups outside both ranges are skipped.
@@ -78,12 +79,13 @@ class LedgerBatchWriter:
              .select(F.col("seq").alias("msg_offset"), "msg_partition", "value", REASON)
              .write.mode("overwrite").parquet(folder["rejects"]))
             entries = lines.where(F.col(REASON).isNull()).select(*L.ENTRY_COLUMNS)
-            (entries.where(F.col("created_on") != F.col("bill_date")).dropDuplicates(["seq"])
-             .write.mode("overwrite").parquet(folder["backdated"]))
             # What an earlier attempt at this batch has stored doesn't count as stored.
             others = _entries(batch.sparkSession, self.target).where(
                 ~((F.col("stream") == stream) & (F.col("batch") == batch_id)))
             fresh = new_entries(entries, others).persist()
+            # Before the entries: what is stored as an entry is never looked at again.
+            (fresh.where(F.col("created_on") != F.col("bill_date")).select(*L.ENTRY_COLUMNS).hint("rebalance")
+             .write.mode("overwrite").parquet(folder["backdated"]))
             # Few files for each month, but a month of many entries is split.
             (fresh.select(*L.ENTRY_COLUMNS, "bill_month").hint("rebalance", "bill_month")
              .write.mode("overwrite").partitionBy("bill_month").parquet(folder["entries"]))
@@ -128,8 +130,11 @@ def stored_ledger(spark: SparkSession, target: str, first: int | None = None, la
         entries = entries.where((F.col("bill_date") >= first) & (F.col("bill_month") >= bill_month(F.lit(first))))
     if last is not None:
         entries = entries.where((F.col("bill_date") <= last) & (F.col("bill_month") <= bill_month(F.lit(last))))
-    ledger = L.balances(entries.select(*L.ENTRY_COLUMNS), span, arrival=None, day_close=None,
-                        expected=entries.count())
+    if first is None and last is None:  # the day totals know it, in fewer rows than there are entries
+        expected = _totals(spark, target).agg(F.sum("entries")).first()[0] or 0
+    else:
+        expected = entries.count()
+    ledger = L.balances(entries.select(*L.ENTRY_COLUMNS), span, arrival=None, day_close=None, expected=expected)
     if first is not None:
         opening = (_totals(spark, target).where(F.col("bill_date") < first)
                    .groupBy("account").agg(F.sum("amount").alias("_open")))

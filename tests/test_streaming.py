@@ -77,6 +77,21 @@ def test_a_batch_writes_no_more_than_it_brings(spark):
     assert sorted(map(tuple, got)) == sorted(map(tuple, want.select(columns).collect()))
 
 
+def test_backdated_entries_are_listed_with_the_batch_that_stores_them(spark):
+    # Made-up lines: entries delivered twice in one batch and again in the next, and lines without a value.
+    schema = "msg_offset long, msg_partition int, value string"
+    one = [(1, 0, "a,20240301,20240301,5"), (2, 0, "a,20240301,20240215,7"), (2, 0, "a,20240301,20240215,7"), (3, 0, None)]
+    two = [(2, 0, "a,20240301,20240215,7"), (4, 0, "b,20240302,20240401,1"), (5, 0, None)]
+    target = tempfile.mkdtemp(prefix="ledger-backdated-")
+    writer = LedgerBatchWriter(target)
+    for number, lines in enumerate([one, two, [(6, 0, None)]]):
+        writer(spark.createDataFrame(lines, schema), number)
+    listed = spark.read.parquet(f"{target}/backdated")
+    assert sorted((r.batch, r.seq) for r in listed.collect()) == [(0, 2), (1, 4)]
+    assert sorted(r.seq for r in side_table(spark, target, "backdated").collect()) == [2, 4]
+    assert sorted((r.seq, r.balance) for r in stored_ledger(spark, target).collect()) == [(1, 12), (2, 7), (4, 1)]
+
+
 def test_top_n_stream_upserts(spark):
     # Made-up bills: with n = 2 and one row per micro-batch the upserts are 1=x; 1=y,2=x; 2=z; none.
     land_dir = tempfile.mkdtemp(prefix="bills-land-")
