@@ -17,6 +17,9 @@ rows delivered again are left out. No state lies in memory between batches.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -43,17 +46,30 @@ class OrderedRowsWriter:
         stored = read_if_present(batch.sparkSession, f"{self.target}/{name}", StructType([*fields, *BATCH_FIELDS]))
         return stored.where(~((F.col("stream") == stream_id(batch)) & (F.col("batch") == batch_id)))
 
-    def _fresh(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The rows of the batch that no other batch has brought."""
-        low, high = batch.agg(F.min(self.order), F.max(self.order)).first()
-        known = self._earlier(batch, batch_id, "rows", [batch.schema[self.order]]).where(F.col(self.order).between(low, high))
-        return (batch.where(F.col(self.order).isNotNull()).dropDuplicates([self.order])
-                .join(known.select(self.order), on=self.order, how="left_anti"))
+    @contextmanager
+    def _fresh(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+        """The rows of the batch that no other batch has brought, persisted while the outputs are written.
+
+        The batch is persisted before its range is looked up, so its source is read and parsed once.
+        """
+        held = [batch.where(F.col(self.order).isNotNull()).dropDuplicates([self.order]).persist()]
+        try:
+            low, high = held[0].agg(F.min(self.order), F.max(self.order)).first()
+            stored = self._earlier(batch, batch_id, "rows", [batch.schema[self.order]])
+            known = stored.where(F.col(self.order).between(low, high)).select(self.order)
+            if not known.isEmpty():
+                held.append(held[0].join(known, on=self.order, how="left_anti").persist())
+                held[1].count()  # complete, so the whole batch needn't be held as well
+                held[0].unpersist()
+            yield held[-1]
+        finally:
+            for rows in held:
+                rows.unpersist()
 
     def _of_keys_in(self, fresh: DataFrame, earlier: DataFrame) -> DataFrame:
         """The rows of ``earlier`` whose keys occur in ``fresh``."""
         return (earlier.withColumn("_key", group_key(self.keys))
-                .join(fresh.select(group_key(self.keys).alias("_key")), on="_key", how="left_semi").drop("_key"))
+                .join(fresh.select(group_key(self.keys).alias("_key")).distinct(), on="_key", how="left_semi").drop("_key"))
 
 
 class RunningSumWriter(OrderedRowsWriter):
@@ -70,8 +86,7 @@ class RunningSumWriter(OrderedRowsWriter):
         self.value, self.out, self.prev_out, self.prefix = value, out, prev_out, prefix
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = self._fresh(batch, batch_id).persist()  # the sums, the totals and the second write read it
-        try:
+        with self._fresh(batch, batch_id) as fresh:
             totals = self._earlier(batch, batch_id, "totals", [*(batch.schema[key] for key in self.keys), StructField("total", LongType())])
             # The sum so far is one more row at the start of its key, so nothing is joined to the rows themselves.
             opening = self._of_keys_in(fresh, totals.groupBy(*self.keys).agg(F.sum("total").alias(self.value)))
@@ -81,8 +96,6 @@ class RunningSumWriter(OrderedRowsWriter):
              .write.mode("overwrite").parquet(batch_folder(batch, batch_id, self.target, "rows")))
             (fresh.groupBy(*self.keys).agg(F.sum(self.value).cast("bigint").alias("total"))
              .write.mode("overwrite").parquet(batch_folder(batch, batch_id, self.target, "totals")))
-        finally:
-            fresh.unpersist()
 
 
 class PreviousValueWriter(OrderedRowsWriter):
@@ -104,8 +117,7 @@ class PreviousValueWriter(OrderedRowsWriter):
         return ends.select(*self.keys, F.inline("ends"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = self._fresh(batch, batch_id).persist()  # both writes read it
-        try:
+        with self._fresh(batch, batch_id) as fresh:
             fields = [batch.schema[name] for name in [*self.keys, self.order, self.value]]
             opening = self._of_keys_in(fresh, self._ends(self._earlier(batch, batch_id, "ends", fields)))
             both = (fresh.withColumn("_new", F.lit(True))
@@ -114,8 +126,6 @@ class PreviousValueWriter(OrderedRowsWriter):
             (rows.where("_new").drop("_new")
              .write.mode("overwrite").parquet(batch_folder(batch, batch_id, self.target, "rows")))
             self._ends(fresh).write.mode("overwrite").parquet(batch_folder(batch, batch_id, self.target, "ends"))
-        finally:
-            fresh.unpersist()
 
 
 def run_running_sums(stream: DataFrame, target: str, checkpoint: str, keys: list[str], order: str, value: str,

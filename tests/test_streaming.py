@@ -148,6 +148,28 @@ def test_running_sums_go_on_across_batches_and_restarts(spark):
     assert got() == want
 
 
+def test_running_sums_read_a_batch_once(spark):
+    from tallyflow.streaming.running import RunningSumWriter, summed_rows
+
+    # Made-up rows; one comes twice, one has no place in the order, and the second batch repeats two of the first.
+    rows = [(1, "a", 5), (1, "a", 5), (2, None, 3), (3, "a", None), (4, "b", 2), (None, "b", 9)]
+    later = [(3, "a", None), (4, "b", 2), (5, "a", 1), (6, None, 4)]
+    target = tempfile.mkdtemp(prefix="sums-once-")
+    writer = RunningSumWriter(target, ["key"], "at", "amount", "total", "previous")
+    for number, batch in enumerate([rows, later]):
+        reads = spark.sparkContext.accumulator(0)
+
+        def counted(row, reads=reads):
+            reads.add(1)
+            return row
+
+        source = spark.sparkContext.parallelize(batch, 2).map(counted)
+        writer(spark.createDataFrame(source, "at long, key string, amount long"), number)
+        assert reads.value == len(batch)
+    got = sorted((r.at, r.total, r.previous) for r in summed_rows(spark, target).collect())
+    assert got == [(1, 5, None), (2, 3, None), (3, 5, 5), (4, 2, None), (5, 6, 5), (6, 7, 3)]
+
+
 def test_keyed_upsert_is_idempotent(spark):
     target = tempfile.mkdtemp(prefix="keyed-")
     rows = spark.createDataFrame([(1, "bj", 1), (2, "sz", 1), (1, "sh", 2)], "id int, name string, v int")
