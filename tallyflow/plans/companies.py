Date spine: the first write of a large keyed table takes one shuffle

Symptom: company_date_spine_job shuffled every company day twice before writing it.
Evidence: the stage profile showed one shuffle to find the latest row of each key and another to bring the buckets together; combining rows before the first removed none of 3,549,910.
Fix: keyed_upsert can deal rows whose keys seldom repeat into ranges of bucket and key, where the latest row is found and written without a second shuffle. Only this job's first write uses it. The ranges take one more pass over the company table and its expansion.
Effect: at 1 GB of input CPU 514 -> 580 s, shuffle 2.72 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.41 GB, longest task 14 -> 25 s, peak JVM execution memory of a task 570 -> 470 MB; at 6 GB of input CPU 1889 -> 1962 s, shuffle 15.71 -> 4.29 GB, spill 2.47 -> 0.00 GB, read 5.18 -> 2.35 GB, longest task 55 -> 28 s, peak JVM execution memory of a task 1208 -> 604 MB; with hot keys, at 1 GB of input CPU 488 -> 471 s, shuffle 2.72 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.41 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 570 -> 470 MB.

@@ -149,7 +149,7 @@ def date_spine_job(spark: SparkSession, root: str, target: str | None = None,
     rows = company_day_rows(spark, root, start, end)
     target = target or fresh_dir(spark, "company_date_spine")
     wide = rows.select("row_key", "dim_key", F.struct("corp_id", "company_id", "bill_date").alias("info"))
-    keyed_upsert(wide, target, key=["row_key"], seq=["dim_key"])
+    keyed_upsert(wide, target, key=["row_key"], seq=["dim_key"], rare_copies=True)
     current = read_current(spark, target)
     return nest_columns(current.select("row_key", "info.*"), "info", ["corp_id", "company_id", "bill_date"])
 

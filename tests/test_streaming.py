@@ -11,8 +11,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tallyflow.operators import ledger as L
-from tallyflow.plans import bills
-from tallyflow.sinks.keyed import keyed_upsert, read_current
+from tallyflow.plans import bills, companies
+from tallyflow.sinks.keyed import keyed_upsert, latest_per_key_in_ranges, read_current
 from tallyflow.streaming.jobs import current_counts, run_word_count
 from tallyflow.streaming.ledger_job import (LedgerBatchWriter, run_ledger_job, side_table, stored_day_close,
                                             stored_ledger)
@@ -199,6 +199,39 @@ def test_keyed_upsert_leaves_other_buckets_alone(spark):
     assert read_current(spark, empty).count() == 0 and read_current(spark, empty).columns == ["id", "name", "v"]
 
 
+def test_rows_with_rare_copies_are_shuffled_once(spark):
+    # Made-up rows: some keys come twice, one is NULL, and one value is.
+    rows = [(i % 450, f"name {i}" if i != 470 else None, i) for i in range(500)] + [(None, "no key", 1), (None, "later", 2)]
+    df = spark.createDataFrame(rows, "id int, name string, v int")
+    found = latest_per_key_in_ranges(df, F.col("id") % 8, ["id"], ["v"])
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    once, twice = tempfile.mkdtemp(prefix="once-"), tempfile.mkdtemp(prefix="twice-")
+    late = spark.createDataFrame([(7, "old", -1), (8, "new", 900), (1000, "added", 0)], df.schema)
+    for batch in (df, late):
+        keyed_upsert(batch, once, ["id"], ["v"], rare_copies=True)
+        keyed_upsert(batch, twice, ["id"], ["v"])
+        tables = [read_current(spark, target) for target in (once, twice)]
+        assert tables[0].schema == tables[1].schema
+        assert sorted(map(str, tables[0].collect())) == sorted(map(str, tables[1].collect()))
+    assert tables[0].count() == 452
+    empty = tempfile.mkdtemp(prefix="once-empty-")
+    keyed_upsert(df.limit(0), empty, ["id"], ["v"], rare_copies=True)
+    assert read_current(spark, empty).count() == 0
+
+
+def test_date_spine_keeps_the_last_company_of_a_key(spark):
+    # Made-up companies: two pairs of ids that read alike when joined, ids that are missing or empty, and a row that comes twice.
+    dim = [("k1", ("23", "1")), ("k2", ("3", "12")), ("k3", (None, "1")), ("k4", ("5", None)), ("k5", None), ("k6", ("", "7")),
+           ("k7", ("7", "")), ("k8", ("9", "9")), ("k8", ("9", "9"))]
+    root, target = tempfile.mkdtemp(prefix="dim-"), tempfile.mkdtemp(prefix="spine-")
+    spark.createDataFrame(dim, "row_key string, info struct<id: string, corp_id: string>").write.parquet(f"{root}/company_dim.parquet")
+    for _ in range(2):  # writing again gives the same table
+        spine = companies.date_spine_job(spark, root, target, "2024-02-28", "2024-03-01")
+        got = sorted((r.row_key, r.info.corp_id, r.info.company_id) for r in spine.collect())
+        days = ("2024-02-28", "2024-02-29", "2024-03-01")
+        assert got == sorted((corp + company + day, corp, company) for corp, company in (("12", "3"), ("", "7"), ("9", "9")) for day in days)
+
+
 def test_word_counts_of_a_new_checkpoint_start_anew(spark):
     # Made-up lines; the second checkpoint reads the topic from its start.
     land_dir, target = tempfile.mkdtemp(prefix="words-land-"), tempfile.mkdtemp(prefix="words-")
